@@ -51,3 +51,31 @@ def rank_desc_by_histogram(df: DataFrame, measure: str, out: str = "rank") -> Da
     ahead = Window.orderBy(F.col(measure).desc()).rowsBetween(Window.unboundedPreceding, -1)
     hist = hist.select(measure, (F.coalesce(F.sum("_n").over(ahead), F.lit(0)) + 1).cast("long").alias(out))
     return df.join(hist, measure)
+
+
+def average_ranks(df: DataFrame, col: str, out: str, buckets: int = 256) -> DataFrame:
+    """Average rank (ties share the mean of their positions) of ``col`` over all rows, 1-based.
+
+    Ranks are assembled from the histogram of distinct values: values are cut
+    into about ``buckets`` ranges at approximate quantiles, bucket offsets are
+    prefix sums over a table of ``buckets`` rows, and only the distinct values
+    inside one range are ordered together. No step orders the whole table in
+    one task. Rows with a NULL ``col`` get a NULL rank.
+    """
+    hist = df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_c"))
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = sorted(set(v for v in hist.approxQuantile(col, probs, 0.001) if v is not None))
+    if cuts:
+        arr = F.array(*[F.lit(float(c)) for c in cuts])
+        b = F.size(F.filter(arr, lambda x: x < F.col(col).cast("double")))
+    else:
+        b = F.lit(0)
+    hist = hist.withColumn("_b", b)
+    sizes = hist.groupBy("_b").agg(F.sum("_c").alias("_bc"))
+    before_b = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_b", F.coalesce(F.sum("_bc").over(before_b), F.lit(0)).alias("_off"))
+    inside = Window.partitionBy("_b").orderBy(col).rowsBetween(Window.unboundedPreceding, -1)
+    hist = (hist.withColumn("_in", F.coalesce(F.sum("_c").over(inside), F.lit(0)))
+            .join(offsets, "_b")
+            .select(col, (F.col("_off") + F.col("_in") + (F.col("_c") + 1) / 2.0).alias(out)))
+    return df.join(hist, col, "left")
