@@ -17,7 +17,7 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRe
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.evaluation import classification_report, margin_review, rmsle, roc_curve, tune_cutoff
+from ..operators.evaluation import accuracy_macro_f1, classification_report, margin_review, rmsle, roc_curve, tune_cutoff
 from ..session import job_folder
 from ..sources.sinks import side_table
 from ..sources.tables import read_table
@@ -59,13 +59,15 @@ def candidates(labels: list[str]) -> dict[str, Pipeline]:
 
 
 def macro_f1(scored: DataFrame) -> float:
-    rep = classification_report(scored, "label", "predicted_label")
-    return rep.filter((F.col("kind") == "summary") & (F.col("class") == "macro")).first()["f1"]
+    """Macro F1 from the confusion counts, a table of at most classes² rows."""
+    counts = [(r[0], r[1], r[2]) for r in scored.groupBy("label", "predicted_label").count().collect()]
+    return accuracy_macro_f1(counts)[1]
 
 
 def fit_inquiry_classifier(spark: SparkSession, root: str):
     """Cross-validate the candidates on the train folds, refit the best on all train rows, score the test rows."""
-    d = split_assignments(read_table(spark, root, "inquiries")).select("inquiry_id", "label", "tokens", "split", "fold")
+    d = _once(spark, root, "inquiry_splits", lambda: split_assignments(read_table(spark, root, "inquiries"))
+              .select("inquiry_id", "label", "tokens", "split", "fold"))
     train, test = d.filter(F.col("split") == "train"), d.filter(F.col("split") == "test")
     labels = sorted(r.label for r in train.select("label").distinct().collect())
     cv_rows = []
@@ -130,7 +132,7 @@ def classifier_margin_review(spark: SparkSession, root: str) -> DataFrame:
 
 def subscribe_propensity(spark: SparkSession, root: str) -> DataFrame:
     """Class-weighted logistic model of choosing the yearly plan, with a cut-off tuned for positive F1."""
-    u = Experiment(spark, root).users
+    u = _once(spark, root, "experiment_users", lambda: Experiment(spark, root).users)
     age = F.when(F.col("birth_year") >= 1920, F.lit(2026) - F.col("birth_year"))
     g = F.lower(F.trim("gender"))
     d = u.select("user_id", "ab_group", F.when(g.isin("f", "female"), "F").when(g.isin("m", "male"), "M")
@@ -193,16 +195,17 @@ FEATURES = ["hour", "weekday", "weekend", "month", "season", "year_index", "rush
 
 def hourly_demand_regression(spark: SparkSession, root: str) -> DataFrame:
     """Predict hourly plays of 2025 from calendar features, model chosen on 2024 by RMSLE."""
-    d = calendar_features(hourly_counts(read_table(spark, root, "plays"))).withColumn("log_y", F.log1p("actual"))
+    d = _once(spark, root, "hourly", lambda: calendar_features(hourly_counts(read_table(spark, root, "plays")))
+              .withColumn("log_y", F.log1p("actual")))
     asm = VectorAssembler(inputCols=FEATURES, outputCol="features")
     oh = OneHotEncoder(inputCols=["hour", "weekday", "month"], outputCols=["hour_v", "weekday_v", "month_v"])
     lin_asm = VectorAssembler(inputCols=["hour_v", "weekday_v", "month_v", "weekend", "season", "year_index", "rush"],
                               outputCol="features")
     cands = {
         "log_linear": Pipeline(stages=[oh, lin_asm, LinearRegression(featuresCol="features", labelCol="log_y")]),
-        "random_forest": Pipeline(stages=[asm, RandomForestRegressor(featuresCol="features", labelCol="log_y", numTrees=40,
+        "random_forest": Pipeline(stages=[asm, RandomForestRegressor(featuresCol="features", labelCol="log_y", numTrees=20,
                                                                      maxDepth=8, seed=7)]),
-        "boosted_trees": Pipeline(stages=[asm, GBTRegressor(featuresCol="features", labelCol="log_y", maxIter=40, maxDepth=5, seed=7)]),
+        "boosted_trees": Pipeline(stages=[asm, GBTRegressor(featuresCol="features", labelCol="log_y", maxIter=20, maxDepth=5, seed=7)]),
     }
     year = F.year("hour_start")
     fit_rows, valid_rows = d.filter(year <= 2023), d.filter(year == 2024)
