@@ -107,3 +107,39 @@ def duplicate_keys(df: DataFrame, table: str, grain: str, key: Sequence[str]) ->
     return g.select(F.lit(table).alias("table_name"), F.lit(grain).alias("grain"),
                     _key_text(key).alias("key_value"), F.col("copies").cast("long"),
                     F.col("distinct_rows").cast("long"))
+
+
+def reconcile(a: DataFrame, b: DataFrame, key: list[str], table: str, tol: float = 1e-6) -> DataFrame:
+    """Keyed two-way difference of two builds of one table.
+
+    One row per key missing on either side, and per key and column whose
+    values differ: NULL against a value is a difference (no NULL-as-zero),
+    numbers compare within ``tol``. Key values are text joined by '|'.
+    """
+    cols = [c for c in a.columns if c not in key and c in b.columns]
+    ja = a.select(*[F.col(k).alias(f"ak__{k}") for k in key], *[F.col(c).alias(f"a__{c}") for c in cols],
+                  F.lit(True).alias("a__present"))
+    jb = b.select(*[F.col(k).alias(f"bk__{k}") for k in key], *[F.col(c).alias(f"b__{c}") for c in cols],
+                  F.lit(True).alias("b__present"))
+    cond = [F.col(f"ak__{k}").eqNullSafe(F.col(f"bk__{k}")) for k in key]
+    j = ja.join(jb, cond, "full").select(*[F.coalesce(f"ak__{k}", f"bk__{k}").alias(k) for k in key], "*")
+    kv = _key_text(key)
+    checks = []
+    for c in cols:
+        ta = dict(a.dtypes)[c]
+        x, y = F.col(f"a__{c}"), F.col(f"b__{c}")
+        if ta in ("double", "float") or ta.startswith("decimal"):
+            same = (x.isNull() & y.isNull()) | (F.abs(x - y) <= F.lit(tol) * F.greatest(F.lit(1.0), F.abs(x), F.abs(y)))
+        else:
+            same = x.eqNullSafe(y)
+        checks.append(F.struct(F.lit(c).alias("column_name"), x.cast("string").alias("a_value"),
+                               y.cast("string").alias("b_value"),
+                               F.coalesce(~same, F.lit(True)).alias("hit")))
+    both = F.col("a__present").isNotNull() & F.col("b__present").isNotNull()
+    diffs = (j.filter(both).select(kv.alias("key_value"), F.explode(F.array(*checks)).alias("c"))
+             .filter(F.col("c.hit")).select("key_value", "c.column_name", "c.a_value", "c.b_value",
+                                            F.lit("value_differs").alias("issue")))
+    missing = j.filter(~both).select(kv.alias("key_value"), F.lit(None).cast("string").alias("column_name"),
+                                     F.lit(None).cast("string").alias("a_value"), F.lit(None).cast("string").alias("b_value"),
+                                     F.when(F.col("a__present").isNull(), "missing_in_a").otherwise("missing_in_b").alias("issue"))
+    return diffs.unionByName(missing).select(F.lit(table).alias("table_name"), "*")

@@ -328,10 +328,10 @@ class LockerWarehouse:
 
     _shared: dict[tuple[str, str], dict[str, DataFrame]] = {}
 
-    def __init__(self, spark: SparkSession, root: str, materialize: bool = True):
-        self.spark, self.root, self.materialize = spark, root, materialize
+    def __init__(self, spark: SparkSession, root: str, materialize: bool = True, namespace: str = "main"):
+        self.spark, self.root, self.materialize, self.namespace = spark, root, materialize, namespace
         if materialize:
-            key = (spark.sparkContext.applicationId, root)
+            key = (spark.sparkContext.applicationId, root, namespace)
             self._cache = LockerWarehouse._shared.setdefault(key, {})
         else:
             self._cache = {}
@@ -341,7 +341,7 @@ class LockerWarehouse:
             df = fn()
             if self.materialize and not name.startswith("raw:"):
                 path = (f"{job_folder(self.spark, 'locker_layers', self.root)}/"
-                        f"{self.spark.sparkContext.applicationId}/{name}")
+                        f"{self.spark.sparkContext.applicationId}/{self.namespace}/{name}")
                 df.write.mode("overwrite").parquet(path)
                 df = self.spark.read.parquet(path)
             self._cache[name] = df
@@ -760,3 +760,28 @@ def locker_mart_refresh(spark: SparkSession, root: str) -> DataFrame:
     decisions, _ = build_dashboard(wh)
     put("district_dashboard_marts", decisions, ["district_code"])
     return spark.createDataFrame(counts, "table_name string, row_count long, key_count long")
+
+
+def final_mart_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Keyed two-way difference between two independent builds of the master, period metrics and final marts.
+
+    Build A is the warehouse refresh (each table replaced whole, then read
+    by the next layer); build B is a second, separately materialised run of
+    the same layers from the raw tables. Any row here means the two runs
+    disagree, which flags nondeterminism such as ties broken by scan order.
+    """
+    from ..operators.quality import reconcile
+    locker_mart_refresh(spark, root)
+    base = f"{job_folder(spark, 'locker_mart_refresh', root)}/tables"
+    a = lambda n: spark.read.parquet(f"{base}/{n}")
+    b = LockerWarehouse(spark, root, namespace="reconciliation")
+    parts = [
+        reconcile(a("facility_master"), b.master.select(*MASTER_COLS), ["locker_id", "locker_stat_id"], "facility_master"),
+        reconcile(a("period_metrics"), b.period_metrics.select(*PERIOD_METRIC_COLS), ["locker_stat_id", "period"], "period_metrics"),
+        reconcile(a("district_demand_supply"), b.demand_supply.select(*DEMAND_COLS), ["district"], "district_demand_supply"),
+        reconcile(a("district_final_action"), b.final.select(*FINAL_COLS), ["district"], "district_final_action"),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return publish(spark, "final_mart_reconciliation", root, out)

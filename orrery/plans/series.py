@@ -11,6 +11,8 @@ and read back, so the queries built on them do not refit.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -352,3 +354,110 @@ def calendar_completeness(spark: SparkSession, root: str) -> DataFrame:
     unexpected = seen.join(expected, ["subject", "item"], "left_anti").select(F.lit("unexpected_value").alias("kind"), "subject", "item")
     never = expected.join(seen, ["subject", "item"], "left_anti").select(F.lit("missing_value").alias("kind"), "subject", "item")
     return missing.unionByName(unexpected).unionByName(never)
+
+
+# ---------------------------------------------------------------- per-series model fits (one NumPy fit per series)
+
+def _grouped(s: Series, fn, schema: str) -> DataFrame:
+    """Run ``fn(series_key, y)`` once per series with Spark shuffling by series; each group is one short series."""
+
+    def run(pdf):
+        pdf = pdf.sort_values("t")
+        rows = fn(pdf["series"].iloc[0], pdf["y"].to_numpy(dtype="float64"))
+        return pd.DataFrame(rows, columns=[c.split()[0] for c in schema.split(", ")])
+
+    return s.monthly.select("series", "t", "y").groupBy("series").applyInPandas(run, schema)
+
+
+def seasonal_decomposition(spark: SparkSession, root: str, period: int = 12) -> DataFrame:
+    """Robust STL of every monthly series: trend + seasonal + residual = y on every month."""
+    from ..operators.timeseries import stl
+    s = Series(spark, root)
+
+    def fit(key, y):
+        trend, season, resid = stl(y, period=period)
+        return [(key, int(t), float(y[t]), float(trend[t]), float(season[t]), float(resid[t])) for t in range(len(y))]
+
+    out = _grouped(s, fit, "series string, t int, y double, trend double, seasonal double, residual double")
+    return out.select("series", month_of(F.col("t")).alias("month_start"), "y", "trend", "seasonal", "residual")
+
+
+def stationarity_tests(spark: SparkSession, root: str) -> DataFrame:
+    """ADF (unit root) and KPSS (level stationarity) on levels and first differences of each series."""
+    from ..operators.timeseries import ADF_CRIT_5, KPSS_CRIT_5, adf, kpss
+    s = Series(spark, root)
+
+    def fit(key, y):
+        rows = []
+        for form, v in (("level", y), ("first_difference", np.diff(y))):
+            a, la = adf(v)
+            k, lk = kpss(v)
+            rows.append((key, form, "adf", a, la, ADF_CRIT_5, None if a is None else bool(a < ADF_CRIT_5)))
+            rows.append((key, form, "kpss", k, lk, KPSS_CRIT_5, None if k is None else bool(k < KPSS_CRIT_5)))
+        return rows
+
+    return _grouped(s, fit, "series string, form string, test string, statistic double, lags int, "
+                            "critical_5pct double, stationary_at_5pct boolean")
+
+
+def arima_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """ARIMA (p, q ≤ 3, d ≤ 2) and seasonal ARIMA (p, q ≤ 2; d, P, D, Q ≤ 1; period 12) per series.
+
+    Every order is fitted on the inner train and scored on validation; orders
+    are ranked per family by validation MAE, then AIC. The best order of each
+    family is refitted on the outer train and its test-year MAE reported.
+    Failed fits are left out of the ranking.
+    """
+    from ..operators.timeseries import arima_forecast, arima_orders, sarima_orders
+    s = Series(spark, root)
+
+    def fit(key, y):
+        inner, valid = y[:INNER_END + 1], y[INNER_END + 1:INNER_END + 1 + HORIZON]
+        outer, test = y[:OUTER_END + 1], y[OUTER_END + 1:OUTER_END + 1 + HORIZON]
+        rows = []
+        for family, orders in (("arima", arima_orders()), ("sarima", sarima_orders())):
+            scored = []
+            for o in orders:
+                try:
+                    r = arima_forecast(inner, o, len(valid))
+                except (np.linalg.LinAlgError, ValueError):
+                    r = None
+                if r is None or not np.all(np.isfinite(r[0])):
+                    continue
+                scored.append((float(np.mean(np.abs(r[0] - valid))), r[1], o))
+            scored.sort(key=lambda x: (x[0], x[1]))
+            for rank, (mae, aic, o) in enumerate(scored, start=1):
+                test_mae = None
+                if rank == 1:
+                    rt = arima_forecast(outer, o, len(test))
+                    test_mae = None if rt is None else float(np.mean(np.abs(rt[0] - test)))
+                rows.append((key, family, "({},{},{})({},{},{})".format(*o), rank, mae, float(aic), test_mae))
+        return rows
+
+    return _grouped(s, fit, "series string, family string, order_label string, rank int, validation_mae double, "
+                            "aic double, test_mae double")
+
+
+def trend_seasonal_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Changepoint trend with yearly and quarterly Fourier terms: 17 settings chosen on validation, test forecasts."""
+    from ..operators.timeseries import TS_SETTINGS, trend_seasonal_forecast as tsf
+    s = Series(spark, root)
+
+    def fit(key, y):
+        inner, valid = y[:INNER_END + 1], y[INNER_END + 1:INNER_END + 1 + HORIZON]
+        best = None
+        for cp, lam in TS_SETTINGS:
+            f = tsf(inner, len(valid), cp, lam)
+            mae = float(np.mean(np.abs(f - valid)))
+            if best is None or mae < best[0] - 1e-12:
+                best = (mae, cp, lam)
+        outer = y[:OUTER_END + 1]
+        f = tsf(outer, HORIZON, best[1], best[2])
+        return [(key, OUTER_END + 1 + k, float(f[k]), float(y[OUTER_END + 1 + k]), best[1], best[2], best[0])
+                for k in range(min(HORIZON, len(y) - OUTER_END - 1))]
+
+    out = _grouped(s, fit, "series string, t int, forecast double, actual double, changepoints int, "
+                           "ridge double, validation_mae double")
+    return out.select("series", F.lit("test").alias("stage"), F.lit("trend_seasonal").alias("method"),
+                      month_of(F.col("t")).alias("month_start"), "forecast", "actual", "changepoints", "ridge",
+                      "validation_mae")

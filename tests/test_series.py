@@ -57,3 +57,15 @@ def test_selection_and_downstream(spark, sf):
 def test_anomalies_keep_rows(spark, sf):
     a = S.series_anomalies(spark, sf)
     assert a.count() == S.monthly_play_series(spark, sf).count()
+
+
+def test_model_fits_per_series(spark, sf):
+    n = S.forecast_selection(spark, sf).count()
+    stl = S.seasonal_decomposition(spark, sf)
+    assert stl.filter("abs(trend + seasonal + residual - y) > 1e-6").count() == 0
+    st = S.stationarity_tests(spark, sf)
+    assert st.count() == 4 * n
+    ar = S.arima_forecasts(spark, sf)
+    assert ar.filter("rank = 1").groupBy("series").count().filter("count > 2").count() == 0
+    ts = S.trend_seasonal_forecast(spark, sf)
+    assert ts.count() == 12 * n
