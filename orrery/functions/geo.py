@@ -89,25 +89,6 @@ def closed_ring(ring: Column) -> Column:
     return F.when(ring_is_closed(ring), ring).otherwise(F.concat(ring, F.array(ring.getItem(0))))
 
 
-def _edge_sum(ring: Column, term) -> Column:
-    n = F.size(ring)
-    return F.aggregate(F.sequence(F.lit(0), n - 2), F.lit(0.0),
-                       lambda acc, i: acc + term(ring[i], ring[i + 1]))
-
-
-def shoelace_cross(closed: Column) -> Column:
-    """Σ (x_i y_{i+1} − x_{i+1} y_i): twice the signed area."""
-    return _edge_sum(closed, lambda p, q: p["x"] * q["y"] - q["x"] * p["y"])
-
-
-def shoelace_moment_x(closed: Column) -> Column:
-    return _edge_sum(closed, lambda p, q: (p["x"] + q["x"]) * (p["x"] * q["y"] - q["x"] * p["y"]))
-
-
-def shoelace_moment_y(closed: Column) -> Column:
-    return _edge_sum(closed, lambda p, q: (p["y"] + q["y"]) * (p["x"] * q["y"] - q["x"] * p["y"]))
-
-
 def orient(ax: Column, ay: Column, bx: Column, by: Column, cx: Column, cy: Column) -> Column:
     """Cross product (b − a) × (c − a): sign tells which side of a→b the point c lies."""
     return (bx - ax) * (cy - ay) - (by - ay) * (cx - ax)

@@ -22,15 +22,26 @@ def polygon_rings(df: DataFrame, key: str, wkt: str) -> DataFrame:
             .withColumn("is_closed", G.ring_is_closed(F.col("vertices"))))
 
 
+def ring_vertices(rings: DataFrame, key: str) -> DataFrame:
+    """One row per vertex of each closed ring: ring id, vertex index and coordinates."""
+    closed = rings.withColumn("_cv", G.closed_ring(F.col("vertices")))
+    v = closed.select(key, "polygon_no", "ring_no", (F.size("_cv") - 1).alias("edge_count"),
+                      F.posexplode("_cv").alias("vertex_no", "_p"))
+    return v.select(key, "polygon_no", "ring_no", "edge_count", "vertex_no",
+                    F.col("_p.x").alias("x"), F.col("_p.y").alias("y"))
+
+
+def edges_from_vertices(v: DataFrame, key: str) -> DataFrame:
+    """Edges as a join of each vertex with the next one of its ring."""
+    ring = [key, "polygon_no", "ring_no"]
+    a = v.select(*ring, "edge_count", F.col("vertex_no").alias("edge_no"), F.col("x").alias("x1"), F.col("y").alias("y1"))
+    b = v.select(*ring, (F.col("vertex_no") - 1).alias("edge_no"), F.col("x").alias("x2"), F.col("y").alias("y2"))
+    return a.join(b, [*ring, "edge_no"])
+
+
 def ring_edges(rings: DataFrame, key: str) -> DataFrame:
     """One row per edge of each (closed) ring: ring id, edge index, edge count and endpoints."""
-    closed = rings.withColumn("_cv", G.closed_ring(F.col("vertices")))
-    e = closed.select(key, "polygon_no", "ring_no", (F.size("_cv") - 1).alias("edge_count"),
-                      F.posexplode(F.slice("_cv", 1, F.size("_cv") - 1)).alias("edge_no", "_p"), "_cv")
-    nxt = F.element_at(F.col("_cv"), F.col("edge_no") + 2)
-    return e.select(key, "polygon_no", "ring_no", "edge_count", "edge_no",
-                    F.col("_p.x").alias("x1"), F.col("_p.y").alias("y1"),
-                    nxt["x"].alias("x2"), nxt["y"].alias("y2"))
+    return edges_from_vertices(ring_vertices(rings, key), key)
 
 
 def self_crossing_rings(rings: DataFrame, key: str) -> DataFrame:
@@ -65,21 +76,29 @@ def self_crossing_rings(rings: DataFrame, key: str) -> DataFrame:
     return hit.select(*ring_id).distinct()
 
 
-def ring_measures(rings: DataFrame) -> DataFrame:
-    """Per ring: signed-area-weighted shoelace sums of the closed ring."""
-    cv = G.closed_ring(F.col("vertices"))
-    cross = G.shoelace_cross(cv)
-    sign = F.when(cross < 0, F.lit(-1.0)).otherwise(F.lit(1.0)) * F.when(F.col("is_hole"), F.lit(-1.0)).otherwise(F.lit(1.0))
-    return (rings.withColumn("_cross", cross)
-            .withColumn("area_part", F.abs(F.col("_cross")) / 2 * F.when(F.col("is_hole"), -1.0).otherwise(1.0))
-            .withColumn("mx_part", G.shoelace_moment_x(cv) / 6 * sign)
-            .withColumn("my_part", G.shoelace_moment_y(cv) / 6 * sign)
-            .withColumn("vertex_n", F.size("vertices"))
-            .withColumn("min_x", F.array_min(F.transform("vertices", lambda v: v["x"])))
-            .withColumn("max_x", F.array_max(F.transform("vertices", lambda v: v["x"])))
-            .withColumn("min_y", F.array_min(F.transform("vertices", lambda v: v["y"])))
-            .withColumn("max_y", F.array_max(F.transform("vertices", lambda v: v["y"])))
-            .drop("_cross"))
+def ring_measures(rings: DataFrame, key: str) -> DataFrame:
+    """Per ring: area (holes negative), shoelace moments, vertex count, bounds and closure.
+
+    Shoelace sums are plain aggregates over the ring's edge rows.
+    """
+    ring = [key, "polygon_no", "ring_no"]
+    e = ring_edges(rings, key)
+    cross = F.col("x1") * F.col("y2") - F.col("x2") * F.col("y1")
+    sums = e.groupBy(*ring).agg(F.sum(cross).alias("_cross"),
+                                F.sum((F.col("x1") + F.col("x2")) * cross).alias("_mx"),
+                                F.sum((F.col("y1") + F.col("y2")) * cross).alias("_my"))
+    hole = F.when(F.col("is_hole"), F.lit(-1.0)).otherwise(F.lit(1.0))
+    sign = F.when(F.col("_cross") < 0, F.lit(-1.0)).otherwise(F.lit(1.0)) * hole
+    r = rings.select(*ring, "is_hole", "is_closed", F.size("vertices").alias("vertex_n"),
+                     F.array_min(F.transform("vertices", lambda v: v["x"])).alias("min_x"),
+                     F.array_max(F.transform("vertices", lambda v: v["x"])).alias("max_x"),
+                     F.array_min(F.transform("vertices", lambda v: v["y"])).alias("min_y"),
+                     F.array_max(F.transform("vertices", lambda v: v["y"])).alias("max_y"))
+    return (r.join(sums, ring, "left")
+            .withColumn("area_part", F.abs(F.col("_cross")) / 2 * hole)
+            .withColumn("mx_part", F.col("_mx") / 6 * sign)
+            .withColumn("my_part", F.col("_my") / 6 * sign)
+            .drop("_cross", "_mx", "_my"))
 
 
 def locate_points(points: DataFrame, point_key: str, lon: str, lat: str,

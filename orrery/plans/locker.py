@@ -168,7 +168,7 @@ def boundary_rings(shapes: DataFrame) -> DataFrame:
 def stage_boundaries(shapes: DataFrame) -> DataFrame:
     """Per district: rings, vertices, area, planar centroid and bounds, WGS84 centroid, faults."""
     rings = boundary_rings(shapes)
-    meas = GO.ring_measures(rings)
+    meas = GO.ring_measures(rings, "district_code")
     crossing = GO.self_crossing_rings(rings, "district_code").select("district_code").distinct() \
         .withColumn("_crossing", F.lit(True))
     agg = meas.groupBy("district_code").agg(
@@ -198,13 +198,16 @@ def stage_boundaries(shapes: DataFrame) -> DataFrame:
 
 
 def boundary_edges_wgs84(shapes: DataFrame) -> DataFrame:
-    """District boundary edges converted to longitude (x) and latitude (y)."""
+    """District boundary edges converted to longitude (x) and latitude (y).
+
+    Each vertex is converted once, on its own row, and edges join each
+    vertex to the next one.
+    """
     rings = boundary_rings(shapes).join(shapes.select("district_code", "district_name"), "district_code")
-    e = GO.ring_edges(rings, "district_name")
-    lat1, lon1 = G.tm_to_lonlat(F.col("x1"), F.col("y1"))
-    lat2, lon2 = G.tm_to_lonlat(F.col("x2"), F.col("y2"))
-    return e.select("district_name", "polygon_no", "ring_no", "edge_no",
-                    lon1.alias("x1"), lat1.alias("y1"), lon2.alias("x2"), lat2.alias("y2"))
+    v = GO.ring_vertices(rings.drop("district_code"), "district_name")
+    lat, lon = G.tm_to_lonlat(F.col("x"), F.col("y"))
+    v = v.select("district_name", "polygon_no", "ring_no", "edge_count", "vertex_no", lon.alias("x"), lat.alias("y"))
+    return GO.edges_from_vertices(v, "district_name")
 
 
 def stage_locations(sites: DataFrame, shapes: DataFrame, edge_broadcast_limit: int = 2_000_000) -> DataFrame:
