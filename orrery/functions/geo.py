@@ -1,7 +1,7 @@
-"""Geometry as plain columns: WKT rings, shoelace sums and Transverse Mercator.
+"""Geometry as plain columns: WKT rings, segment tests and Transverse Mercator.
 
-Polygons are kept as ``array<struct<x double, y double>>`` rings, so every
-measure is a higher-order array expression evaluated inside the JVM. The
+Polygons are parsed into ``array<struct<x double, y double>>`` rings; the
+ring jobs in ``operators.geo`` explode them into vertex and edge rows. The
 projection is the inverse Transverse Mercator series (Snyder 1987, USGS
 Professional Paper 1395, eqs. 8-12 to 8-25), written as column arithmetic.
 """
