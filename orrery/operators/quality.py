@@ -75,25 +75,29 @@ def profile(df: DataFrame) -> DataFrame:
 
 
 def describe(df: DataFrame, percentiles: Sequence[float] = (0.25, 0.5, 0.75, 0.99)) -> DataFrame:
-    """Per numeric column: count, mean, sample sd, min, interpolated percentiles, max, bias-adjusted skew."""
+    """Per numeric column: count, mean, sample sd, min, interpolated percentiles, max, bias-adjusted skew.
+
+    Moments come from one aggregate; percentiles from the exact bucketed
+    quantile operator, so no task holds a whole column.
+    """
+    from .ranking import exact_quantiles
     num = [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC)]
     aggs = []
     for i, c in enumerate(num):
         x = F.col(f"`{c}`").cast("double")
         aggs += [F.count(x).alias(f"c{i}"), F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}"),
-                 F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}"), F.skewness(x).alias(f"g{i}"),
-                 F.percentile(x, list(percentiles)).alias(f"p{i}")]
+                 F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}"), F.skewness(x).alias(f"g{i}")]
     wide = df.agg(*aggs)
-    names = ["p25", "p50", "p75", "p99"] if list(percentiles) == [0.25, 0.5, 0.75, 0.99] else \
-        [f"p{int(round(p * 100))}" for p in percentiles]
+    names = [f"p{int(round(p * 100))}" for p in percentiles]
     rows = []
     for i, c in enumerate(num):
+        qs = exact_quantiles(df, c, list(percentiles))
         n = F.col(f"c{i}").cast("double")
         g1 = F.col(f"g{i}")
         adj = F.when((n >= 3) & (F.col(f"s{i}") > 0), g1 * F.sqrt(n * (n - 1)) / (n - 2))
         rows.append(F.struct(F.lit(c).alias("column_name"), F.col(f"c{i}").cast("long").alias("count"),
                              F.col(f"m{i}").alias("mean"), F.col(f"s{i}").alias("std"), F.col(f"lo{i}").alias("min"),
-                             *[F.col(f"p{i}")[j].alias(nm) for j, nm in enumerate(names)],
+                             *[F.lit(q).cast("double").alias(nm) for q, nm in zip(qs, names)],
                              F.col(f"hi{i}").alias("max"), adj.alias("skew")))
     return wide.select(F.inline(F.array(*rows)))
 

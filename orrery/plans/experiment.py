@@ -65,7 +65,8 @@ def plan_activity(events: DataFrame) -> DataFrame:
     return e.groupBy("user_id").agg(
         F.count_if(F.col("event_name") == "subscribe_page_view").alias("visits"),
         F.count_if((F.col("event_name") == "subscribe_click") & (plan == "monthly")).alias("monthly_clicks"),
-        F.count_if((F.col("event_name") == "subscribe_click") & (plan == "yearly")).alias("yearly_clicks"))
+        F.count_if((F.col("event_name") == "subscribe_click") & (plan == "yearly")).alias("yearly_clicks"),
+        F.count_if(F.col("event_name") == "subscribe_click").alias("clicks"))
 
 
 def inquiry_counts(inquiries: DataFrame) -> DataFrame:
@@ -84,7 +85,7 @@ def build_user_table(members, payments, subscriptions, inquiries, app_events) ->
     converted = F.col("paid_at").isNotNull()
     z = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
     return d.select(
-        "user_id", "ab_group", "gender", "birth_year", z("visits"), z("monthly_clicks"), z("yearly_clicks"),
+        "user_id", "ab_group", "gender", "birth_year", z("visits"), z("monthly_clicks"), z("yearly_clicks"), z("clicks"),
         converted.alias("converted"), "plan", F.coalesce("revenue", F.lit(0)).cast("long").alias("revenue"),
         (converted & F.coalesce(F.col("_unsub"), F.lit(False))).alias("cancelled"),
         *[z(v) for v in INQUIRY_TYPES.values()], "paid_at")
@@ -114,7 +115,7 @@ def experiment_user_table(spark: SparkSession, root: str) -> DataFrame:
                    key=["user_id"])
 
 
-EXPERIMENT_USER_TABLE_SQL = """
+USER_BASE_SQL = """
 with u as (select user_id, upper(trim(ab_group)) as ab_group, gender, birth_year from members
            where ab_group is not null and upper(trim(ab_group)) in ('A', 'B')),
 p as (select distinct * from payments),
@@ -126,7 +127,8 @@ e as (select distinct on (event_id) user_id, trim(event_name) as name, case when
       from app_events where event_ts >= timestamp '2026-01-15' and event_ts < timestamp '2026-01-29'),
 a as (select user_id, count(*) filter (where name = 'subscribe_page_view') as visits,
              count(*) filter (where name = 'subscribe_click' and plan = 'monthly') as monthly_clicks,
-             count(*) filter (where name = 'subscribe_click' and plan = 'yearly') as yearly_clicks from e group by 1),
+             count(*) filter (where name = 'subscribe_click' and plan = 'yearly') as yearly_clicks,
+             count(*) filter (where name = 'subscribe_click') as clicks from e group by 1),
 q as (select user_id, regexp_replace(lower(trim(inquiry_type)), '[\\s\\-]+', '_', 'g') as t from inquiries
       where asked_at >= timestamp '2026-01-15' and asked_at < timestamp '2026-01-29' and user_id is not null),
 qc as (select user_id, count(*) filter (where t = 'refund') as refund_inquiries,
@@ -136,13 +138,19 @@ qc as (select user_id, count(*) filter (where t = 'refund') as refund_inquiries,
 c as (select user_id, bool_or(unsubscribed_on is not null) as unsub from subscriptions group by 1)
 select u.user_id, u.ab_group, u.gender, u.birth_year, coalesce(a.visits, 0) as visits,
        coalesce(a.monthly_clicks, 0) as monthly_clicks, coalesce(a.yearly_clicks, 0) as yearly_clicks,
-       f.user_id is not null as converted, f.plan, coalesce(f.amount, 0) as revenue,
+       coalesce(a.clicks, 0) as clicks, f.user_id is not null as converted, f.plan, coalesce(f.amount, 0) as revenue,
        f.user_id is not null and coalesce(c.unsub, false) as cancelled,
        coalesce(qc.refund_inquiries, 0) as refund_inquiries, coalesce(qc.receipt_inquiries, 0) as receipt_inquiries,
        coalesce(qc.renewal_inquiries, 0) as renewal_inquiries, coalesce(qc.service_inquiries, 0) as service_inquiries
 from u left join a using (user_id) left join f using (user_id) left join c using (user_id) left join qc using (user_id)
 """
 
+EXPERIMENT_USER_TABLE_SQL = f"""
+select user_id, ab_group, gender, birth_year, visits, monthly_clicks, yearly_clicks, converted, plan, revenue,
+       cancelled, refund_inquiries, receipt_inquiries, renewal_inquiries, service_inquiries
+from ({USER_BASE_SQL})
+"""
+
 
 def _div(a, b):
     return F.try_divide(a.cast("double"), F.when(b != 0, b).cast("double"))
@@ -152,7 +160,7 @@ def arm_summary(users: DataFrame) -> DataFrame:
     """Per arm: counts and sums every rate and test needs."""
     refund = F.col("converted") & (F.col("refund_inquiries") > 0)
     rev = F.col("revenue").cast("double")
-    clicks = F.col("monthly_clicks") + F.col("yearly_clicks")
+    clicks = F.col("clicks")
     return users.groupBy("ab_group").agg(
         F.count(F.lit(1)).alias("users"), F.count_if("converted").alias("payers"),
         F.sum("revenue").cast("long").alias("revenue"),
@@ -182,14 +190,14 @@ def experiment_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 EXPERIMENT_METRICS_SQL = f"""
-with t as ({EXPERIMENT_USER_TABLE_SQL})
+with t as ({USER_BASE_SQL})
 select ab_group, count(*) as users, count(*) filter (where converted) as payers, sum(revenue) as revenue,
   sum(revenue) / nullif(count(*), 0) as arpu,
   sum(revenue) / nullif(count(*) filter (where converted), 0) as arppu,
   count(*) filter (where converted) / nullif(count(*), 0) as conversion,
   count(*) filter (where converted and plan = 'yearly') / nullif(count(*), 0) as yearly_conversion,
   count(*) filter (where converted and plan = 'monthly') / nullif(count(*), 0) as monthly_conversion,
-  sum(monthly_clicks + yearly_clicks) / nullif(sum(visits), 0) as click_rate,
+  sum(clicks) / nullif(sum(visits), 0) as click_rate,
   count(*) filter (where cancelled) / nullif(count(*) filter (where converted), 0) as cancel_rate,
   count(*) filter (where converted and refund_inquiries > 0) / nullif(count(*) filter (where converted), 0) as refund_rate
 from t group by ab_group

@@ -626,11 +626,10 @@ def facility_performance_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def build_benchmark(wh: LockerWarehouse, period: str = "2026_h1") -> DataFrame:
     rows = wh.period_metrics.filter((F.col("period") == period) & F.col("is_in_current_location"))
-    q = rows.agg(F.percentile("monthly_usage_per_locker", 0.5).alias("med"),
-                 F.percentile("monthly_usage_per_locker", 0.25).alias("e1"),
-                 F.percentile("monthly_usage_per_locker", 0.75).alias("e3"),
-                 F.percentile("locker_count", 0.25).alias("s1"),
-                 F.percentile("locker_count", 0.75).alias("s3")).first()
+    from ..operators.ranking import exact_quantiles
+    e1, med, e3 = exact_quantiles(rows, "monthly_usage_per_locker", [0.25, 0.5, 0.75])
+    s1, s3 = exact_quantiles(rows, "locker_count", [0.25, 0.75])
+    q = {"med": med, "e1": e1, "e3": e3, "s1": s1, "s3": s3}
     lit = lambda k: F.lit(q[k]).cast("double")
     v, slots = F.col("monthly_usage_per_locker"), F.col("locker_count")
     size = F.when(slots.isNull(), None).when(slots <= lit("s1"), "small").when(slots >= lit("s3"), "large").otherwise("medium")
@@ -724,7 +723,8 @@ def locker_mart_refresh(spark: SparkSession, root: str) -> DataFrame:
     tables as one full run.
     """
     base = f"{job_folder(spark, 'locker_mart_refresh', root)}/tables"
-    wh = LockerWarehouse(spark, root)
+    # a private warehouse: its layers are the tables this run writes, never another query's cache
+    wh = LockerWarehouse(spark, root, materialize=False)
     written: dict[str, DataFrame] = {}
     counts = []
 

@@ -15,6 +15,7 @@ import tempfile
 from pyspark.sql import SparkSession
 
 _LOCAL_ROOTS: dict[str, str] = {}
+_SHIPPED: set[str] = set()
 
 
 def build_session(app: str = "orrery", master: str = "local[*]", shuffle_partitions: int = 8,
@@ -60,3 +61,21 @@ def job_folder(spark: SparkSession, job: str, source: str) -> str:
     """Stable folder for one job over one input root: reruns resume in place."""
     tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:10]
     return f"{work_root(spark)}/{job}/{tag}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, whatever directory the driver runs from.
+
+    The package is zipped once per application on the driver and handed to
+    ``addPyFile``, which copies it to every executor.
+    """
+    import shutil
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    out = tempfile.mkdtemp(prefix="orrery-pkg-")
+    archive = shutil.make_archive(os.path.join(out, "orrery"), "zip", root_dir=os.path.dirname(pkg),
+                                  base_dir=os.path.basename(pkg))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
