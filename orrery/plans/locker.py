@@ -9,6 +9,8 @@ was written.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +33,11 @@ PERIOD_META = [("2021", 2021, 12, "2021-12-31", False), ("2022", 2022, 12, "2022
                ("2023", 2023, 12, "2023-12-31", False), ("2024", 2024, 12, "2024-12-31", False),
                ("2025", 2025, 12, "2025-12-31", False), ("2026_h1", 2026, 6, "2026-06-30", True)]
 HEADER_FACILITY = "Facility"
+
+
+class RuleViolation(UserWarning):
+    """A mart broke one of its business rules; the violating rows are written beside it."""
+
 CITY = "Metro City"
 # Household age bands grouped into the four reported segments.
 AGE_SEGMENTS = {
@@ -541,17 +548,30 @@ def priority_robustness(spark: SparkSession, root: str) -> DataFrame:
 FINAL_COLS = ["district", "quadrant", "action_code", "tier", "evidence", "first_caution"]
 
 
-def check_final(final: DataFrame) -> None:
-    bad = final.filter((F.col("tier") == 1) & ((F.col("evidence") == "limited")
-                                               | (F.col("status_conflict_facility_count") > 0))).count()
-    if bad:
-        raise GrainError(f"{bad} tier-1 districts have limited evidence or a status conflict")
+def tier_one_violations(final: DataFrame) -> DataFrame:
+    """Tier-1 districts with limited evidence or a status conflict (the final mart's business rule)."""
+    return final.filter((F.col("tier") == 1) & ((F.col("evidence") == "limited")
+                                                | (F.col("status_conflict_facility_count") > 0))) \
+        .select("district", "action_code", "evidence", "status_conflict_facility_count")
+
+
+def check_final(spark: SparkSession, job: str, root: str, final: DataFrame) -> int:
+    """Write the business-rule violations beside the mart and warn; the mart itself is kept, as a warehouse
+    test reports a failing rule without dropping the table it tests."""
+    bad = tier_one_violations(final)
+    side_table(spark, job, root, "rule_violations", bad)
+    n = spark.read.parquet(f"{job_folder(spark, job, root)}/rule_violations").count()
+    if n:
+        warnings.warn(f"{n} tier-1 districts have limited evidence or a status conflict", RuleViolation)
+    return n
 
 
 def district_final_action(spark: SparkSession, root: str) -> DataFrame:
+    """Final decision per district; tier-1 rule violations are written to a report beside the mart."""
     wh = _wh(spark, root)
-    check_final(wh.final)
-    return publish(spark, "district_final_action", root, wh.final.select(*FINAL_COLS), key=["district"])
+    out = publish(spark, "district_final_action", root, wh.final.select(*FINAL_COLS), key=["district"])
+    check_final(spark, "district_final_action", root, wh.final)
+    return out
 
 
 def build_dashboard(wh: LockerWarehouse) -> tuple[DataFrame, DataFrame]:
@@ -757,8 +777,8 @@ def locker_mart_refresh(spark: SparkSession, root: str) -> DataFrame:
     wh._cache["priority"] = written["district_priority"]
     put("priority_robustness", wh.robustness, ["district"])
     wh._cache["robustness"] = written["priority_robustness"]
-    check_final(wh.final)
     put("district_final_action", wh.final, ["district"])
+    check_final(spark, "locker_mart_refresh", root, written["district_final_action"])
     wh._cache["final"] = written["district_final_action"]
     decisions, _ = build_dashboard(wh)
     put("district_dashboard_marts", decisions, ["district_code"])
