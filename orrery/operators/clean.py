@@ -51,16 +51,25 @@ def exact_median_by(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
 
 
 def clip_to_quantiles(df: DataFrame, cols: Sequence[str], lo: float = 0.01, hi: float = 0.99) -> DataFrame:
-    """Clip each column to its interpolated lower and upper quantile over all rows.
-
-    The bounds are one aggregate row, read back as literals.
-    """
-    row = df.agg(*[F.percentile(c, lo).alias(f"{c}__lo") for c in cols],
-                 *[F.percentile(c, hi).alias(f"{c}__hi") for c in cols]).first()
+    """Clip each column to its interpolated lower and upper quantile over all rows (exact, bucketed)."""
+    from .ranking import exact_quantiles
     out = df
     for c in cols:
-        lo_v, hi_v = row[f"{c}__lo"], row[f"{c}__hi"]
+        lo_v, hi_v = exact_quantiles(df, c, [lo, hi])
         if lo_v is None:
             continue
         out = out.withColumn(c, F.least(F.greatest(F.col(c), F.lit(float(lo_v))), F.lit(float(hi_v))))
     return out
+
+
+def above_statistic(df: DataFrame, col: str, stat: str = "mean") -> DataFrame:
+    """Rows above the global mean, or at least the exact median, of ``col``.
+
+    The statistic is one aggregate row read back as a literal.
+    """
+    if stat == "mean":
+        v = df.agg(F.avg(col)).first()[0]
+        return df.filter(F.col(col) > F.lit(v))
+    from .ranking import exact_quantiles
+    v = exact_quantiles(df, col, [0.5])[0]
+    return df.filter(F.col(col) >= F.lit(v))

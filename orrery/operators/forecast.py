@@ -133,3 +133,10 @@ def holt_winters_runs(series: DataFrame, inner_end: int, outer_end: int, horizon
         return pd.DataFrame(rows, columns=["series", "kind", "t", "value", "alpha", "beta", "gamma"])
 
     return series.select("series", "t", F.col("y").cast("double").alias("y")).groupBy("series").applyInPandas(run, HW_SCHEMA)
+
+
+def moving_average(series: DataFrame, by: list[str], order: str, value: str, n: int = 3, out: str = "ma") -> DataFrame:
+    """Trailing mean of the last ``n`` values per group, NULL until ``n`` values exist."""
+    from pyspark.sql import Window
+    w = Window.partitionBy(*by).orderBy(order).rowsBetween(-(n - 1), 0)
+    return series.withColumn(out, F.when(F.count(value).over(w) == n, F.avg(value).over(w)))

@@ -53,3 +53,17 @@ def test_keep_first_and_replace(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="tbl-"), "t")
     back, rows, keys = replace_table(df, path, ["k", "o"])
     assert rows == 3 and keys == 3
+
+
+def test_small_operators(spark):
+    from orrery.operators.clean import above_statistic
+    from orrery.operators.forecast import moving_average
+    from orrery.plans.text import drop_common_terms
+    df = spark.createDataFrame([(1, 1.0), (1, 2.0), (1, 3.0), (1, 10.0)], "g long, v double")
+    assert sorted(r.v for r in above_statistic(df, "v").collect()) == [10.0]
+    assert sorted(r.v for r in above_statistic(df, "v", "median").collect()) == [3.0, 10.0]
+    s = spark.createDataFrame([(1, t, float(t)) for t in range(5)], "g long, t long, y double")
+    ma = [r.ma for r in moving_average(s, ["g"], "t", "y").orderBy("t").collect()]
+    assert ma == [None, None, 1.0, 2.0, 3.0]
+    toks = spark.createDataFrame([("a", "the"), ("a", "x"), ("b", "the"), ("b", "y")], "label string, term string")
+    assert sorted(r.term for r in drop_common_terms(toks, n=1).collect()) == ["x", "y"]
