@@ -98,10 +98,18 @@ class Experiment:
     def t(self, name):
         return read_table(self.spark, self.root, name)
 
+    _written: dict[tuple, DataFrame] = {}
+
     @property
     def users(self) -> DataFrame:
-        return build_user_table(self.t("members"), self.t("payments"), self.t("subscriptions"),
-                                self.t("inquiries"), self.t("app_events"))
+        """The user table, written once per application and read back by every experiment query."""
+        key = (self.spark.sparkContext.applicationId, self.root)
+        if key not in Experiment._written:
+            path = f"{job_folder(self.spark, 'experiment_layers', self.root)}/{key[0]}/users"
+            build_user_table(self.t("members"), self.t("payments"), self.t("subscriptions"),
+                             self.t("inquiries"), self.t("app_events")).write.mode("overwrite").parquet(path)
+            Experiment._written[key] = self.spark.read.parquet(path)
+        return Experiment._written[key]
 
 
 USER_TABLE_COLS = ["user_id", "ab_group", "gender", "birth_year", "visits", "monthly_clicks", "yearly_clicks",
