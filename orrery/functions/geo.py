@@ -64,6 +64,42 @@ def tm_to_lonlat(x: Column, y: Column, *, a: float = GRS80_A, f: float = GRS80_F
     return F.degrees(lat), F.degrees(lon)
 
 
+def with_lonlat(df, x: str, y: str, lat_out: str = "latitude", lon_out: str = "longitude", **params):
+    """Add latitude and longitude columns converted from projected x, y, in three stages.
+
+    The footpoint latitude and the series terms are computed as intermediate
+    columns, so each is evaluated once per row and generated code stays small.
+    """
+    a = params.get("a", GRS80_A)
+    f = params.get("f", GRS80_F)
+    lat0, lon0 = params.get("lat0", TM_LAT0), params.get("lon0", TM_LON0)
+    k0, fe, fn = params.get("k0", TM_K0), params.get("fe", TM_FALSE_EASTING), params.get("fn", TM_FALSE_NORTHING)
+    e2 = 2 * f - f * f
+    ep2 = e2 / (1 - e2)
+    e4, e6 = e2 * e2, e2 * e2 * e2
+    m0 = _meridian_arc(math.radians(lat0), a, e2)
+    e1 = (1 - math.sqrt(1 - e2)) / (1 + math.sqrt(1 - e2))
+    mu = (F.lit(m0) + (F.col(y) - F.lit(fn)) / F.lit(k0)) / F.lit(a * (1 - e2 / 4 - 3 * e4 / 64 - 5 * e6 / 256))
+    d1 = df.withColumn("_mu", mu)
+    m = F.col("_mu")
+    d1 = d1.withColumn("_phi1", m + F.lit(3 * e1 / 2 - 27 * e1 ** 3 / 32) * F.sin(2 * m)
+                       + F.lit(21 * e1 ** 2 / 16 - 55 * e1 ** 4 / 32) * F.sin(4 * m)
+                       + F.lit(151 * e1 ** 3 / 96) * F.sin(6 * m) + F.lit(1097 * e1 ** 4 / 512) * F.sin(8 * m))
+    p = F.col("_phi1")
+    w = F.lit(1.0) - F.lit(e2) * F.sin(p) * F.sin(p)
+    d2 = d1.select("*", (F.lit(ep2) * F.cos(p) * F.cos(p)).alias("_c1"), (F.tan(p) * F.tan(p)).alias("_t1"),
+                   (F.lit(a) / F.sqrt(w)).alias("_n1"), (F.lit(a * (1 - e2)) / F.pow(w, 1.5)).alias("_r1"))
+    d2 = d2.withColumn("_d", (F.col(x) - F.lit(fe)) / (F.col("_n1") * F.lit(k0)))
+    c1, t1, n1, r1, d = (F.col(c) for c in ("_c1", "_t1", "_n1", "_r1", "_d"))
+    dd = d * d
+    lat = p - (n1 * F.tan(p) / r1) * (dd / 2 - (5 + 3 * t1 + 10 * c1 - 4 * c1 * c1 - 9 * ep2) * dd * dd / 24
+                                      + (61 + 90 * t1 + 298 * c1 + 45 * t1 * t1 - 252 * ep2 - 3 * c1 * c1) * dd * dd * dd / 720)
+    lon = F.lit(math.radians(lon0)) + (d - (1 + 2 * t1 + c1) * dd * d / 6
+                                       + (5 - 2 * c1 + 28 * t1 - 3 * c1 * c1 + 8 * ep2 + 24 * t1 * t1) * dd * dd * d / 120) / F.cos(p)
+    out = d2.withColumn(lat_out, F.degrees(lat)).withColumn(lon_out, F.degrees(lon))
+    return out.drop("_mu", "_phi1", "_c1", "_t1", "_n1", "_r1", "_d")
+
+
 def wkt_polygons(wkt: Column) -> Column:
     """POLYGON / MULTIPOLYGON text to array<array<array<struct<x,y>>>> (polygon, ring, vertex)."""
     body = F.regexp_replace(F.trim(wkt), r"(?i)^(MULTI)?POLYGON\s*", "")

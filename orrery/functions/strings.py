@@ -15,15 +15,16 @@ def col_(c: str | Column) -> Column:
 
 
 def squish(c: str | Column) -> Column:
-    """Collapse every white-space run to one space and trim; empty becomes NULL."""
-    s = F.trim(F.regexp_replace(col_(c), r"\s+", " "))
-    return F.when(s == "", None).otherwise(s)
+    """Collapse every white-space run to one space and trim; empty becomes NULL.
+
+    The input appears once in the expression, so nesting stays linear in size.
+    """
+    return F.nullif(F.trim(F.regexp_replace(col_(c), r"\s+", " ")), F.lit(""))
 
 
 def cell(c: str | Column) -> Column:
     """A spreadsheet text cell: squished, with blank and dash-only cells as NULL."""
-    s = squish(c)
-    return F.when(s.rlike(r"^[-–—]+$"), None).otherwise(s)
+    return F.nullif(F.regexp_replace(F.trim(F.regexp_replace(col_(c), r"\s+", " ")), r"^[-–—]+$", ""), F.lit(""))
 
 
 def parse_number(c: str | Column) -> Column:

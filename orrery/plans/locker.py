@@ -187,8 +187,7 @@ def stage_boundaries(shapes: DataFrame) -> DataFrame:
     cx = F.try_divide(F.col("_mx"), F.col("area_m2"))
     cy = F.try_divide(F.col("_my"), F.col("area_m2"))
     agg = agg.withColumn("centroid_x", cx).withColumn("centroid_y", cy)
-    lat, lon = G.tm_to_lonlat(F.col("centroid_x"), F.col("centroid_y"))
-    agg = agg.withColumn("centroid_latitude", lat).withColumn("centroid_longitude", lon)
+    agg = G.with_lonlat(agg, "centroid_x", "centroid_y", "centroid_latitude", "centroid_longitude")
     out = (shapes.select("district_code", F.col("district_name").alias("district"), "geometry_wkt")
            .join(agg, "district_code", "left").join(crossing, "district_code", "left"))
     missing = F.col("geometry_wkt").isNull() | (F.trim(F.col("geometry_wkt")) == "")
@@ -212,8 +211,8 @@ def boundary_edges_wgs84(shapes: DataFrame) -> DataFrame:
     """
     rings = boundary_rings(shapes).join(shapes.select("district_code", "district_name"), "district_code")
     v = GO.ring_vertices(rings.drop("district_code"), "district_name")
-    lat, lon = G.tm_to_lonlat(F.col("x"), F.col("y"))
-    v = v.select("district_name", "polygon_no", "ring_no", "edge_count", "vertex_no", lon.alias("x"), lat.alias("y"))
+    v = G.with_lonlat(v, "x", "y", "_lat", "_lon").select(
+        "district_name", "polygon_no", "ring_no", "edge_count", "vertex_no", F.col("_lon").alias("x"), F.col("_lat").alias("y"))
     return GO.edges_from_vertices(v, "district_name")
 
 
@@ -241,10 +240,11 @@ def stage_locations(sites: DataFrame, shapes: DataFrame, edge_broadcast_limit: i
     source = (F.when(F.col("addr_detail").isNotNull(), "feed").when(F.col("addr_district").isNotNull(), "address")
               .when(F.col("point_district").isNotNull(), "coordinates"))
     d = d.withColumn("district", district).withColumn("district_source", source)
-    a1 = F.regexp_replace(F.col("site_address"), r"^Metro City\s*", "")
+    d = d.withColumn("_a1", F.regexp_replace(F.col("site_address"), r"^Metro City\s*", ""))
+    a1 = F.col("_a1")
     a2 = F.when(F.col("district").isNotNull() & a1.startswith(F.col("district")),
                 F.substring(a1, F.length(F.col("district")) + 1, 100000)).otherwise(a1)
-    d = d.withColumn("address", squish(a2))
+    d = d.withColumn("address", squish(a2)).drop("_a1")
     full = F.when(F.col("district").isNotNull() & F.col("address").isNotNull(),
                   F.concat_ws(" ", F.lit(CITY), F.col("district"), F.col("address")))
     quality = (F.when(F.col("district_source").isin("address", "coordinates"), "corrected")
