@@ -150,23 +150,26 @@ def duplicate_report(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def approx_song_reach(spark: SparkSession, root: str, rsd: float = 0.01, exact_below: int = 150) -> DataFrame:
-    """Distinct listeners per song and month: a HyperLogLog++ estimate, made exact for small groups.
-
-    Groups whose estimate is under ``exact_below`` are recounted exactly from
-    their (song, month, user) triples, so a true count under 100 is always
-    exact while large groups keep the sketch's bounded error and cost.
+def approx_song_reach(spark: SparkSession, root: str, rsd: float = 0.01, sketch_from: int = 20000) -> DataFrame:
+    """Distinct listeners per song and month: exact for ordinary groups, a HyperLogLog++ estimate for huge ones.
+
+    Spark's HyperLogLog++ keeps a dense sketch per group, which is wasteful
+    for the many small song-months; so plays are counted per group first,
+    groups with at least ``sketch_from`` plays (hot songs) get the sketch,
+    and all other groups are counted exactly from distinct (song, month,
+    user) triples. The set of hot groups is small and is joined by key.
     """
     p = (read_table(spark, root, "plays").filter(F.col("song_id").isNotNull()).dropDuplicates(["play_id"])
          .select("song_id", F.trunc("played_at", "month").alias("month_start"), "user_id"))
-    est = p.groupBy("song_id", "month_start").agg(F.approx_count_distinct("user_id", rsd).alias("approx"),
-                                                  F.count(F.lit(1)).alias("plays"))
-    small = est.filter(F.col("approx") < exact_below).select("song_id", "month_start")
-    exact = (p.join(small, ["song_id", "month_start"], "left_semi").distinct()
-             .groupBy("song_id", "month_start").agg(F.count(F.lit(1)).alias("exact")))
-    return est.join(exact, ["song_id", "month_start"], "left").select(
-        "song_id", "month_start", F.coalesce("exact", "approx").cast("long").alias("listeners"),
-        F.col("plays").cast("long"))
+    counts = p.groupBy("song_id", "month_start").agg(F.count(F.lit(1)).alias("plays"))
+    hot = counts.filter(F.col("plays") >= sketch_from).select("song_id", "month_start")
+    keys = ["song_id", "month_start"]
+    sketched = (p.join(hot, keys, "left_semi").groupBy(*keys)
+                .agg(F.approx_count_distinct("user_id", rsd).alias("listeners")))
+    exact = (p.join(hot, keys, "left_anti").distinct().groupBy(*keys)
+             .agg(F.count(F.lit(1)).alias("listeners")))
+    return counts.join(sketched.unionByName(exact), keys).select(
+        "song_id", "month_start", F.col("listeners").cast("long"), F.col("plays").cast("long"))
 
 
 def approx_play_quantiles(spark: SparkSession, root: str, min_plays: int = 100, accuracy: int = 10000) -> DataFrame:
