@@ -216,8 +216,13 @@ def boundary_edges_wgs84(shapes: DataFrame) -> DataFrame:
     return GO.edges_from_vertices(v, "district_name")
 
 
-def stage_locations(sites: DataFrame, shapes: DataFrame, edge_broadcast_limit: int = 2_000_000) -> DataFrame:
-    """Clean the location feed, fill districts from the address or the coordinates, and key each site."""
+def stage_locations(sites: DataFrame, shapes: DataFrame, edge_broadcast_limit: int = 2_000_000,
+                    edges: DataFrame | None = None) -> DataFrame:
+    """Clean the location feed, fill districts from the address or the coordinates, and key each site.
+
+    ``edges`` are the district boundary edges in longitude and latitude; they
+    are derived from ``shapes`` when not given.
+    """
     s = sites.select("feed_row", squish("addr_detail").alias("addr_detail"), squish("site_name").alias("locker_name"),
                      squish("site_address").alias("site_address"), F.col("wgs_x").alias("latitude"),
                      F.col("wgs_y").alias("longitude"), F.col("feed_date").alias("collection_date"))
@@ -229,7 +234,7 @@ def stage_locations(sites: DataFrame, shapes: DataFrame, edge_broadcast_limit: i
     by_addr = (toks.join(names, toks.token == names.district_name)
                .groupBy("feed_row").agg(F.min_by("district_name", "pos").alias("addr_district")))
     # district whose boundary contains the point
-    edges = boundary_edges_wgs84(shapes)
+    edges = edges if edges is not None else boundary_edges_wgs84(shapes)
     n_edges = edges.count()
     edges_in = F.broadcast(edges) if n_edges <= edge_broadcast_limit else edges
     need_pt = s.join(by_addr, "feed_row", "left").filter(F.col("addr_detail").isNull() & F.col("addr_district").isNull())
@@ -364,9 +369,14 @@ class LockerWarehouse:
     def metrics_long(self):
         return self._get("metrics_long", lambda: stage_metrics(self.raw("locker_sheet_rows")))
 
+    @property
+    def boundary_edges(self):
+        return self._get("boundary_edges", lambda: boundary_edges_wgs84(self.raw("district_shapes")))
+
     @property
     def locations(self):
-        return self._get("locations", lambda: stage_locations(self.raw("locker_sites"), self.raw("district_shapes")))
+        return self._get("locations", lambda: stage_locations(self.raw("locker_sites"), self.raw("district_shapes"),
+                                                              edges=self.boundary_edges))
 
     @property
     def households(self):
