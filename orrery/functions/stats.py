@@ -162,3 +162,33 @@ def chi2_pvalue(q: Column, df: Column) -> Column:
 def f_pvalue(f: Column, d1: Column, d2: Column) -> Column:
     """Upper-tail p of F(d1, d2)."""
     return _nan_to_null(_f_p(f.cast("double"), d1.cast("double"), d2.cast("double")))
+
+
+def pvalues_on_driver(df, name: str, compute) -> "DataFrame":
+    """Add a p-value column to a small table of test statistics (one row per test).
+
+    The rows are a bounded summary, so they are evaluated on the driver with
+    ``compute(row_dict) -> float | None`` instead of starting Python workers.
+    """
+    from pyspark.sql.types import StructField, StructType
+    rows = [r.asDict() for r in df.collect()]
+    vals = []
+    for d in rows:
+        v = compute(d)
+        vals.append(None if v is None or (isinstance(v, float) and math.isnan(v)) else float(v))
+    schema = StructType(df.schema.fields + [StructField(name, DoubleType())])
+    data = [tuple(d[f.name] for f in df.schema.fields) + (v,) for d, v in zip(rows, vals)]
+    return df.sparkSession.createDataFrame(data, schema)
+
+
+def t_row(stat: str, dof: str):
+    return lambda d: None if d[stat] is None or d[dof] is None else t_two_sided(float(d[stat]), float(d[dof]))
+
+
+def z_row(stat: str):
+    return lambda d: None if d[stat] is None else normal_two_sided(float(d[stat]))
+
+
+def f_row(stat: str, d1: str, d2: str):
+    return lambda d: (None if d[stat] is None or d[d1] is None or d[d2] is None
+                      else f_upper(float(d[stat]), float(d[d1]), float(d[d2])))

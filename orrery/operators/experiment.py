@@ -10,26 +10,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.stats import f_pvalue, t_pvalue, z_pvalue
+from ..functions.stats import f_row, pvalues_on_driver
 
 
 def welch_columns(na: Column, ma: Column, va: Column, nb: Column, mb: Column, vb: Column) -> tuple[Column, Column]:
-    """Welch t of (a − b) and its two-sided p, NULL for zero variance or an empty arm."""
+    """Welch t of (a − b) and its Welch–Satterthwaite degrees of freedom; NULL for zero variance or an empty arm."""
     sa, sb = va / na, vb / nb
     se2 = sa + sb
     ok = (na >= 2) & (nb >= 2) & (se2 > 0)
     t = F.when(ok, (ma - mb) / F.sqrt(se2))
     df = F.when(ok, se2 * se2 / (sa * sa / (na - 1) + sb * sb / (nb - 1)))
-    return t, t_pvalue(t, df)
+    return t, df
 
 
-def proportion_columns(xa: Column, na: Column, xb: Column, nb: Column) -> tuple[Column, Column]:
-    """Pooled two-proportion z of (a − b), no continuity correction, and its two-sided p."""
+def proportion_columns(xa: Column, na: Column, xb: Column, nb: Column) -> Column:
+    """Pooled two-proportion z of (a − b), no continuity correction."""
     p = (xa + xb) / (na + nb)
     se = F.sqrt(p * (1 - p) * (F.lit(1.0) / na + F.lit(1.0) / nb))
     ok = (na > 0) & (nb > 0) & (se > 0)
-    z = F.when(ok, (xa / na - xb / nb) / se)
-    return z, z_pvalue(z)
+    return F.when(ok, (xa / na - xb / nb) / se)
 
 
 def levene_median(df: DataFrame, value: str, group: str) -> DataFrame:
@@ -46,5 +45,6 @@ def levene_median(df: DataFrame, value: str, group: str) -> DataFrame:
                           lambda acc, r: acc + r["n"] * (r["zbar"] - F.col("grand")) * (r["zbar"] - F.col("grand")))
     stat = F.when((F.col("k") > 1) & (F.col("within") > 0),
                   (F.col("N") - F.col("k")) / (F.col("k") - 1) * between / F.col("within"))
-    return tot.select(stat.alias("statistic"),
-                      f_pvalue(stat, F.col("k") - 1, F.col("N") - F.col("k")).alias("p_value"))
+    out = tot.select(stat.alias("statistic"), (F.col("k") - 1).cast("double").alias("d1"),
+                     (F.col("N") - F.col("k")).cast("double").alias("d2"))
+    return pvalues_on_driver(out, "p_value", f_row("statistic", "d1", "d2")).select("statistic", "p_value")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.events import payload, text_field
+from ..functions.stats import pvalues_on_driver, t_row, z_row
 from ..functions.strings import canon_label, norm_lower
 from ..operators.experiment import levene_median, proportion_columns, welch_columns
 from ..sources.sinks import publish
@@ -230,19 +231,22 @@ def experiment_scorecard(spark: SparkSession, root: str, alpha: float = 0.05) ->
                                  ("arppu", "payers", "payer_revenue", "payer_revenue_sq")]:
         na, ma, va = mean_var("A", n, total, sq)
         nb, mb, vb = mean_var("B", n, total, sq)
-        t, p = welch_columns(na, ma, va, nb, mb, vb)
+        t, dof = welch_columns(na, ma, va, nb, mb, vb)
         rows.append(F.struct(F.lit(metric).alias("metric"), ma.alias("a_value"), mb.alias("b_value"),
-                             F.lit("welch_t").alias("test"), t.alias("statistic"), p.alias("p_value")))
+                             F.lit("welch_t").alias("test"), t.alias("statistic"), dof.alias("dof")))
     for metric, hits, trials in [("conversion", "payers", "users"), ("yearly_conversion", "yearly_payers", "users"),
                                  ("monthly_conversion", "monthly_payers", "users"),
                                  ("cancel_rate", "cancelled", "payers"), ("refund_rate", "refund_inquirers", "payers"),
                                  ("click_rate", "clicks", "visits"), ("yearly_click_rate", "yearly_clicks", "visits"),
                                  ("monthly_click_rate", "monthly_clicks", "visits")]:
         xa, na, xb, nb = c("A", hits), c("A", trials), c("B", hits), c("B", trials)
-        z, p = proportion_columns(xa, na, xb, nb)
+        z = proportion_columns(xa, na, xb, nb)
         rows.append(F.struct(F.lit(metric).alias("metric"), _div(xa, na).alias("a_value"), _div(xb, nb).alias("b_value"),
-                             F.lit("two_proportion_z").alias("test"), z.alias("statistic"), p.alias("p_value")))
+                             F.lit("two_proportion_z").alias("test"), z.alias("statistic"),
+                             F.lit(None).cast("double").alias("dof")))
     card = wide.select(F.inline(F.array(*rows)))
+    card = pvalues_on_driver(card, "p_value",
+                             lambda d: t_row("statistic", "dof")(d) if d["test"] == "welch_t" else z_row("statistic")(d))
     lev_all = levene_median(users, "revenue", "ab_group").select(F.lit("arpu").alias("metric"), F.col("p_value").alias("levene_p"))
     lev_pay = levene_median(users.filter("converted"), "revenue", "ab_group").select(
         F.lit("arppu").alias("metric"), F.col("p_value").alias("levene_p"))

@@ -12,7 +12,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.stats import t_pvalue, z_pvalue
+from ..functions.stats import pvalues_on_driver, t_two_sided, z_row
 from ..operators.ranking import average_ranks
 from ..sources.tables import read_table
 
@@ -80,8 +80,9 @@ def mann_whitney(df: DataFrame, value: str, is_group1: str) -> DataFrame:
     mu = n1 * n2 / 2
     sigma = F.sqrt(n1 * n2 / 12 * ((n + 1) - F.lit(float(tt)) / (n * (n - 1))))
     z = F.when(sigma > 0, (u - mu - 0.5 * F.signum(u - mu)) / sigma)
-    return s.select(F.col("n1").cast("long"), F.col("n2").cast("long"), u.alias("u"), z.alias("z"),
-                    z_pvalue(z).alias("p_value"), (2 * u / (n1 * n2) - 1).alias("rank_biserial"))
+    out = s.select(F.col("n1").cast("long"), F.col("n2").cast("long"), u.alias("u"), z.alias("z"),
+                   (2 * u / (n1 * n2) - 1).alias("rank_biserial"))
+    return pvalues_on_driver(out, "p_value", z_row("z")).select("n1", "n2", "u", "z", "p_value", "rank_biserial")
 
 
 def weekend_mann_whitney(spark: SparkSession, root: str, year: int = 2025) -> DataFrame:
@@ -116,10 +117,7 @@ def spearman_pairs(df: DataFrame, measures: list[str]) -> DataFrame:
         s = r.agg(F.count(F.lit(1)).alias("n"), F.corr("rx", "ry").alias("rho"))
         s = s.select(F.lit(a).alias("a"), F.lit(b).alias("b"), "n", "rho")
         out = s if out is None else out.unionByName(s)
-    n = F.col("n").cast("double")
-    t = F.col("rho") * F.sqrt(F.try_divide(n - 2, 1 - F.col("rho") * F.col("rho")))
-    p = F.when(n < 3, None).when(F.abs(F.col("rho")) >= 1, F.lit(0.0)).otherwise(t_pvalue(t, n - 2))
-    return out.withColumn("p_value", p)
+    return pvalues_on_driver(out, "p_value", lambda d: corr_pvalue(d["rho"], d["n"]))
 
 
 def spearman_matrix(spark: SparkSession, root: str) -> DataFrame:
@@ -133,13 +131,20 @@ def spearman_matrix(spark: SparkSession, root: str) -> DataFrame:
                        F.when(F.col("x") == "plays", F.row_number().over(w)).cast("int").alias("driver_rank"))
 
 
+def corr_pvalue(r, n):
+    """Two-sided p of a correlation r over n pairs from t = r √(n − 2) ÷ √(1 − r²); None for n < 3."""
+    if r is None or n is None or n < 3 or r != r:
+        return None
+    if abs(r) >= 1:
+        return 0.0
+    return t_two_sided(r * ((n - 2) / (1 - r * r)) ** 0.5, n - 2)
+
+
 def pearson_test(df: DataFrame, x: str, y: str) -> DataFrame:
     s = df.agg(F.count(F.lit(1)).alias("n"), F.corr(F.col(x).cast("double"), F.col(y).cast("double")).alias("r"))
     n = F.col("n").cast("double")
-    r = F.when(~F.isnan("r"), F.col("r"))
-    t = r * F.sqrt(F.try_divide(n - 2, 1 - r * r))
-    p = F.when((n < 3) | r.isNull(), None).when(F.abs(r) >= 1, F.lit(0.0)).otherwise(t_pvalue(t, n - 2))
-    return s.select(F.col("n").cast("long"), F.when(n >= 3, r).alias("r"), p.alias("p_value"))
+    s = s.select(F.col("n").cast("long"), F.when((n >= 3) & ~F.isnan("r"), F.col("r")).alias("r"))
+    return pvalues_on_driver(s, "p_value", lambda d: corr_pvalue(d["r"], d["n"]))
 
 
 def duration_vs_plays_pearson(spark: SparkSession, root: str, year: int = 2025) -> DataFrame:
