@@ -107,23 +107,43 @@ def listener_measures(plays: DataFrame, members: DataFrame, age_year: int = 2025
     return per.join(members.select("user_id", age.alias("age")), "user_id", "left")
 
 
-def spearman_pairs(df: DataFrame, measures: list[str]) -> DataFrame:
-    """Spearman ρ for every pair of measures over rows where both are present, with n and t-based p."""
-    out = None
-    for a, b in combinations(measures, 2):
-        sub = df.select(F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y")) \
-            .filter(F.col("x").isNotNull() & F.col("y").isNotNull())
-        r = average_ranks(average_ranks(sub, "x", "rx"), "y", "ry")
-        s = r.agg(F.count(F.lit(1)).alias("n"), F.corr("rx", "ry").alias("rho"))
-        s = s.select(F.lit(a).alias("a"), F.lit(b).alias("b"), "n", "rho")
-        out = s if out is None else out.unionByName(s)
+def spearman_pairs(df: DataFrame, measures: list[str], key: str | None = None) -> DataFrame:
+    """Spearman ρ for every pair of measures over rows where both are present, with n and t-based p.
+
+    One pass: each row contributes its two values to every pair it has both
+    of; average ranks come from a histogram of distinct values per pair and
+    side (one windowed job), and all correlations from one aggregate.
+    """
+    pairs = list(combinations(measures, 2))
+    rid = F.col(key) if key else F.monotonically_increasing_id()
+    base = df.select(rid.alias("_rid"), *[F.col(m).cast("double").alias(m) for m in measures])
+    stacked = base.select("_rid", F.explode(F.array(*[
+        F.when(F.col(a).isNotNull() & F.col(b).isNotNull(),
+               F.struct(F.lit(i).alias("pair"), F.col(a).alias("x"), F.col(b).alias("y")))
+        for i, (a, b) in enumerate(pairs)])).alias("s")).filter(F.col("s").isNotNull()).select("_rid", "s.*")
+    long = stacked.select("_rid", "pair", F.explode(F.array(
+        F.struct(F.lit("x").alias("side"), F.col("x").alias("v")),
+        F.struct(F.lit("y").alias("side"), F.col("y").alias("v")))).alias("e")).select("_rid", "pair", "e.*")
+    hist = long.groupBy("pair", "side", "v").agg(F.count(F.lit(1)).alias("c"))
+    w = Window.partitionBy("pair", "side").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
+    hist = hist.select("pair", "side", "v", (F.coalesce(F.sum("c").over(w), F.lit(0)) + (F.col("c") + 1) / 2.0).alias("r"))
+    ranked = long.join(hist, ["pair", "side", "v"])
+    per_row = ranked.groupBy("pair", "_rid").agg(F.max(F.when(F.col("side") == "x", F.col("r"))).alias("rx"),
+                                                 F.max(F.when(F.col("side") == "y", F.col("r"))).alias("ry"))
+    stats = per_row.groupBy("pair").agg(F.count(F.lit(1)).alias("n"), F.corr("rx", "ry").alias("rho"))
+    names = F.array(*[F.struct(F.lit(i).alias("pair"), F.lit(a).alias("a"), F.lit(b).alias("b"))
+                      for i, (a, b) in enumerate(pairs)])
+    all_pairs = df.sparkSession.range(1).select(F.inline(names))
+    out = all_pairs.join(stats, "pair", "left").select(
+        "a", "b", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
+        F.when(~F.isnan("rho"), F.col("rho")).alias("rho"))
     return pvalues_on_driver(out, "p_value", lambda d: corr_pvalue(d["rho"], d["n"]))
 
 
 def spearman_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Spearman matrix of per-listener measures with p-values, and drivers of plays by |ρ|."""
     m = listener_measures(read_table(spark, root, "plays"), read_table(spark, root, "members"))
-    pairs = spearman_pairs(m, MEASURES)
+    pairs = spearman_pairs(m, MEASURES, key="user_id")
     both = (pairs.select(F.col("a").alias("x"), F.col("b").alias("y"), "n", "rho", "p_value")
             .unionByName(pairs.select(F.col("b").alias("x"), F.col("a").alias("y"), "n", "rho", "p_value")))
     w = Window.partitionBy("x").orderBy(F.abs("rho").desc(), F.col("y"))

@@ -58,3 +58,14 @@ def test_spearman_perfect_monotone(spark):
     df = spark.createDataFrame([(float(i), float(i * i), float(-i)) for i in range(1, 30)], "a double, b double, c double")
     rows = {(r.a, r.b): r.rho for r in S.spearman_pairs(df, ["a", "b", "c"]).collect()}
     assert math.isclose(rows[("a", "b")], 1.0) and math.isclose(rows[("a", "c")], -1.0)
+
+
+def test_spearman_matches_pandas_ranks(spark, sf):
+    m = S.listener_measures(spark.read.parquet(f"{sf}/plays.parquet"), spark.read.parquet(f"{sf}/members.parquet"))
+    pdf = m.toPandas()
+    got = {(r.a, r.b): (r.n, r.rho) for r in S.spearman_pairs(m, S.MEASURES, key="user_id").collect()}
+    for (a, b), (n, rho) in got.items():
+        sub = pdf[[a, b]].dropna().astype(float)
+        exp = sub[a].rank().corr(sub[b].rank())
+        assert n == len(sub)
+        assert (rho is None and (exp != exp)) or math.isclose(rho, exp, rel_tol=1e-9, abs_tol=1e-12)
