@@ -147,3 +147,17 @@ def reconcile(a: DataFrame, b: DataFrame, key: list[str], table: str, tol: float
                                      F.lit(None).cast("string").alias("a_value"), F.lit(None).cast("string").alias("b_value"),
                                      F.when(F.col("a__present").isNull(), "missing_in_a").otherwise("missing_in_b").alias("issue"))
     return diffs.unionByName(missing).select(F.lit(table).alias("table_name"), "*")
+
+
+def risk_stack(df: DataFrame, rules: dict, amount: str | None = None, period: str | None = None) -> DataFrame:
+    """Count how many risk conditions each row meets, and per period and count the rows and amount at stake.
+
+    ``rules`` maps a rule name to a boolean Column; a NULL condition counts as not met.
+    """
+    flags = [F.coalesce(c, F.lit(False)).cast("int") for c in rules.values()]
+    d = df.withColumn("risk_count", sum(flags) if flags else F.lit(0))
+    keys = [period, "risk_count"] if period else ["risk_count"]
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    if amount:
+        aggs.append(F.sum(F.col(amount)).alias("amount_at_risk"))
+    return d.groupBy(*keys).agg(*aggs)

@@ -67,3 +67,18 @@ def test_small_operators(spark):
     assert ma == [None, None, 1.0, 2.0, 3.0]
     toks = spark.createDataFrame([("a", "the"), ("a", "x"), ("b", "the"), ("b", "y")], "label string, term string")
     assert sorted(r.term for r in drop_common_terms(toks, n=1).collect()) == ["x", "y"]
+
+
+def test_risk_stack_and_hierarchical(spark):
+    from pyspark.sql import functions as F
+    from orrery.operators.quality import risk_stack
+    from orrery.plans.segments import hierarchical
+    df = spark.createDataFrame([(1, 5.0, 10.0), (2, None, 3.0), (3, 9.0, 1.0)], "id long, a double, amt double")
+    out = {r.risk_count: (r.rows, r.amount_at_risk) for r in
+           risk_stack(df, {"big_a": F.col("a") > 4, "big_amt": F.col("amt") > 2}, "amt").collect()}
+    assert out == {2: (1, 10.0), 1: (2, 4.0)}
+    # two separated blobs of made-up feature vectors
+    rows = [(i, [0.0 + 0.01 * i, 0.0]) for i in range(10)] + [(100 + i, [5.0 + 0.01 * i, 5.0]) for i in range(10)]
+    f = spark.createDataFrame(rows, "user_id long, features array<double>")
+    labels = {r.user_id: r.cluster for r in hierarchical(f, k=2).collect()}
+    assert len({labels[i] for i in range(10)}) == 1 and labels[0] != labels[100]
