@@ -183,3 +183,22 @@ with p as (select song_id, count(distinct play_id) as plays from plays
 j as (select s.duration_seconds, coalesce(p.plays, 0) as plays from songs s left join p using (song_id) where s.duration_seconds > 0)
 select count(*) as n, corr(duration_seconds, plays) as r from j
 """
+
+
+def correlation_sensitivity(df: DataFrame, measures: list[str], subset: str, key: str | None = None) -> DataFrame:
+    """Spearman ρ of every pair on all rows against the rows where the boolean ``subset`` holds."""
+    full = spearman_pairs(df, measures, key).select("a", "b", F.col("n").alias("n_all"), F.col("rho").alias("rho_all"))
+    part = spearman_pairs(df.filter(F.col(subset)), measures, key).select(
+        "a", "b", F.col("n").alias("n_subset"), F.col("rho").alias("rho_subset"))
+    return full.join(part, ["a", "b"]).withColumn("rho_change", F.col("rho_subset") - F.col("rho_all"))
+
+
+def exposure_efficiency(df: DataFrame, key: str, output: str, exposures: list[str], min_share: float = 0.5) -> DataFrame:
+    """Output per unit of each exposure (ratio of sums) for keys whose first exposure is at least its median."""
+    from ..operators.ranking import exact_quantiles
+    per = df.groupBy(key).agg(F.sum(output).alias(output), *[F.sum(e).alias(e) for e in exposures])
+    cut = exact_quantiles(per, exposures[0], [min_share])[0]
+    kept = per.filter(F.col(exposures[0]) >= F.lit(cut)) if cut is not None else per
+    return kept.select(key, output, *exposures,
+                       *[F.try_divide(F.col(output).cast("double"), F.when(F.col(e) != 0, F.col(e)).cast("double"))
+                         .alias(f"{output}_per_{e}") for e in exposures])

@@ -69,3 +69,14 @@ def test_spearman_matches_pandas_ranks(spark, sf):
         exp = sub[a].rank().corr(sub[b].rank())
         assert n == len(sub)
         assert (rho is None and (exp != exp)) or math.isclose(rho, exp, rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_sensitivity_and_exposure(spark):
+    rows = [(i, float(i), float(i * i) if i % 2 else float(-i), i % 3 == 0) for i in range(1, 31)]
+    df = spark.createDataFrame(rows, "id long, x double, y double, keep boolean")
+    out = S.correlation_sensitivity(df, ["x", "y"], "keep", key="id").first()
+    assert out.n_all == 30 and out.n_subset == 10
+    e = spark.createDataFrame([("a", 10, 5, 1), ("a", 10, 5, 1), ("b", 3, 1, 3), ("c", 1, 0, 0)],
+                              "k string, out long, shows long, days long")
+    r = {x.k: x for x in S.exposure_efficiency(e, "k", "out", ["shows", "days"]).collect()}
+    assert set(r) == {"a", "b"} and r["a"].out_per_shows == 2.0 and r["b"].out_per_days == 1.0
