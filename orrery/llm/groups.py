@@ -16,8 +16,7 @@ from .tables import stored
 BLOCK_ROWS = 1024
 
 
-def deal_cells(members: DataFrame, cell: str, ident: str, block_rows: int = BLOCK_ROWS,
-               partitions: int | None = None) -> DataFrame:
+def deal_cells(members: DataFrame, cell: str, ident: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Deal rows that share a cell to tasks, sorted so that each task's rows stand together.
 
     Adds ``lo`` and ``hi``, the pair of blocks a copy of the row is compared in,
@@ -30,9 +29,9 @@ def deal_cells(members: DataFrame, cell: str, ident: str, block_rows: int = BLOC
              .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
              .withColumn("lo", F.least("part", "_other")).withColumn("hi", F.greatest("part", "_other"))
              .drop("_rows", "_parts", "_other"))
-    keys = [F.col(cell), F.col("lo"), F.col("hi")]
-    dealt = dealt.repartition(partitions, *keys) if partitions else dealt.repartition(*keys)
-    return dealt.sortWithinPartitions(cell, "lo", "hi")
+    # A fixed number of tasks: few bytes here mean much work, so Spark shouldn't merge partitions by size.
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return dealt.repartition(tasks, cell, "lo", "hi").sortWithinPartitions(cell, "lo", "hi")
 
 
 def star_links(linked: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import page_text, quality, simhash
+from . import (decontamination, embedding_dedup, language_model, mixing, page_text, personal_data, quality, simhash,
+               toxicity)
 
 
 def _remainder(n: int):
@@ -31,3 +32,44 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint of every document and the group of near-duplicates it belongs to."""
     return simhash.near_duplicates(read_table(spark, root, "documents"))
+
+
+def embedding_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Links and groups of near-duplicate embeddings."""
+    return embedding_dedup.near_duplicate_vectors(read_table(spark, root, "embeddings"))
+
+
+def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts by kind, all spans, and a digest of those with a fixed pattern."""
+    found = personal_data.find_personal_data(read_table(spark, root, "documents"))
+    count = [F.size(F.filter("fixed", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{personal_data.KINDS[k]}")
+             for k in range(4)]
+    return found.select("doc_id", *count, F.sha2(personal_data.span_text("fixed"), 256).alias("base_sha256"),
+                        personal_data.span_text(F.concat("fixed", "further")).alias("spans"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of every document; a fifth of the labels is held out from learning."""
+    docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
+    scored = toxicity.score_toxicity(docs, labels.where(_remainder(5) != 0))
+    return scored.select("doc_id", (_remainder(5) == 0).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Benchmark items that occur in documents, with their place."""
+    return decontamination.find_benchmark_passages(read_table(spark, root, "documents"),
+                                                   read_table(spark, root, "benchmark"))
+
+
+def document_log_probability(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probability of every document under models of the training texts; a seventh is held out."""
+    docs = read_table(spark, root, "documents").withColumn("learn", _remainder(7) != 2)
+    scored = language_model.score_texts(docs, "learn")
+    return scored.select("doc_id", (_remainder(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """All documents with their position in a mix of sources by the square root of their size."""
+    return mixing.mix_sources(read_table(spark, root, "documents"))
