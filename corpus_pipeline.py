@@ -1,36 +1,62 @@
-"""A text corpus from raw documents to a training mix, one filtering stage after another.
+"""A text corpus from raw documents to a training mix, one stage after another.
 
-Each stage takes (spark, docs, root) and returns the documents it keeps, with
-the columns it was given. ``run`` writes each stage's result and reads it back
-before the next one starts.
+Each stage takes (spark, docs, root) and works on all documents that the one
+before it kept. ``run`` writes each stage's result and reads it back before the
+next one starts, so a lost executor repeats one stage at most.
+
+Null texts count as empty. Documents without an id are judged like others but
+never dropped by a stage that names documents by id. Repeated ids share their
+fate. An empty table passes through every stage.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orrery.llm import quality, simhash
+from orrery.llm import decontamination, line_dedup, mixing, quality, simhash
 from orrery.llm.tables import stored
 from orrery.sources.tables import read_table
 
 
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+
+
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop the documents whose quality score lies under the cut-off."""
-    scores = quality.score_quality(docs, read_table(spark, root, "labels"))
-    poor = scores.where(scores.score < quality.CUTOFF).select("doc_id").distinct()
-    return docs.join(poor, "doc_id", "left_anti").select(docs.columns)
+    """Drop the documents whose quality score lies under the cut-off learnt from ``labels``."""
+    return _without(docs, quality.score_quality(docs, read_table(spark, root, "labels"))
+                    .where(F.col("score") < quality.CUTOFF))
+
+
+def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Keep each line in one place; documents that had text and have none left go."""
+    left = line_dedup.drop_repeated_lines(docs.withColumn("_had", F.length(F.trim("text")) > 0))
+    left = left.where(~F.coalesce("_had", F.lit(False)) | (F.length(F.trim("text")) > 0)).drop("_had")
+    return left.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else left
+
+
+def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Keep one document of each group whose fingerprints are linked, the one with the smallest id."""
+    return _without(docs, simhash.near_duplicates(docs).where("doc_id != component_id"))
+
+
+def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Drop the documents that hold a passage of ``benchmark``."""
+    return _without(docs, decontamination.find_benchmark_passages(docs, read_table(spark, root, "benchmark")))
 
 
-def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group whose fingerprints are linked."""
-    groups = simhash.near_duplicates(docs)
-    others = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Add the position of each document in a mix of sources by the square root of their size."""
+    return mixing.mix_sources(docs)
 
 
 STAGES = [
     ("quality classifier", drop_poor_documents),
-    ("near duplicates", keep_one_of_near_duplicates),
+    ("line dedup", drop_repeated_lines),
+    ("near-duplicate removal", keep_one_near_duplicate),
+    ("benchmark decontamination", drop_benchmark_documents),
+    ("source mix", mix_sources),
 ]
 
 

@@ -128,7 +128,7 @@ def main_text(html: str | None) -> str:
     kept: list[str] = []
     i = 0
     while i < len(lines):
-        if not sums[i]:
+        if not sizes[i]:  # a window may reach text before its first line has any
             i += 1
             continue
         dive = i

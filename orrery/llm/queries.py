@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import (decontamination, embedding_dedup, language_model, mixing, page_text, personal_data, quality, simhash,
-               toxicity)
+from . import (decontamination, embedding_dedup, language_model, line_dedup, mixing, page_text, personal_data, quality,
+               simhash, toxicity)
 
 
 def _remainder(n: int):
@@ -73,3 +73,14 @@ def document_log_probability(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """All documents with their position in a mix of sources by the square root of their size."""
     return mixing.mix_sources(read_table(spark, root, "documents"))
+
+
+def document_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Per document its number of lines, and the numbers of those that another place keeps."""
+    docs = read_table(spark, root, "documents")
+    sizes = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("doc"),
+                        F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("n_lines"))
+    found = line_dedup.repeated_lines(docs)
+    return (sizes.join(found, "doc", "left")
+            .select("doc_id", "n_lines", F.coalesce(F.size("repeated"), F.lit(0)).alias("n_repeated"),
+                    F.coalesce("near", F.lit(0)).cast("int").alias("n_near"), "repeated"))
