@@ -143,33 +143,40 @@ class Model:
         """Score documents that come block by block, each block after the counts of its words."""
         classes = _Classes(self.frequent)
         unseen = math.log10(self.train_tokens + self.vocabulary + 1)
-        block, pending, place = None, [], {}
+        place: dict[bytes, int] = {}
         kind = counts = logs = extra = np.zeros(0)
-        for batch in batches:
-            out = []
-            for at, word, n, ident, learn, text in zip(*(c.to_pylist() for c in batch.columns)):
-                if at != block:
-                    block, pending, place = at, [], {}
-                if word is not None:
-                    pending.append((word, n))
+        words, numbers, last = [], [], None
+        for batch in (b for b in batches if b.num_rows):
+            block = batch.column(0).to_numpy()
+            is_word = batch.column(1).is_valid().to_numpy(zero_copy_only=False)
+            # Runs of rows of one block that are all words or all documents.
+            edges = np.flatnonzero((block[1:] != block[:-1]) | (is_word[1:] != is_word[:-1])) + 1
+            for a, b in zip([0, *edges], [*edges, len(block)]):
+                if is_word[a]:
+                    if block[a] != last:
+                        words, numbers, last = [], [], block[a]
+                    words += batch.column(1)[a:b].to_pylist()
+                    numbers.append(batch.column(2)[a:b].to_numpy())
                     continue
-                if pending:
-                    place = {w: i for i, (w, _) in enumerate(pending)}
-                    kind = np.fromiter((classes[w] for w, _ in pending), dtype=np.int64, count=len(pending))
-                    counts = np.array([n for _, n in pending])
+                if words:
+                    place = dict(zip(words, range(len(words))))
+                    kind = np.fromiter(map(classes.__getitem__, words), dtype=np.int64, count=len(words))
+                    counts = np.concatenate(numbers)
                     logs = np.log10(counts + 1)
                     shared = kind >= classes.own
                     extra = np.where(shared, logs - self.shares[np.where(shared, kind - classes.own, 0)], 0)
-                    pending = []
-                words = tokens(text)
-                at_word = np.fromiter(map(place.__getitem__, words), dtype=np.int64, count=len(words))
-                ids = np.concatenate([[0], kind[at_word]])
-                out.append((ident, learn, len(words), int(np.count_nonzero(counts[at_word])), self.train_tokens,
-                            float(logs[at_word].sum() - len(words) * unseen),
-                            float(self.table[ids[:-1], ids[1:]].sum(dtype=float) + extra[at_word].sum())))
-            if out:
+                    words, numbers = [], []
+                out = []
+                for text in batch.column(5)[a:b]:
+                    found = tokens(text.as_py())
+                    at = np.fromiter(map(place.__getitem__, found), dtype=np.int64, count=len(found))
+                    ids = np.concatenate([[0], kind[at]])
+                    out.append((len(found), int(np.count_nonzero(counts[at])), self.train_tokens,
+                                float(logs[at].sum() - len(found) * unseen),
+                                float(self.table[ids[:-1], ids[1:]].sum(dtype=float) + extra[at].sum())))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, type=t) for c, t in zip(zip(*out), _SCORED.types)], schema=_SCORED)
+                    [batch.column(3)[a:b], batch.column(4)[a:b],
+                     *(pa.array(c, type=t) for c, t in zip(zip(*out), _SCORED.types[2:]))], schema=_SCORED)
 
 
 _SCORED = pa.schema([("id", pa.int64()), ("learn", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
