@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 BLOCK_DOCS = 16
 PERIOD = 1000
-BUCKET_ROWS = 20_000
+BUCKET_ROWS = 4_000
 
 
 def period_shares(weights: list[float], period: int = PERIOD) -> list[int]:
