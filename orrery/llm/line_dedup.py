@@ -16,8 +16,9 @@ from .tables import stored
 
 MAX_EDITS = 2
 MIN_CHARS = 20
-#: Letters whose counts are compared before texts are: an edit changes them by two at most.
+# Letters whose counts are compared, the first before texts are at hand: an edit changes two counts by one at most.
 LETTERS = "enait"
+MORE_LETTERS = LETTERS + "rhdoslucbgm"
 MARKS = 1 << 20
 
 
@@ -36,9 +37,8 @@ def banded_distance(a: Column, b: Column, edits: int = MAX_EDITS) -> Column:
     width = 2 * edits + 1
     every, top = (1 << width) - 1, 1 << (width - 1)
     rows, columns = F.split(a, ""), F.split(b, "")
-    turn = F.length(a) - edits  # from here on the last row is followed, not the lowest diagonal
 
-    def step(state: Column, i: Column, rows: Column, columns: Column) -> Column:
+    def step(state: Column, i: Column, rows: Column, columns: Column, turn: Column) -> Column:
         c = F.get(columns, i)
         same = sum((F.when(F.get(rows, i - edits + d) == c, 1 << d).otherwise(0) for d in range(width)), F.lit(0))
         vp, vn = state["vp"], state["vn"]
@@ -58,8 +58,10 @@ def banded_distance(a: Column, b: Column, edits: int = MAX_EDITS) -> Column:
             (x.bitwiseAND(vp) + vp).bitwiseXOR(vp).bitwiseOR(x).bitwiseOR(vn).bitwiseAND(every), after))
 
     start = F.struct(F.lit(every - (1 << edits) + 1).alias("vp"), F.lit(0).alias("vn"), F.lit(edits).alias("distance"))
-    return _let(F.struct(rows.alias("a"), columns.alias("b")), lambda t: F.aggregate(
-        F.sequence(F.lit(0), F.length(b) - 1), start, lambda s, i: step(s, i, t["a"], t["b"]), lambda s: s["distance"]))
+    # From turn on the last row is followed, not the lowest diagonal.
+    return _let(F.struct(rows.alias("a"), columns.alias("b"), (F.length(a) - edits).alias("turn")), lambda t: F.aggregate(
+        F.sequence(F.lit(0), F.size(t["b"]) - 1), start, lambda s, i: step(s, i, t["a"], t["b"], t["turn"]),
+        lambda s: s["distance"]))
 
 
 def _segments(length: Column, edits: int) -> list[tuple[Column, Column]]:
@@ -85,11 +87,15 @@ def probe_keys(line: Column, edits: int) -> list[Column]:
             for move in range(max(-n, shorter - (edits - n)), min(n, shorter + (edits - n)) + 1)]
 
 
+def _count(line: Column, letter: str) -> Column:
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(letter)))
+
+
 def _form(line: Column) -> Column:
     """Length and letter counts of a line, packed into one number of 8 bits for each letter."""
     packed = F.length(line).cast("long")
     for letter in LETTERS:
-        packed = F.shiftleft(packed, 8) + (F.length(line) - F.length(F.replace(line, F.lit(letter)))) % 256
+        packed = F.shiftleft(packed, 8) + _count(line, letter) % 256
     return packed
 
 
@@ -142,11 +148,16 @@ def near_lines(docs: DataFrame, lines: DataFrame, ident: str = "doc_id", text: s
              .join(F.broadcast(marks), "mark").join(wanted, ["line_id", "doc"])
              .select("line_id", "doc", "line").dropDuplicates(["line_id"]))
     one, two = (texts.select(*(F.col(c).alias(f"{c}_{side}") for c in texts.columns)) for side in "ab")
+    apart = sum((F.abs(_count(F.col("line_a"), x) - _count(F.col("line_b"), x)) for x in MORE_LETTERS), F.lit(0))
     pairs = (met.join(one, F.col("a") == F.col("line_id_a")).join(two, F.col("b") == F.col("line_id_b"))
-             .where(F.abs(F.length("line_a") - F.length("line_b")) <= edits))
+             .where((F.abs(F.length("line_a") - F.length("line_b")) <= edits) & (apart <= 2 * edits)))
+    # Few bytes that mean much work, so they go to a fixed number of tasks.
+    pairs = pairs.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    # Stored before it is filtered, or else the distance would be worked out twice.
+    pairs = stored(pairs.select("a", "b", "doc_a", "doc_b", banded_distance(F.col("line_a"), F.col("line_b"), edits)
+                                .alias("edits")), "line-distances")
     first = F.struct("doc_a", "a") < F.struct("doc_b", "b")
-    return (pairs.withColumn("edits", banded_distance(F.col("line_a"), F.col("line_b"), edits))
-            .where(F.col("edits") <= edits)
+    return (pairs.where(F.col("edits") <= edits)
             .select(F.when(first, F.col("a")).otherwise(F.col("b")).alias("line_id"),
                     F.when(first, F.col("b")).otherwise(F.col("a")).alias("other_id"), "edits"))
 
