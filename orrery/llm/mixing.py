@@ -95,6 +95,7 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, ident:
     plan = json.dumps(phases({s: -(-n // block_docs) for s, n in counts.items()}, weights, period))
     schema = "array<struct<source string, first bigint, last bigint, start bigint, slots array<int>>>"
     plan = docs.sparkSession.range(1).select(F.inline(F.from_json(F.lit(plan), schema)))
+    plan = plan.select(*(F.col(c).alias(f"_plan_{c}") for c in plan.columns))
 
     # A document's place in its source: rows of earlier buckets, then its row in its own bucket.
     buckets = max(1, -(-sum(counts.values()) // BUCKET_ROWS))
@@ -108,11 +109,11 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, ident:
 
     # The plan has one row for each source and phase: at most the square of the number of sources, which is
     # limited by the period.
-    nth = F.col("_block") - F.col("first")
-    share = F.size("slots")
-    slot = (F.col("start") + F.floor(nth / share) * period
-            + F.element_at("slots", (nth % share + 1).cast("int")))
-    return (placed.join(F.broadcast(plan), (F.col("_source") == plan["source"])
-                        & F.col("_block").between(F.col("first"), F.col("last")))
+    nth = F.col("_block") - F.col("_plan_first")
+    share = F.size("_plan_slots")
+    slot = (F.col("_plan_start") + F.floor(nth / share) * period
+            + F.element_at("_plan_slots", (nth % share + 1).cast("int")))
+    return (placed.join(F.broadcast(plan), (F.col("_source") == F.col("_plan_source"))
+                        & F.col("_block").between(F.col("_plan_first"), F.col("_plan_last")))
             .select(*[placed[c] for c in columns],
                     (slot * block_docs + F.col("_place") % block_docs).cast("long").alias("mix_position")))
