@@ -16,10 +16,12 @@ from .tables import stored
 
 MAX_EDITS = 2
 MIN_CHARS = 20
-# Letters whose counts are compared, the first before texts are at hand: an edit changes two counts by one at most.
-LETTERS = "enait"
-MORE_LETTERS = LETTERS + "rhdoslucbgm"
+# Letters whose counts are compared, the first before texts are at hand: an edit changes two
+# counts by one at most, and one that changes the length only one count.
+LETTERS = "enaitrhdoslu"
+MORE_LETTERS = LETTERS + "cbgmpvf"
 MARKS = 1 << 20
+FORM_LENGTHS = 1 << 14
 
 
 def _let(value: Column, body) -> Column:
@@ -92,22 +94,23 @@ def _count(line: Column, letter: str) -> Column:
 
 
 def _form(line: Column) -> Column:
-    """Length and letter counts of a line, packed into one number of 8 bits for each letter."""
-    packed = F.length(line).cast("long")
+    """Length and letter counts of a line, packed into one number of 4 bits for each letter."""
+    packed = (F.length(line) % FORM_LENGTHS).cast("long")
     for letter in LETTERS:
-        packed = F.shiftleft(packed, 8) + _count(line, letter) % 256
+        packed = F.shiftleft(packed, 4) + _count(line, letter) % 16
     return packed
 
 
 def _alike(a: Column, b: Column, edits: int) -> Column:
     """Whether two forms allow ``edits`` edits; ``b`` belongs to the line that isn't shorter."""
-    bits = 8 * len(LETTERS)
+    # Counts and lengths are kept as remainders, whose distance around the circle is never the larger one.
     apart = F.lit(0)
     for i in range(len(LETTERS)):
-        gap = F.abs(F.shiftright(a, 8 * i).bitwiseAND(255) - F.shiftright(b, 8 * i).bitwiseAND(255))
-        apart = apart + F.least(gap, 256 - gap)
-    longer = F.pmod(F.shiftright(b, bits) - F.shiftright(a, bits), F.lit(1 << (64 - bits)))
-    return (longer <= edits) & (apart <= 2 * edits)
+        gap = F.abs(F.shiftright(a, 4 * i).bitwiseAND(15) - F.shiftright(b, 4 * i).bitwiseAND(15))
+        apart = apart + F.least(gap, 16 - gap)
+    bits = 4 * len(LETTERS)
+    longer = F.pmod(F.shiftright(b, bits) - F.shiftright(a, bits), F.lit(FORM_LENGTHS))
+    return (longer <= edits) & (apart <= 2 * edits - longer)
 
 
 def _lines(docs: DataFrame, ident: str, text: str, min_chars: int) -> DataFrame:
@@ -135,8 +138,11 @@ def near_lines(docs: DataFrame, lines: DataFrame, ident: str = "doc_id", text: s
         keys = F.array_distinct(F.array(*(c for c in lines.columns if c[0] == kind and c[1:].isdigit())))
         return lines.select(F.explode(keys).alias("key"), F.col("line_id").alias(name), F.col("form").alias(f"{name}_form"))
 
+    # Lines of one length would meet both ways.
+    size = lambda c: F.shiftright(c, 4 * len(LETTERS))
+    one_way = (F.col("a") < F.col("b")) | (size("a_form") != size("b_form"))
     met = (exploded("i", "a").join(exploded("p", "b"), "key")
-           .where((F.col("a") != F.col("b")) & _alike(F.col("a_form"), F.col("b_form"), edits))
+           .where(_alike(F.col("a_form"), F.col("b_form"), edits) & one_way)
            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     met = stored(met, "line-pairs")
 
@@ -150,7 +156,8 @@ def near_lines(docs: DataFrame, lines: DataFrame, ident: str = "doc_id", text: s
     one, two = (texts.select(*(F.col(c).alias(f"{c}_{side}") for c in texts.columns)) for side in "ab")
     apart = sum((F.abs(_count(F.col("line_a"), x) - _count(F.col("line_b"), x)) for x in MORE_LETTERS), F.lit(0))
     pairs = (met.join(one, F.col("a") == F.col("line_id_a")).join(two, F.col("b") == F.col("line_id_b"))
-             .where((F.abs(F.length("line_a") - F.length("line_b")) <= edits) & (apart <= 2 * edits)))
+             .withColumn("longer", F.abs(F.length("line_a") - F.length("line_b")))
+             .where((F.col("longer") <= edits) & (apart <= 2 * edits - F.col("longer"))))
     # Few bytes that mean much work, so they go to a fixed number of tasks.
     pairs = pairs.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     # Stored before it is filtered, or else the distance would be worked out twice.
