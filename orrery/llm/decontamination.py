@@ -144,6 +144,8 @@ class Items:
         if same >= 0 and same % 4 == 0:
             return 0, begin + same // 4, begin + same // 4 + len(item)
         band = low + 2 * (most + 1) + most - begin
+        if band < 0:
+            return None  # more of the item than the edits allow lies before the text
         edits, end = align(item, region, band)
         if edits > most:
             return None

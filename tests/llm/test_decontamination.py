@@ -37,6 +37,13 @@ def test_finds_edited_passages_and_their_place():
     assert not any(index.find(prose(rng, 400)) for _ in range(30))
 
 
+def test_passages_cut_off_at_the_ends_of_a_text():
+    text = prose(random.Random(3), 60)
+    index = Items([(1, text)])
+    for cut in (2, len(text) // 4, len(text) // 2):
+        assert bool(index.find(text[cut:])) == bool(index.find(text[:-cut])) == (cut == 2)
+
+
 def test_table_form_and_odd_rows(spark):
     rng = random.Random(9)
     a, b = prose(rng, 20), prose(rng, 25)
