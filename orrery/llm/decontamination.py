@@ -27,6 +27,7 @@ MIN_CHARS = 40
 SLICE_CHARS = 4_000_000
 _BASE = 0x9E3779B97F4A7C15
 _BITS = 22
+OUTSIDE = 2 ** 32 - 1
 _FOUND = "item_id long, start long, end long, edits int"
 
 
@@ -73,7 +74,7 @@ def align(item: np.ndarray, region: np.ndarray, band: int) -> tuple[int, int]:
     Only diagonals 0 to ``band`` are followed: the piece starts within the first ``band`` characters.
     """
     steps = np.arange(band + 1)
-    padded = np.concatenate([region, np.full(max(0, len(item) + band + 1 - len(region)), 2 ** 32 - 1, np.uint32)])
+    padded = np.concatenate([region, np.full(max(0, len(item) + band + 1 - len(region)), OUTSIDE, np.uint32)])
     row = np.zeros(band + 1, dtype=np.int64)
     for i, c in enumerate(item):
         new = row + (padded[i:i + band + 1] != c)
@@ -138,28 +139,25 @@ class Items:
 
     def _verify(self, i: int, points: np.ndarray, low: int) -> tuple[int, int, int] | None:
         item, most = self.points[i], int(self.edits[i])
-        begin = max(0, low - most)
-        region = points[begin:low + 2 * (most + 1) + len(item) + most]
+        # The region may begin before the text or end after it; no character matches there.
+        begin, end = low - most, low + 2 * (most + 1) + len(item) + most
+        region = np.concatenate([np.full(max(0, -begin), OUTSIDE), points[max(0, begin):max(0, end)]]).astype(np.uint32)
         same = region.tobytes().find(item.tobytes())
         if same >= 0 and same % 4 == 0:
             return 0, begin + same // 4, begin + same // 4 + len(item)
-        band = low + 2 * (most + 1) + most - begin
-        if band < 0:
-            return None  # more of the item than the edits allow lies before the text
-        edits, end = align(item, region, band)
+        edits, end = align(item, region, 4 * most + 2)
         if edits > most:
             return None
         # Aligned backwards from its end, the piece gives its start.
-        back = region[:end][::-1]
-        _, length = _whole(item[::-1], back, most)
-        return edits, begin + end - length, begin + end
+        _, length = _whole(item[::-1], region[:end][::-1], most)
+        return edits, max(0, begin + end - length), begin + end
 
 
 def _whole(item: np.ndarray, text: np.ndarray, most: int) -> tuple[int, int]:
     """Fewest edits between the item and a start of the text, and that start's length (the nearest to the item's)."""
     width = len(item) + most
     steps = np.arange(width + 1)
-    text = np.concatenate([text[:width], np.full(max(0, width - len(text)), 2 ** 32 - 1, np.uint32)])
+    text = np.concatenate([text[:width], np.full(max(0, width - len(text)), OUTSIDE, np.uint32)])
     row = steps.copy()
     for c in item:
         new = row + 1
