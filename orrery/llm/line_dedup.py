@@ -18,8 +18,8 @@ MAX_EDITS = 2
 MIN_CHARS = 20
 # Letters whose counts are compared, the first before texts are at hand: an edit changes two
 # counts by one at most, and one that changes the length only one count.
-LETTERS = "enaitrhdoslu"
-MORE_LETTERS = LETTERS + "cbgmpvf"
+LETTERS = "enaitrhdoslucbgm"
+MORE_LETTERS = LETTERS + "pvfqjzx"
 MARKS = 1 << 20
 FORM_LENGTHS = 1 << 14
 
@@ -94,10 +94,10 @@ def _count(line: Column, letter: str) -> Column:
 
 
 def _form(line: Column) -> Column:
-    """Length and letter counts of a line, packed into one number of 4 bits for each letter."""
+    """Length and letter counts of a line, packed into one number of 3 bits for each letter."""
     packed = (F.length(line) % FORM_LENGTHS).cast("long")
     for letter in LETTERS:
-        packed = F.shiftleft(packed, 4) + _count(line, letter) % 16
+        packed = F.shiftleft(packed, 3) + _count(line, letter) % 8
     return packed
 
 
@@ -106,9 +106,9 @@ def _alike(a: Column, b: Column, edits: int) -> Column:
     # Counts and lengths are kept as remainders, whose distance around the circle is never the larger one.
     apart = F.lit(0)
     for i in range(len(LETTERS)):
-        gap = F.abs(F.shiftright(a, 4 * i).bitwiseAND(15) - F.shiftright(b, 4 * i).bitwiseAND(15))
-        apart = apart + F.least(gap, 16 - gap)
-    bits = 4 * len(LETTERS)
+        gap = F.abs(F.shiftright(a, 3 * i).bitwiseAND(7) - F.shiftright(b, 3 * i).bitwiseAND(7))
+        apart = apart + F.least(gap, 8 - gap)
+    bits = 3 * len(LETTERS)
     longer = F.pmod(F.shiftright(b, bits) - F.shiftright(a, bits), F.lit(FORM_LENGTHS))
     return (longer <= edits) & (apart <= 2 * edits - longer)
 
@@ -139,7 +139,7 @@ def near_lines(docs: DataFrame, lines: DataFrame, ident: str = "doc_id", text: s
         return lines.select(F.explode(keys).alias("key"), F.col("line_id").alias(name), F.col("form").alias(f"{name}_form"))
 
     # Lines of one length would meet both ways.
-    size = lambda c: F.shiftright(c, 4 * len(LETTERS))
+    size = lambda c: F.shiftright(c, 3 * len(LETTERS))
     one_way = (F.col("a") < F.col("b")) | (size("a_form") != size("b_form"))
     met = (exploded("i", "a").join(exploded("p", "b"), "key")
            .where(_alike(F.col("a_form"), F.col("b_form"), edits) & one_way)
@@ -147,7 +147,7 @@ def near_lines(docs: DataFrame, lines: DataFrame, ident: str = "doc_id", text: s
     met = stored(met, "line-pairs")
 
     # Texts of the lines that met. Marks are few, so most other lines go before anything is shuffled.
-    wanted = met.select(F.explode(F.array("a", "b")).alias("line_id")).distinct().join(lines.select("line_id", "doc"),
+    wanted = met.select(F.col("a").alias("line_id")).union(met.select("b")).distinct().join(lines.select("line_id", "doc"),
                                                                                        "line_id")
     marks = wanted.select(F.pmod("line_id", F.lit(MARKS)).cast("int").alias("mark")).distinct()
     texts = (_lines(docs, ident, text, min_chars).withColumn("mark", F.pmod("line_id", F.lit(MARKS)).cast("int"))
