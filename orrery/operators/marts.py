@@ -108,7 +108,8 @@ def quadrant_diagnosis(mart: DataFrame, coverage_floor: float = 80.0, high_cover
         F.col("households_per_facility_pr").alias("supply_pressure_percentile"),
         F.col("weighted_monthly_usage_per_locker_pr").alias("utilization_percentile"),
         conf.alias("coverage_confidence"),
-        (low_cov | (F.col("status_conflict_facility_count") > 0)).alias("has_data_caution"),
+        (low_cov | F.coalesce(slot_cov < coverage_floor, F.lit(True))
+         | (F.col("status_conflict_facility_count") > 0)).alias("has_data_caution"),
         # carried for downstream rules
         "households_per_facility", "weighted_monthly_usage_per_locker", "usage_coverage_pct",
         "locker_count_coverage_pct", "status_conflict_facility_count")

@@ -82,52 +82,41 @@ def average_ranks(df: DataFrame, col: str, out: str, buckets: int = 256) -> Data
     return df.join(hist, col, "left")
 
 
-def exact_quantiles(df: DataFrame, col: str, probs: list[float], buckets: int = 256) -> list[float | None]:
-    """Interpolated quantiles (linear between order statistics) of ``col`` over all non-NULL rows, exactly.
-
-    Works from the histogram of distinct values: ranges of distinct values
-    cut at approximate quantiles give bucket sizes (a table of at most
-    ``buckets`` rows), which locate the bucket of each needed order
-    statistic; only those buckets' distinct values are then ordered. No task
-    holds more than one bucket of distinct values.
+def values_at(hist: DataFrame, ranks: set[int], buckets: int = 256, most: int = 10_000) -> dict[int, float]:
+    """Values at 0-based positions of a sorted column, given its distinct values ``v`` and their counts ``c``.
+
+    Values are cut into ranges at approximate quantiles, and only the ranges
+    that hold a wanted position are looked at again, until one has at most
+    ``most`` distinct values. No more than that ever reaches the driver at once.
     """
+    if not ranks:
+        return {}
+    if hist.limit(most + 1).count() <= most:
+        found, start, left = {}, 0, sorted(ranks)
+        for v, c in sorted(tuple(r) for r in hist.select("v", "c").collect()):
+            start += c
+            while left and left[0] < start:
+                found[left.pop(0)] = v
+        return found
+    cuts = sorted(set(hist.approxQuantile("v", [i / buckets for i in range(1, buckets)], 0.001)))
+    ranges = hist.withColumn("b", F.size(F.filter(F.array(*map(F.lit, cuts)), lambda x: x < F.col("v"))))
+    found, start = {}, 0
+    for b, n in sorted(tuple(r) for r in ranges.groupBy("b").agg(F.sum("c").alias("n")).collect()):
+        inside = {r - start for r in ranks if start <= r < start + n}
+        found |= {r + start: v for r, v in values_at(ranges.filter(F.col("b") == b).select("v", "c"), inside, buckets, most).items()}
+        start += n
+    return found
+
+
+def exact_quantiles(df: DataFrame, col: str, probs: list[float]) -> list[float | None]:
+    """Interpolated quantiles (linear between order statistics) of ``col`` over all non-NULL rows, exactly."""
     x = F.col(col).cast("double")
-    hist = df.filter(x.isNotNull()).groupBy(x.alias("v")).agg(F.count(F.lit(1)).alias("c"))
-    cuts = sorted(set(v for v in hist.approxQuantile("v", [i / buckets for i in range(1, buckets)], 0.001) if v is not None))
-    arr = F.array(*[F.lit(float(c)) for c in cuts]) if cuts else None
-    hist = hist.withColumn("b", F.size(F.filter(arr, lambda a: a < F.col("v"))) if cuts else F.lit(0))
-    sizes = sorted((r["b"], r["n"]) for r in hist.groupBy("b").agg(F.sum("c").alias("n")).collect())
-    total = sum(n for _, n in sizes)
-    if total == 0:
+    hist = df.filter(x.isNotNull()).groupBy(x.alias("v")).agg(F.count(F.lit(1)).alias("c")).persist()
+    total = hist.agg(F.sum("c")).first()[0]
+    if not total:
+        hist.unpersist()
         return [None for _ in probs]
-    starts, acc = {}, 0
-    for b, n in sizes:
-        starts[b] = acc
-        acc += n
-    need = set()
-    for p in probs:
-        h = (total - 1) * p
-        need.update({int(math.floor(h)), int(math.ceil(h))})
-    where = {}
-    for r in need:
-        b = max(b for b, s in starts.items() if s <= r)
-        where[r] = b
-    w = Window.partitionBy("b").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    inb = (hist.filter(F.col("b").isin(*set(where.values())))
-           .withColumn("end", F.sum("c").over(w)).select("b", "v", "c", "end").collect())
-    by_bucket: dict[int, list] = {}
-    for r in inb:
-        by_bucket.setdefault(r["b"], []).append((r["v"], r["end"]))
-    value = {}
-    for r, b in where.items():
-        local = r - starts[b]
-        for v, end in sorted(by_bucket[b]):
-            if local < end:
-                value[r] = v
-                break
-    out = []
-    for p in probs:
-        h = (total - 1) * p
-        lo, hi = int(math.floor(h)), int(math.ceil(h))
-        out.append(value[lo] + (h - lo) * (value[hi] - value[lo]))
-    return out
+    places = [(total - 1) * p for p in probs]
+    value = values_at(hist, {f(h) for h in places for f in (math.floor, math.ceil)})
+    hist.unpersist()
+    return [value[math.floor(h)] + (h - math.floor(h)) * (value[math.ceil(h)] - value[math.floor(h)]) for h in places]

@@ -14,7 +14,8 @@ from ..functions.events import payload, text_field
 from ..functions.stats import pvalues_on_driver, t_row, z_row
 from ..functions.strings import canon_label, norm_lower
 from ..operators.experiment import levene_median, proportion_columns, welch_columns
-from ..sources.sinks import publish
+from ..sources.layers import input_version, layer
+from ..sources.sinks import publish, side_table
 from ..sources.tables import read_table
 from ..session import job_folder
 
@@ -55,8 +56,8 @@ def first_success_in_window(payments: DataFrame) -> DataFrame:
 
 
 def window_events(app_events: DataFrame) -> DataFrame:
-    return (app_events.dropDuplicates(["event_id"]).withColumn("event_name", F.trim("event_name"))
-            .filter(in_window("event_ts")))
+    return (app_events.filter(in_window("event_ts")).dropDuplicates(["event_id"])
+            .withColumn("event_name", F.trim("event_name")))
 
 
 def plan_activity(events: DataFrame) -> DataFrame:
@@ -99,18 +100,12 @@ class Experiment:
     def t(self, name):
         return read_table(self.spark, self.root, name)
 
-    _written: dict[tuple, DataFrame] = {}
-
     @property
     def users(self) -> DataFrame:
         """The user table, written once per application and read back by every experiment query."""
-        key = (self.spark.sparkContext.applicationId, self.root)
-        if key not in Experiment._written:
-            path = f"{job_folder(self.spark, 'experiment_layers', self.root)}/{key[0]}/users"
-            build_user_table(self.t("members"), self.t("payments"), self.t("subscriptions"),
-                             self.t("inquiries"), self.t("app_events")).write.mode("overwrite").parquet(path)
-            Experiment._written[key] = self.spark.read.parquet(path)
-        return Experiment._written[key]
+        return layer(self.spark, self.root, input_version(self.spark, self.root), "experiment/users",
+                     lambda: build_user_table(*map(self.t, ("members", "payments", "subscriptions", "inquiries",
+                                                            "app_events"))))
 
 
 USER_TABLE_COLS = ["user_id", "ab_group", "gender", "birth_year", "visits", "monthly_clicks", "yearly_clicks",
@@ -317,17 +312,29 @@ def experiment_segments(spark: SparkSession, root: str) -> DataFrame:
                       _div(F.col("refunds"), F.col("payers")).alias("refund_rate"))
 
 
+RISK_DIMENSIONS = ["plan", "signup_channel", "platform", "gender", "ab_group"]
+PLAN_PRICES = {"monthly": 8900, "yearly": 89000}
+
+
+def subscriber_dimensions(subscriptions: DataFrame, members: DataFrame) -> DataFrame:
+    """Subscribers who are members, with their plan, start, cancellation and member dimensions."""
+    subs = subscriptions.select("user_id", norm_lower("plan").alias("plan"), "subscribed_on",
+                                F.col("unsubscribed_on").isNotNull().alias("cancelled"))
+    dims = [F.coalesce(F.col(d).cast("string"), F.lit("unknown")).alias(d) for d in RISK_DIMENSIONS]
+    return (subs.join(members.select("user_id", *RISK_DIMENSIONS[1:]), "user_id")
+            .select("user_id", "subscribed_on", "cancelled", *dims))
+
+
+def by_dimension(subscribers: DataFrame) -> DataFrame:
+    """One row per subscriber and dimension."""
+    return subscribers.select("user_id", "cancelled", F.inline(F.array(*[
+        F.struct(F.lit(d).alias("dimension"), F.col(d).alias("value")) for d in RISK_DIMENSIONS])))
+
+
 def cancellation_rates(spark: SparkSession, root: str) -> DataFrame:
     """Subscriber cancellation rate by plan, channel, platform, gender and arm, with lift over overall."""
-    subs = read_table(spark, root, "subscriptions").select("user_id", norm_lower("plan").alias("plan"),
-                                                             F.col("unsubscribed_on").isNotNull().alias("cancelled"))
-    m = read_table(spark, root, "members").select("user_id", "signup_channel", "platform", "gender", "ab_group")
-    j = subs.join(m, "user_id")
-    dims = ["plan", "signup_channel", "platform", "gender", "ab_group"]
-    long = j.select("cancelled", F.explode(F.array(*[
-        F.struct(F.lit(d).alias("dimension"), F.coalesce(F.col(d).cast("string"), F.lit("unknown")).alias("value"))
-        for d in dims])).alias("d"))
-    agg = long.groupBy(F.col("d.dimension").alias("dimension"), F.col("d.value").alias("value")).agg(
+    j = subscriber_dimensions(read_table(spark, root, "subscriptions"), read_table(spark, root, "members"))
+    agg = by_dimension(j).groupBy("dimension", "value").agg(
         F.count(F.lit(1)).alias("subscribers"), F.count_if("cancelled").alias("cancelled"))
     overall = j.agg((F.count_if("cancelled") / F.count(F.lit(1))).alias("r")).first()["r"]
     rate = _div(F.col("cancelled"), F.col("subscribers"))
@@ -336,6 +343,57 @@ def cancellation_rates(spark: SparkSession, root: str) -> DataFrame:
                       rate.alias("cancel_rate"), lift.alias("lift"))
 
 
+def cancellation_risk_stack(spark: SparkSession, root: str) -> DataFrame:
+    """Cancellation and expected loss per subscription month and number of risk conditions met.
+
+    A condition is met in each dimension where people with the subscriber's
+    value cancel more often than subscribers do overall.
+    """
+    j = subscriber_dimensions(read_table(spark, root, "subscriptions"), read_table(spark, root, "members"))
+    every = j.agg(F.count(F.lit(1)).alias("n"), F.count_if("cancelled").alias("c")).first()
+    long = by_dimension(j)
+    # Compared as whole numbers, so equal rates are equal.
+    risky = (long.groupBy("dimension", "value").agg(F.count(F.lit(1)).alias("n"), F.count_if("cancelled").alias("c"))
+             .filter(F.col("c") * F.lit(every["n"]) > F.col("n") * F.lit(every["c"])).select("dimension", "value"))
+    met = long.join(risky, ["dimension", "value"]).groupBy("user_id").agg(F.count(F.lit(1)).cast("int").alias("risk_count"))
+    price = F.create_map(*[F.lit(x) for pair in PLAN_PRICES.items() for x in pair])
+    users = j.join(met, "user_id", "left").select(
+        "user_id", "cancelled", F.trunc("subscribed_on", "month").alias("month_start"),
+        F.coalesce("risk_count", F.lit(0)).alias("risk_count"), F.coalesce(price[F.col("plan")], F.lit(0)).alias("price"))
+    top = users.filter(~F.col("cancelled")).agg(F.max("risk_count")).first()[0]
+    side_table(spark, "cancellation_risk_stack", root, "active_at_highest_risk",
+               users.filter(~F.col("cancelled") & (F.col("risk_count") == F.lit(top))).select("user_id", "risk_count"))
+    stack = users.groupBy("month_start", "risk_count").agg(
+        F.count(F.lit(1)).alias("subscribers"), F.count_if("cancelled").alias("cancelled"),
+        F.sum("price").cast("long").alias("revenue"))
+    same_risk = Window.partitionBy("risk_count")
+    loss = F.sum("cancelled").over(same_risk) / F.sum("subscribers").over(same_risk)
+    return stack.select("month_start", "risk_count", "subscribers", "cancelled",
+                        (F.col("cancelled") / F.col("subscribers")).alias("cancel_rate"), "revenue",
+                        (F.col("revenue") * loss).alias("expected_loss"))
+
+
+CANCELLATION_RISK_STACK_SQL = """
+with j as (select s.user_id, coalesce(lower(trim(s.plan)), 'unknown') as plan, s.unsubscribed_on is not null as cancelled,
+                  cast(date_trunc('month', s.subscribed_on) as date) as month_start, coalesce(m.signup_channel, 'unknown') as c,
+                  coalesce(m.platform, 'unknown') as p, coalesce(m.gender, 'unknown') as g, coalesce(m.ab_group, 'unknown') as a
+           from subscriptions s join members m using (user_id)),
+o as (select count(*) as n, count(*) filter (where cancelled) as k from j),
+f as (select j.*, cast((count(*) filter (where cancelled) over (partition by plan) * o.n > count(*) over (partition by plan) * o.k) as integer)
+  + cast((count(*) filter (where cancelled) over (partition by c) * o.n > count(*) over (partition by c) * o.k) as integer)
+  + cast((count(*) filter (where cancelled) over (partition by p) * o.n > count(*) over (partition by p) * o.k) as integer)
+  + cast((count(*) filter (where cancelled) over (partition by g) * o.n > count(*) over (partition by g) * o.k) as integer)
+  + cast((count(*) filter (where cancelled) over (partition by a) * o.n > count(*) over (partition by a) * o.k) as integer) as risk_count
+  from j, o),
+r as (select risk_count, count(*) filter (where cancelled) / count(*) as rate from f group by 1)
+select month_start, risk_count, count(*) as subscribers, count(*) filter (where cancelled) as cancelled,
+       count(*) filter (where cancelled) / count(*) as cancel_rate,
+       cast(sum(case plan when 'monthly' then 8900 when 'yearly' then 89000 else 0 end) as bigint) as revenue,
+       sum(case plan when 'monthly' then 8900 when 'yearly' then 89000 else 0 end) * max(rate) as expected_loss
+from f join r using (risk_count) group by 1, 2
+"""
+
+
 CANCELLATION_RATES_SQL = """
 with j as (select s.user_id, lower(trim(s.plan)) as plan, s.unsubscribed_on is not null as cancelled,
                   m.signup_channel, m.platform, m.gender, m.ab_group
@@ -371,12 +429,12 @@ def subscription_state(members: DataFrame, payments: DataFrame, subscriptions: D
         F.coalesce("total_paid", F.lit(0)).cast("long").alias("total_paid"))
 
 
-def merge_by_key(spark: SparkSession, folder: str, updates: DataFrame, key: list[str]) -> DataFrame:
-    """Upsert ``updates`` into the keyed table kept under ``folder``.
+def merge_rows(spark: SparkSession, folder: str, updates: DataFrame) -> DataFrame:
+    """Add rows to the table of distinct rows kept under ``folder`` and return it.
 
-    Each merge writes a new numbered version (current rows without an update,
-    plus the updates) and reads it back; a reader never sees a half-written
-    version, and merging the same updates again yields the same rows.
+    Each merge writes a new numbered version and reads it back, so a reader
+    never sees a half-written one. A union of distinct rows is the same in any
+    order of merges, and merging rows again changes nothing.
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -388,21 +446,34 @@ def merge_by_key(spark: SparkSession, folder: str, updates: DataFrame, key: list
             name = st.getPath().getName()
             if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
                 versions.append(int(name[2:]))
-    nxt = (max(versions) + 1) if versions else 1
     merged = updates
     if versions:
-        current = spark.read.parquet(f"{folder}/v={max(versions)}")
-        merged = current.join(updates.select(*key), key, "left_anti").unionByName(updates)
-    out = f"{folder}/v={nxt}"
-    merged.write.mode("overwrite").parquet(out)
+        merged = spark.read.parquet(f"{folder}/v={max(versions)}").unionByName(updates)
+    out = f"{folder}/v={max(versions, default=0) + 1}"
+    merged.distinct().write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
+def merge_subscriptions(spark: SparkSession, folder: str, members: DataFrame, payments: DataFrame,
+                        subscriptions: DataFrame) -> DataFrame:
+    """State of every subscriber after adding a batch of payments and subscription rows to those merged before.
+
+    Of several rows for one member the latest subscription counts, and its
+    cancelled form over its active one, whichever batch came first.
+    """
+    paid = merge_rows(spark, f"{folder}/payments", payments)
+    rows = merge_rows(spark, f"{folder}/subscriptions",
+                      subscriptions.select("user_id", "subscribed_on", "unsubscribed_on", "plan"))
+    latest = (rows.groupBy("user_id").agg(F.max(F.struct("subscribed_on", "unsubscribed_on", "plan")).alias("s"))
+              .select("user_id", "s.*"))
+    return subscription_state(members, paid, latest)
+
+
 def subscription_state_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the current subscription state into a table keyed by user_id; reruns leave one row per member."""
-    t = lambda n: read_table(spark, root, n)
-    state = subscription_state(t("members"), t("payments"), t("subscriptions"))
-    return merge_by_key(spark, f"{job_folder(spark, 'subscription_state_upsert', root)}/state", state, ["user_id"])
+    """Merge payments and subscriptions into the current state, one row per member."""
+    state = merge_subscriptions(spark, job_folder(spark, "subscription_state_upsert", root) + "/merged",
+                                *(read_table(spark, root, n) for n in ("members", "payments", "subscriptions")))
+    return publish(spark, "subscription_state_upsert", root, state, key=["user_id"], table="state")
 
 
 SUBSCRIPTION_STATE_SQL = """

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.ranking import position_desc, rank_desc_by_histogram
+from ..sources.sinks import publish
 from ..sources.tables import read_table
 
 DEFAULT_YEAR = 2025
@@ -333,3 +334,54 @@ s as (select user_id, 'weekday' as unit, cast(dayofweek(played_at) + 1 as intege
 c as (select user_id, unit, slot, count(*) as plays from s group by 1, 2, 3)
 select user_id, unit, slot, plays, plays / sum(plays) over (partition by user_id, unit) as share from c
 """
+
+
+def member_year_review(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """One row per member with a play in the year: totals, favourites, new artists and best fan rank."""
+    m = Music(spark, root)
+    plays = plays_in_year(m.t("plays"), year)
+    per_day = plays.groupBy("user_id", F.to_date("played_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.coalesce("ms_played", F.lit(0))).alias("ms"))
+    totals = per_day.groupBy("user_id").agg(F.sum("n").alias("plays"), (F.sum("ms") / 60000).alias("minutes"),
+                                            F.count(F.lit(1)).alias("active_days"))
+    # The larger count wins, then the smaller id or month.
+    best = lambda count, key: F.max(F.struct(F.col(count).alias("n"), F.negative(key).alias("k")))
+    months = (per_day.groupBy("user_id", F.month("day").alias("month")).agg(F.sum("n").alias("n"))
+              .groupBy("user_id").agg(best("n", "month").alias("month")))
+    songs = (plays.groupBy("user_id", "song_id").agg(F.count(F.lit(1)).alias("n"))
+             .join(m.catalog.select("song_id", "artist_id"), "song_id"))
+    top_song = songs.groupBy("user_id").agg(best("n", "song_id").alias("song"))
+    top_artist = (songs.filter(F.col("artist_id").isNotNull()).groupBy("user_id", "artist_id").agg(F.sum("n").alias("n"))
+                  .groupBy("user_id").agg(best("n", "artist_id").alias("artist")))
+    new = new_artist_discoveries(spark, root, year).groupBy("user_id").agg(F.count(F.lit(1)).alias("new_artists"))
+    fan = artist_fan_percentile(spark, root, year).groupBy("user_id").agg(
+        F.min(F.struct("fan_percentile", F.negative("plays").alias("p"), "artist_id")).alias("fan"))
+    rows = totals.join(m.t("members").select("user_id"), "user_id", "left_semi")
+    for part in (months, top_song, top_artist, new, fan):
+        rows = rows.join(part, "user_id", "left")
+    return publish(spark, "member_year_review", root, rows.select(
+        "user_id", "plays", "minutes", "active_days", F.negative("song.k").alias("top_song_id"),
+        F.col("song.n").alias("top_song_plays"), F.negative("artist.k").alias("top_artist_id"),
+        F.col("artist.n").alias("top_artist_plays"), F.coalesce("new_artists", F.lit(0)).alias("new_artists"),
+        F.col("fan.artist_id").alias("best_fan_artist_id"), F.col("fan.fan_percentile").alias("best_fan_percentile"),
+        F.negative("month.k").cast("int").alias("top_month")), key=["user_id"])
+
+
+MEMBER_YEAR_REVIEW_SQL = f"""
+with p as (select distinct on (play_id) * from plays where played_at >= timestamp '2025-01-01' and played_at < timestamp '2026-01-01'),
+t as (select user_id, count(*) as plays, sum(coalesce(ms_played, 0)) / 60000 as minutes,
+             count(distinct cast(played_at as date)) as active_days from p group by 1),
+mo as (select user_id, arg_max(m, (n, -m)) as top_month from (select user_id, month(played_at) as m, count(*) as n from p group by 1, 2) group by 1),
+s as (select user_id, song_id, artist_id, count(*) as n from p join songs using (song_id) left join albums using (album_id) group by 1, 2, 3),
+ts as (select user_id, arg_max(song_id, (n, -song_id)) as top_song_id, max(n) as top_song_plays from s group by 1),
+ta as (select user_id, arg_max(artist_id, (n, -artist_id)) as top_artist_id, max(n) as top_artist_plays
+       from (select user_id, artist_id, sum(n) as n from s where artist_id is not null group by 1, 2) group by 1),
+na as (select user_id, count(*) as new_artists from ({NEW_ARTIST_DISCOVERIES_SQL}) group by 1),
+fa as (select user_id, arg_min(artist_id, (fan_percentile, -plays, artist_id)) as best_fan_artist_id,
+              min(fan_percentile) as best_fan_percentile from ({ARTIST_FAN_PERCENTILE_SQL}) group by 1)
+select t.user_id, t.plays, t.minutes, t.active_days, top_song_id, top_song_plays, top_artist_id,
+       cast(top_artist_plays as bigint) as top_artist_plays, coalesce(new_artists, 0) as new_artists, best_fan_artist_id,
+       best_fan_percentile, cast(top_month as integer) as top_month
+from t join (select distinct user_id from members) using (user_id) left join mo using (user_id) left join ts using (user_id)
+left join ta using (user_id) left join na using (user_id) left join fa using (user_id)
+"""

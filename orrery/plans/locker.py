@@ -20,9 +20,11 @@ from ..functions.strings import (cell, first_year, hash_key, fixed_decimals, let
 from ..operators import geo as GO
 from ..operators import marts as M
 from ..operators.clean import forward_fill, keep_first
+from ..sources.layers import input_version, layer
 from ..sources.sinks import GrainError, publish, side_table, replace_table
 from ..sources.tables import read_table
 from ..session import job_folder
+from .statistics import correlation_sensitivity
 
 # The workbook's seven descriptive columns and six period columns.
 SHEET_TEXT = ["district", "facility_name", "address", "operation_status", "installed_year",
@@ -216,8 +218,7 @@ def boundary_edges_wgs84(shapes: DataFrame) -> DataFrame:
     return GO.edges_from_vertices(v, "district_name")
 
 
-def stage_locations(sites: DataFrame, shapes: DataFrame, edge_broadcast_limit: int = 2_000_000,
-                    edges: DataFrame | None = None) -> DataFrame:
+def stage_locations(sites: DataFrame, shapes: DataFrame, edges: DataFrame | None = None) -> DataFrame:
     """Clean the location feed, fill districts from the address or the coordinates, and key each site.
 
     ``edges`` are the district boundary edges in longitude and latitude; they
@@ -235,10 +236,8 @@ def stage_locations(sites: DataFrame, shapes: DataFrame, edge_broadcast_limit: i
                .groupBy("feed_row").agg(F.min_by("district_name", "pos").alias("addr_district")))
     # district whose boundary contains the point
     edges = edges if edges is not None else boundary_edges_wgs84(shapes)
-    n_edges = edges.count()
-    edges_in = F.broadcast(edges) if n_edges <= edge_broadcast_limit else edges
     need_pt = s.join(by_addr, "feed_row", "left").filter(F.col("addr_detail").isNull() & F.col("addr_district").isNull())
-    by_point = GO.locate_points(need_pt, "feed_row", "longitude", "latitude", edges_in, "district_name") \
+    by_point = GO.locate_points(need_pt, "feed_row", "longitude", "latitude", edges, "district_name") \
         .withColumnRenamed("district_name", "point_district")
     d = s.join(by_addr, "feed_row", "left").join(by_point, "feed_row", "left")
     district = F.coalesce("addr_detail", "addr_district", "point_district")
@@ -248,7 +247,7 @@ def stage_locations(sites: DataFrame, shapes: DataFrame, edge_broadcast_limit: i
     d = d.withColumn("_a1", F.regexp_replace(F.col("site_address"), r"^Metro City\s*", ""))
     a1 = F.col("_a1")
     a2 = F.when(F.col("district").isNotNull() & a1.startswith(F.col("district")),
-                F.substring(a1, F.length(F.col("district")) + 1, 100000)).otherwise(a1)
+                a1.substr(F.length(F.col("district")) + 1, F.length(a1))).otherwise(a1)
     d = d.withColumn("address", squish(a2)).drop("_a1")
     full = F.when(F.col("district").isNotNull() & F.col("address").isNotNull(),
                   F.concat_ws(" ", F.lit(CITY), F.col("district"), F.col("address")))
@@ -341,25 +340,17 @@ class LockerWarehouse:
     later queries start from files instead of replanning the whole chain.
     """
 
-    _shared: dict[tuple[str, str], dict[str, DataFrame]] = {}
-
     def __init__(self, spark: SparkSession, root: str, materialize: bool = True, namespace: str = "main"):
         self.spark, self.root, self.materialize, self.namespace = spark, root, materialize, namespace
-        if materialize:
-            key = (spark.sparkContext.applicationId, root, namespace)
-            self._cache = LockerWarehouse._shared.setdefault(key, {})
-        else:
-            self._cache = {}
+        self.version = input_version(spark, root) if materialize else ""
+        self._cache: dict[str, DataFrame] = {}
 
     def _get(self, name, fn):
         if name not in self._cache:
-            df = fn()
             if self.materialize and not name.startswith("raw:"):
-                path = (f"{job_folder(self.spark, 'locker_layers', self.root)}/"
-                        f"{self.spark.sparkContext.applicationId}/{self.namespace}/{name}")
-                df.write.mode("overwrite").parquet(path)
-                df = self.spark.read.parquet(path)
-            self._cache[name] = df
+                self._cache[name] = layer(self.spark, self.root, self.version, f"locker/{self.namespace}/{name}", fn)
+            else:
+                self._cache[name] = fn()
         return self._cache[name]
 
     def raw(self, name: str) -> DataFrame:
@@ -559,10 +550,9 @@ FINAL_COLS = ["district", "quadrant", "action_code", "tier", "evidence", "first_
 
 
 def tier_one_violations(final: DataFrame) -> DataFrame:
-    """Tier-1 districts with limited evidence or a status conflict (the final mart's business rule)."""
-    return final.filter((F.col("tier") == 1) & ((F.col("evidence") == "limited")
-                                                | (F.col("status_conflict_facility_count") > 0))) \
-        .select("district", "action_code", "evidence", "status_conflict_facility_count")
+    """Tier-1 districts with limited evidence or opposing trends (the final mart's business rule)."""
+    return (final.filter((F.col("tier") == 1) & ((F.col("evidence") == "limited") | F.col("has_trend_conflict")))
+            .select("district", "action_code", "evidence", "has_trend_conflict"))
 
 
 def check_final(spark: SparkSession, job: str, root: str, final: DataFrame) -> int:
@@ -572,7 +562,7 @@ def check_final(spark: SparkSession, job: str, root: str, final: DataFrame) -> i
     side_table(spark, job, root, "rule_violations", bad)
     n = spark.read.parquet(f"{job_folder(spark, job, root)}/rule_violations").count()
     if n:
-        warnings.warn(f"{n} tier-1 districts have limited evidence or a status conflict", RuleViolation)
+        warnings.warn(f"{n} tier-1 districts have limited evidence or opposing trends", RuleViolation)
     return n
 
 
@@ -698,6 +688,7 @@ def table_violations(wh: LockerWarehouse) -> DataFrame:
         not_null_unique(wh.diagnostic, ["district"], "district_diagnostic"),
         not_null_unique(wh.trend, ["district"], "district_trend"),
         not_null_unique(wh.priority, ["district"], "district_priority"),
+        not_null_unique(wh.robustness, ["district"], "priority_robustness"),
         not_null_unique(wh.final, ["district"], "district_final_action"),
         accepted_values(wh.diagnostic, "district", "quadrant", ACCEPTED["quadrant"], "district_diagnostic"),
         accepted_values(wh.final, "district", "action_code", ACCEPTED["action_code"], "district_final_action"),
@@ -747,7 +738,8 @@ def locker_mart_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Run every layer in order, each read from the layer written before it.
 
     Each table is replaced whole and read back; its row and key counts are
-    compared, and grain or business-rule violations stop the run. Because
+    compared, and a repeated key stops the run. Tier-1 districts that break the
+    final mart's business rule are written to a report, with a warning. Because
     every layer is a deterministic function of the raw tables and the layers
     before it, a run stopped midway and started again ends with the same
     tables as one full run.
@@ -790,8 +782,12 @@ def locker_mart_refresh(spark: SparkSession, root: str) -> DataFrame:
     put("district_final_action", wh.final, ["district"])
     check_final(spark, "locker_mart_refresh", root, written["district_final_action"])
     wh._cache["final"] = written["district_final_action"]
-    decisions, _ = build_dashboard(wh)
+    decisions, trend_view = build_dashboard(wh)
     put("district_dashboard_marts", decisions, ["district_code"])
+    for name, df in (("facility_trend_view", trend_view),
+                     ("household_bands", stage_households(wh.raw("household_counts"))[1]),
+                     ("manual_review_queue", written["priority_robustness"].filter(F.col("needs_manual_review")))):
+        side_table(spark, "locker_mart_refresh", root, name, df)
     return spark.createDataFrame(counts, "table_name string, row_count long, key_count long")
 
 
@@ -818,3 +814,29 @@ def final_mart_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return publish(spark, "final_mart_reconciliation", root, out)
+
+
+UTILISATION = "weighted_monthly_usage_per_locker"
+DRIVERS = ["one_person_total", "one_person_age_20_39", "age_20_39_share_pct", "households_per_facility",
+           "facilities_per_10k", "usage_change_2021_2025_pct", "monthly_usage_per_10k"]
+
+
+def driver_correlations(districts: DataFrame, coverage_floor: float = 80.0) -> DataFrame:
+    """Spearman correlation of each driver with locker utilisation, over all and over well-covered districts."""
+    covered = F.coalesce(F.col("usage_coverage_pct") >= coverage_floor, F.lit(False))
+    pairs = correlation_sensitivity(districts.withColumn("covered", covered), [UTILISATION, *DRIVERS], "covered", "district")
+    rank = Window.orderBy(F.abs("rho_all").desc_nulls_last(), "b")  # one row per driver
+    return pairs.filter(F.col("a") == UTILISATION).select(
+        F.col("b").alias("driver"), F.col("n_all").alias("n"), F.col("rho_all").alias("rho"), F.col("p_all").alias("p_value"),
+        F.col("n_subset").alias("covered_n"), F.col("rho_subset").alias("covered_rho"),
+        F.col("p_subset").alias("covered_p_value"), "rho_change", F.row_number().over(rank).alias("driver_rank"))
+
+
+def district_driver_correlations(spark: SparkSession, root: str) -> DataFrame:
+    """What goes with locker utilisation across districts, and whether it holds where coverage is good."""
+    wh = _wh(spark, root)
+    households = wh.households.select("district", "one_person_age_20_39", "age_20_39_share_pct")
+    per_10k = F.try_divide(10000 * F.col("district_monthly_usage"), F.col("one_person_total").cast("double"))
+    return driver_correlations(wh.demand_supply.join(households, "district", "left")
+                               .join(wh.trend.select("district", "usage_change_2021_2025_pct"), "district", "left")
+                               .withColumn("monthly_usage_per_10k", per_10k))

@@ -19,21 +19,19 @@ from pyspark.sql import functions as F
 
 from ..operators.evaluation import accuracy_macro_f1, classification_report, margin_review, rmsle, roc_curve, tune_cutoff
 from ..session import job_folder
+from ..sources.layers import input_version, layer
 from ..sources.sinks import side_table
 from ..sources.tables import read_table
 from .experiment import Experiment
 from .text import split_assignments
 
-_CACHE: dict[tuple, DataFrame] = {}
 
+# Only the document frequency decides which terms count, not the size of the vocabulary.
+ALL_TERMS = 2 ** 31 - 1
 
-def _once(spark, root, name, build) -> DataFrame:
-    key = (spark.sparkContext.applicationId, root, name)
-    if key not in _CACHE:
-        path = f"{job_folder(spark, 'model_layers', root)}/{spark.sparkContext.applicationId}/{name}"
-        build().write.mode("overwrite").parquet(path)
-        _CACHE[key] = spark.read.parquet(path)
-    return _CACHE[key]
+
+def _once(spark: SparkSession, root: str, name: str, build) -> DataFrame:
+    return layer(spark, root, input_version(spark, root), f"models/{name}", build)
 
 
 # ---------------------------------------------------------------- inquiry type classifier
@@ -42,7 +40,7 @@ def text_features(min_df: float = 2.0) -> list:
     """Word unigrams and bigrams, counted and IDF-weighted."""
     return [NGram(n=2, inputCol="tokens", outputCol="bigrams"),
             SQLTransformer(statement="SELECT *, concat(tokens, bigrams) AS terms FROM __THIS__"),
-            CountVectorizer(inputCol="terms", outputCol="tf", minDF=min_df),
+            CountVectorizer(inputCol="terms", outputCol="tf", minDF=min_df, vocabSize=ALL_TERMS),
             IDF(inputCol="tf", outputCol="features")]
 
 
@@ -52,7 +50,7 @@ def candidates(labels: list[str]) -> dict[str, Pipeline]:
     lr = LogisticRegression(featuresCol="features", labelCol="y", maxIter=60, regParam=0.01, family="multinomial")
     nb_feats = [NGram(n=2, inputCol="tokens", outputCol="bigrams"),
                 SQLTransformer(statement="SELECT *, concat(tokens, bigrams) AS terms FROM __THIS__"),
-                CountVectorizer(inputCol="terms", outputCol="features", minDF=2.0)]
+                CountVectorizer(inputCol="terms", outputCol="features", minDF=2.0, vocabSize=ALL_TERMS)]
     nb = NaiveBayes(featuresCol="features", labelCol="y", modelType="multinomial", smoothing=1.0)
     return {"logistic_tfidf": Pipeline(stages=[idx, *text_features(), lr, back]),
             "naive_bayes_counts": Pipeline(stages=[idx, *nb_feats, nb, back])}

@@ -150,26 +150,16 @@ def duplicate_report(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def approx_song_reach(spark: SparkSession, root: str, rsd: float = 0.01, sketch_from: int = 20000) -> DataFrame:
-    """Distinct listeners per song and month: exact for ordinary groups, a HyperLogLog++ estimate for huge ones.
-
-    Spark's HyperLogLog++ keeps a dense sketch per group, which is wasteful
-    for the many small song-months; so plays are counted per group first,
-    groups with at least ``sketch_from`` plays (hot songs) get the sketch,
-    and all other groups are counted exactly from distinct (song, month,
-    user) triples. The set of hot groups is small and is joined by key.
+def approx_song_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct listeners and plays per song and month.
+
+    Plays are first counted per song, month and user, which spreads a hot
+    song's plays over all tasks; the count of those rows is exact at any size.
     """
-    p = (read_table(spark, root, "plays").filter(F.col("song_id").isNotNull()).dropDuplicates(["play_id"])
-         .select("song_id", F.trunc("played_at", "month").alias("month_start"), "user_id"))
-    counts = p.groupBy("song_id", "month_start").agg(F.count(F.lit(1)).alias("plays"))
-    hot = counts.filter(F.col("plays") >= sketch_from).select("song_id", "month_start")
-    keys = ["song_id", "month_start"]
-    sketched = (p.join(hot, keys, "left_semi").groupBy(*keys)
-                .agg(F.approx_count_distinct("user_id", rsd).alias("listeners")))
-    exact = (p.join(hot, keys, "left_anti").distinct().groupBy(*keys)
-             .agg(F.count(F.lit(1)).alias("listeners")))
-    return counts.join(sketched.unionByName(exact), keys).select(
-        "song_id", "month_start", F.col("listeners").cast("long"), F.col("plays").cast("long"))
+    p = read_table(spark, root, "plays").filter(F.col("song_id").isNotNull()).dropDuplicates(["play_id"])
+    per_user = (p.groupBy("song_id", F.trunc("played_at", "month").alias("month_start"), "user_id")
+                .agg(F.count(F.lit(1)).alias("n")))
+    return per_user.groupBy("song_id", "month_start").agg(F.count("user_id").alias("listeners"), F.sum("n").alias("plays"))
 
 
 def approx_play_quantiles(spark: SparkSession, root: str, min_plays: int = 100, accuracy: int = 10000) -> DataFrame:

@@ -20,6 +20,7 @@ from ..functions.stats import chi2_pvalue
 from ..functions.strings import norm_lower
 from ..operators import forecast as FC
 from ..session import job_folder
+from ..sources.layers import input_version, layer
 from ..sources.tables import read_table
 
 ORIGIN = "2021-01-01"
@@ -33,18 +34,6 @@ PLATFORMS = ["android", "ios", "web", "desktop"]
 SOURCES = ["chart", "library", "search", "recommendation", "playlist", "radio"]
 METHOD_ORDER = ["holt_winters", "seasonal_naive", "naive"]
 
-_CACHE: dict[tuple, DataFrame] = {}
-
-
-def _once(spark: SparkSession, root: str, name: str, build) -> DataFrame:
-    key = (spark.sparkContext.applicationId, root, name)
-    if key not in _CACHE:
-        path = f"{job_folder(spark, 'series_layers', root)}/{spark.sparkContext.applicationId}/{name}"
-        build().write.mode("overwrite").parquet(path)
-        _CACHE[key] = spark.read.parquet(path)
-    return _CACHE[key]
-
-
 def month_of(t) -> F.Column:
     return F.add_months(F.lit(ORIGIN).cast("date"), t)
 
@@ -79,6 +68,10 @@ def densify(counts: DataFrame) -> DataFrame:
 class Series:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
+        self.version = input_version(spark, root)
+
+    def _layer(self, name: str, build) -> DataFrame:
+        return layer(self.spark, self.root, self.version, f"series/{name}", build)
 
     @property
     def counts(self) -> DataFrame:
@@ -87,16 +80,16 @@ class Series:
 
     @property
     def monthly(self) -> DataFrame:
-        return _once(self.spark, self.root, "monthly", lambda: densify(self.counts))
+        return self._layer("monthly", lambda: densify(self.counts))
 
     @property
     def hw(self) -> DataFrame:
-        return _once(self.spark, self.root, "holt_winters",
-                     lambda: FC.holt_winters_runs(self.monthly, INNER_END, OUTER_END, HORIZON))
+        return self._layer("holt_winters",
+                           lambda: FC.holt_winters_runs(self.monthly, INNER_END, OUTER_END, HORIZON))
 
     @property
     def naive(self) -> DataFrame:
-        return _once(self.spark, self.root, "naive", lambda: naive_table(self.monthly))
+        return self._layer("naive", lambda: naive_table(self.monthly))
 
     @property
     def forecasts(self) -> DataFrame:
@@ -113,7 +106,7 @@ class Series:
 
     @property
     def selection(self) -> DataFrame:
-        return _once(self.spark, self.root, "selection", lambda: select_methods(self.scores))
+        return self._layer("selection", lambda: select_methods(self.scores))
 
 
 def naive_table(monthly: DataFrame) -> DataFrame:
@@ -461,3 +454,41 @@ def trend_seasonal_forecast(spark: SparkSession, root: str) -> DataFrame:
     return out.select("series", F.lit("test").alias("stage"), F.lit("trend_seasonal").alias("method"),
                       month_of(F.col("t")).alias("month_start"), "forecast", "actual", "changepoints", "ridge",
                       "validation_mae")
+
+
+def monthly_trend_report(spark: SparkSession, root: str) -> DataFrame:
+    """Plays per series and month with a three-month mean, yearly change, share of the total and year to date."""
+    monthly = Series(spark, root).monthly
+    total = monthly.filter(F.col("series") == "total").select("month_start", F.col("y").alias("total"))
+    months = Window.partitionBy("series").orderBy("t")
+    year_before = F.lag("y", 12).over(months)
+    year = Window.partitionBy("series", F.year("month_start")).orderBy("t")
+    ratio = lambda a, b: F.try_divide(100.0 * a, b.cast("double"))
+    return monthly.join(total, "month_start", "left").select(
+        "series", "month_start", F.col("y").alias("plays"),
+        F.when(F.col("t") >= 2, F.avg("y").over(months.rowsBetween(-2, 0))).alias("moving_avg_3"),
+        ratio(F.col("y") - year_before, year_before).alias("yoy_change_pct"),
+        ratio(F.col("y"), F.col("total")).alias("share_pct"), F.sum("y").over(year).alias("year_to_date"))
+
+
+MONTHLY_TREND_REPORT_SQL = """
+with p as (select distinct on (play_id) * from plays
+           where played_at >= timestamp '2021-01-01' and played_at < timestamp '2026-02-01'),
+x as (select cast(date_trunc('month', played_at) as date) as month_start, coalesce(lower(trim(platform)), 'unknown') as platform,
+             coalesce(lower(trim(source)), 'unknown') as source, a.artist_id
+      from p left join songs s using (song_id) left join albums a using (album_id)),
+c as (select 'total' as series, month_start from x union all select 'platform:' || platform, month_start from x
+      union all select 'source:' || source, month_start from x
+      union all select 'artist:' || artist_id, month_start from x where artist_id is not null),
+n as (select series, month_start, count(*) as y from c group by all),
+m as (select series, cast(month_start as date) as month_start, coalesce(y, 0) as y
+      from (select distinct series from n) k cross join generate_series(date '2021-01-01', date '2026-01-01', interval 1 month) g(month_start)
+      left join n using (series, month_start)),
+w as (select *, row_number() over w as k, avg(y) over (w rows 2 preceding) as avg3, lag(y, 12) over w as before,
+             sum(y) over (partition by series, year(month_start) order by month_start) as ytd
+      from m window w as (partition by series order by month_start))
+select w.series, w.month_start, w.y as plays, case when k >= 3 then avg3 end as moving_avg_3,
+       100.0 * (w.y - before) / nullif(before, 0) as yoy_change_pct, 100.0 * w.y / nullif(t.y, 0) as share_pct,
+       cast(ytd as bigint) as year_to_date
+from w join m t on t.series = 'total' and t.month_start = w.month_start
+"""

@@ -12,8 +12,10 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.events import int_field, payload
 from ..functions.stats import pvalues_on_driver, t_two_sided, z_row
-from ..operators.ranking import average_ranks
+from ..operators.ranking import average_ranks, exact_quantiles, position_desc
+from ..sources.sinks import side_table
 from ..sources.tables import read_table
 
 WINDOWS = {"long": ("2025-01-01", "2025-12-31"), "short": ("2026-01-18", "2026-01-31")}
@@ -21,8 +23,9 @@ WINDOWS = {"long": ("2025-01-01", "2025-12-31"), "short": ("2026-01-18", "2026-0
 
 def daily_plays(plays: DataFrame, start: str, end: str) -> DataFrame:
     """Per calendar day in [start, end]: plays, distinct songs and yield; days without plays give 0 plays."""
-    p = plays.dropDuplicates(["play_id"]).withColumn("day", F.to_date("played_at"))
-    p = p.filter((F.col("day") >= F.lit(start).cast("date")) & (F.col("day") <= F.lit(end).cast("date")))
+    first, after = F.lit(start).cast("timestamp_ntz"), F.date_add(F.lit(end).cast("date"), 1).cast("timestamp_ntz")
+    p = (plays.filter((F.col("played_at") >= first) & (F.col("played_at") < after)).dropDuplicates(["play_id"])
+         .withColumn("day", F.to_date("played_at")))
     per_song = p.groupBy("day", "song_id").agg(F.count(F.lit(1)).alias("n"))
     per_day = per_song.groupBy("day").agg(F.sum("n").alias("plays"), F.count("song_id").alias("songs"))
     spark = plays.sparkSession
@@ -186,19 +189,62 @@ select count(*) as n, corr(duration_seconds, plays) as r from j
 
 
 def correlation_sensitivity(df: DataFrame, measures: list[str], subset: str, key: str | None = None) -> DataFrame:
-    """Spearman ρ of every pair on all rows against the rows where the boolean ``subset`` holds."""
-    full = spearman_pairs(df, measures, key).select("a", "b", F.col("n").alias("n_all"), F.col("rho").alias("rho_all"))
-    part = spearman_pairs(df.filter(F.col(subset)), measures, key).select(
-        "a", "b", F.col("n").alias("n_subset"), F.col("rho").alias("rho_subset"))
-    return full.join(part, ["a", "b"]).withColumn("rho_change", F.col("rho_subset") - F.col("rho_all"))
+    """Spearman ρ of every pair on all rows against the rows where the boolean ``subset`` holds; null under three rows."""
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        enough = lambda c: F.when(F.col("n") >= 3, F.col(c))
+        return spearman_pairs(rows, measures, key).select("a", "b", F.col("n").alias(f"n_{name}"), enough("rho").alias(f"rho_{name}"),
+                                                          enough("p_value").alias(f"p_{name}"))
+
+    return (side(df, "all").join(side(df.filter(F.col(subset)), "subset"), ["a", "b"])
+            .withColumn("rho_change", F.col("rho_subset") - F.col("rho_all")))
 
 
 def exposure_efficiency(df: DataFrame, key: str, output: str, exposures: list[str], min_share: float = 0.5) -> DataFrame:
     """Output per unit of each exposure (ratio of sums) for keys whose first exposure is at least its median."""
-    from ..operators.ranking import exact_quantiles
     per = df.groupBy(key).agg(F.sum(output).alias(output), *[F.sum(e).alias(e) for e in exposures])
     cut = exact_quantiles(per, exposures[0], [min_share])[0]
     kept = per.filter(F.col(exposures[0]) >= F.lit(cut)) if cut is not None else per
     return kept.select(key, output, *exposures,
                        *[F.try_divide(F.col(output).cast("double"), F.when(F.col(e) != 0, F.col(e)).cast("double"))
                          .alias(f"{output}_per_{e}") for e in exposures])
+
+
+def song_exposures(app_events: DataFrame) -> DataFrame:
+    """song_id and date of every card impression that names a song."""
+    events = app_events.filter(F.trim("event_name") == "card_impression").dropDuplicates(["event_id"])
+    return events.select(int_field(payload("props"), "song_id").alias("song_id"), F.to_date("event_ts").alias("day")) \
+        .filter(F.col("song_id").isNotNull())
+
+
+def song_exposure_efficiency(spark: SparkSession, root: str) -> DataFrame:
+    """Plays per card impression and per day shown, for songs shown at least as often as the median song."""
+    shown = (song_exposures(read_table(spark, root, "app_events")).groupBy("song_id", "day").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("song_id").agg(F.sum("n").alias("impressions"), F.count("day").alias("days_shown"),
+                                     F.min("day").alias("first"), F.max("day").alias("last")))
+    span = shown.agg(F.min("first").cast("timestamp_ntz").alias("a"),
+                     F.date_add(F.max("last"), 1).cast("timestamp_ntz").alias("b")).first()
+    plays = (read_table(spark, root, "plays").filter((F.col("played_at") >= F.lit(span["a"])) & (F.col("played_at") < F.lit(span["b"])))
+             .dropDuplicates(["play_id"]).groupBy("song_id").agg(F.count(F.lit(1)).alias("plays")))
+    songs = shown.join(plays, "song_id", "left").select("song_id", "impressions", "days_shown",
+                                                        F.coalesce("plays", F.lit(0)).alias("plays"))
+    side_table(spark, "song_exposure_efficiency", root, "rank_correlation",
+               spearman_pairs(songs, ["plays", "impressions"], "song_id"))
+    kept = exposure_efficiency(songs, "song_id", "plays", ["impressions", "days_shown"]).select(
+        "song_id", "impressions", "days_shown", "plays", F.col("plays_per_impressions").alias("plays_per_impression"),
+        F.col("plays_per_days_shown").alias("plays_per_day_shown"), F.lit(0).alias("_all"))
+    return position_desc(kept, ["_all"], "plays_per_impression", "song_id", "efficiency_rank").drop("_all")
+
+
+SONG_EXPOSURE_EFFICIENCY_SQL = """
+with e as (select distinct on (event_id) * from app_events where trim(event_name) = 'card_impression'),
+x as (select cast(json_extract_string(props, '$.song_id') as bigint) as song_id, cast(event_ts as date) as day from e
+      where json_valid(props) and json_type(props, '$.song_id') in ('UBIGINT', 'BIGINT')),
+s as (select song_id, count(*) as impressions, count(distinct day) as days_shown from x group by 1),
+p as (select song_id, count(distinct play_id) as plays from plays
+      where played_at >= (select min(day) from x) and played_at < (select max(day) from x) + interval 1 day group by 1),
+j as (select s.*, coalesce(plays, 0) as plays from s left join p using (song_id)
+      where impressions >= (select quantile_cont(impressions, 0.5) from s))
+select song_id, impressions, days_shown, plays, plays / impressions as plays_per_impression,
+       plays / days_shown as plays_per_day_shown,
+       row_number() over (order by plays / impressions desc, song_id) as efficiency_rank from j
+"""

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -32,9 +32,12 @@ INT_FIELDS = ["banner_index", "card_index", "depth_pct", "dwell_ms", "song_id"]
 
 
 def file_stream(spark: SparkSession, folder: str, name: str, schema: str, files_per_batch: int = 1) -> DataFrame:
-    """Files ``<name>*.parquet`` in ``folder`` as a stream, oldest first, with a declared schema."""
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
-            .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
+    """Tables ``<name>*.parquet`` in ``folder`` as a stream of files, oldest first, with a declared schema.
+
+    A table may be one file or a folder of part files.
+    """
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+            .parquet(f"{folder.rstrip('/')}/{name}*.parquet"))
 
 
 def run_to_end(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> None:
@@ -188,10 +191,8 @@ def stream_hourly_song_plays(spark: SparkSession, root: str, source: str | None
         before, cur = _progress(spark, prog_p, batch_id, batch)
         if cur is None:
             return
-        closing = F.col("deadline") <= F.lit(cur).cast("timestamp_ntz")
-        if before is not None:
-            closing = closing & (F.col("deadline") > F.lit(before).cast("timestamp_ntz"))
-        rows = spark.read.parquet(counted_p).filter(F.col("batch_id") <= batch_id).filter(closing)
+        rows = (spark.read.parquet(counted_p).filter(F.col("batch_id") <= batch_id)
+                .filter(closing_between(F.col("deadline"), before, cur)))
         write_batch(windows(rows), out_p, batch_id)
 
     run_to_end(file_stream(spark, source or root, "plays", PLAYS_SCHEMA), f"{base}/_checkpoint", handle)
@@ -203,23 +204,42 @@ def stream_hourly_song_plays(spark: SparkSession, root: str, source: str | None
     return done.select("window_start", "song_id", "plays", "listeners").unionByName(still_open)
 
 
+def closing_between(limit: Column, before, now) -> Column:
+    """Whether a window's deadline was passed by the arrivals of one batch."""
+    closing = limit <= F.lit(now).cast("timestamp_ntz")
+    return closing if before is None else closing & (limit > F.lit(before).cast("timestamp_ntz"))
+
+
 def stream_active_users_daily(spark: SparkSession, root: str, source: str | None = None,
                               allowed_hours: int = 48) -> DataFrame:
-    """Distinct active users and events per day of event time, counting events up to two days after the day ends."""
+    """Distinct active users and events per day of event time, counting events up to two days after the day ends.
+
+    A day is appended to the daily table once arrivals have passed its
+    deadline; days still open when the stream ends are counted for the result only.
+    """
     base = job_folder(spark, "stream_active_users_daily", source or root)
-    counted_p = f"{base}/counted"
+    counted_p, days_p = f"{base}/counted", f"{base}/days"
+    limit = F.date_add("day", 1).cast("timestamp_ntz") + F.expr(f"INTERVAL {allowed_hours} HOURS")
+
+    def per_day(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("day").agg(F.count_distinct("user_id").cast("long").alias("active_users"),
+                                       F.count(F.lit(1)).cast("long").alias("events"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         b = new_keys(spark, batch, "event_id", [counted_p, f"{base}/late"], batch_id).filter(F.col("user_id").isNotNull())
         b = b.withColumn("day", F.to_date("event_ts"))
-        limit = F.date_add("day", 1).cast("timestamp_ntz") + F.expr(f"INTERVAL {allowed_hours} HOURS")
         write_batch(b.filter(F.col("received_at") >= limit).select("event_id", "day"), f"{base}/late", batch_id)
         write_batch(b.filter(F.col("received_at") < limit).select("event_id", "day", "user_id"), counted_p, batch_id)
+        before, now = _progress(spark, f"{base}/progress", batch_id, batch)
+        if now is not None:
+            landed = spark.read.parquet(counted_p).filter(F.col("batch_id") <= batch_id)
+            write_batch(per_day(landed.filter(closing_between(limit, before, now))), days_p, batch_id)
 
     run_to_end(file_stream(spark, source or root, "app_events", EVENTS_SCHEMA), f"{base}/_checkpoint", handle)
-    c = read_landed(spark, counted_p, "event_id long, day date, user_id long")
-    return c.groupBy("day").agg(F.count_distinct("user_id").cast("long").alias("active_users"),
-                                F.count(F.lit(1)).cast("long").alias("events"))
+    closed = read_landed(spark, days_p, "day date, active_users long, events long")
+    counted = read_landed(spark, counted_p, "event_id long, day date, user_id long")
+    return closed.select("day", "active_users", "events").unionByName(
+        per_day(counted.join(closed.select("day"), "day", "left_anti")))
 
 
 def stream_session_engagement(spark: SparkSession, root: str, source: str | None = None,

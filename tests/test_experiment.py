@@ -1,9 +1,11 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from orrery.functions import stats as S
 from orrery.plans import experiment as X
+from orrery.sources.tables import read_tables
 from tests.oracle import assert_same
 
 CASES = [
@@ -25,6 +27,27 @@ def test_upsert_is_idempotent(spark, sf):
     assert a == b
 
 
+def test_merge_is_the_same_in_any_order(spark, sf, tmp_path):
+    members, payments, subscriptions = read_tables(spark, sf, "members", "payments", "subscriptions")
+    early = payments.where("paid_at < '2026-01-22'"), subscriptions.where("user_id % 2 = 0")
+    late = payments.where("paid_at >= '2026-01-20'"), subscriptions
+    active = payments.limit(0), subscriptions.withColumn("unsubscribed_on", F.lit(None).cast("date"))
+    results = []
+    for name, order in (("a", (early, late, active)), ("b", (active, late, early, late))):
+        for batch in order:
+            state = X.merge_subscriptions(spark, f"{tmp_path}/{name}", members, *batch)
+        results.append(sorted(state.collect(), key=str))
+    whole = X.subscription_state(members, payments, subscriptions).where("status != 'payment_only'")
+    assert results[0] == results[1]
+    assert len(results[0]) >= whole.count() == whole.select("user_id").distinct().count()
+
+
+def test_window_filter_reaches_the_scan(spark, sf):
+    events = X.window_events(read_tables(spark, sf, "app_events")[0])
+    plan = events._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(event_ts" in plan
+
+
 def test_tail_functions_textbook_values():
     # two-sided p of t = 2.0 with 10 df is 0.0734; z = 1.96 gives 0.05
     assert math.isclose(S.t_two_sided(2.0, 10), 0.07338803, rel_tol=1e-6)

@@ -4,6 +4,7 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
+from orrery.sources.tables import read_table
 from orrery.streaming import jobs as J
 
 
@@ -32,6 +33,19 @@ def test_dedupe_upsert_independent_of_batches(spark, sf):
     assert len({r[0] for r in one}) == len(one)
 
 
+def test_table_stored_as_a_folder(spark, tiny, tmp_path):
+    for name in ("plays", "app_events"):
+        read_table(spark, tiny, name).repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    for name in ("members", "songs"):
+        read_table(spark, tiny, name).write.parquet(f"{tmp_path}/{name}.parquet")
+    for job in (J.stream_play_dedupe_upsert, J.stream_active_users_daily):
+        one = job(spark, tiny)
+        key = one.columns[0]
+        for _ in range(2):  # the second run resumes and finds nothing new
+            many = job(spark, str(tmp_path))
+            assert rows(many.select(key)) == rows(one.select(key))
+
+
 def test_hourly_counts_independent_of_batches(spark, sf):
     one = rows(J.stream_hourly_song_plays(spark, sf))
     folder = split_arrivals(os.path.join(sf, "plays.parquet"), "plays", 3)
@@ -39,6 +53,14 @@ def test_hourly_counts_independent_of_batches(spark, sf):
     assert one == many
 
 
+def test_daily_counts_independent_of_batches(spark, sf):
+    folder = split_arrivals(os.path.join(sf, "app_events.parquet"), "app_events", 3)
+    days = rows(J.stream_active_users_daily(spark, sf, folder))
+    assert days == rows(J.stream_active_users_daily(spark, sf)) and len({r[0] for r in days}) == len(days)
+    closed = spark.read.parquet(f"{J.job_folder(spark, 'stream_active_users_daily', folder)}/days")
+    assert closed.select("batch_id").distinct().count() == 3 and closed.groupBy("day").count().where("count > 1").count() == 0
+
+
 def test_ingests_and_daily(spark, sf):
     p = J.play_log_ingest(spark, sf)
     assert p.select("play_id").distinct().count() == p.count()
