@@ -5,6 +5,9 @@ segments whole. Every distinct line is indexed by its segments, and looked up by
 the pieces where a segment of an equally long or slightly shorter line could lie.
 Pairs that meet and agree in length and letter counts are verified by a banded
 edit distance whose band fits one machine word. All of it is column expressions.
+
+Exact copies are found for lines of any length. Only the edit join has a least
+length: a line needs a character for each of its segments.
 """
 
 from __future__ import annotations
@@ -15,12 +18,12 @@ from pyspark.sql import functions as F
 from .tables import stored
 
 MAX_EDITS = 2
-MIN_CHARS = 20
 # Letters whose counts are compared, the first before texts are at hand: an edit changes two
 # counts by one at most, and one that changes the length only one count.
 LETTERS = "enaitrhdoslucbgm"
 MORE_LETTERS = LETTERS + "pvfqjzx"
 MARKS = 1 << 20
+BLANKS = " \t\r\f\v"
 FORM_LENGTHS = 1 << 14
 
 
@@ -72,18 +75,20 @@ def _segments(length: Column, edits: int) -> list[tuple[Column, Column]]:
     return [(a, b - a) for a, b in zip(edges[:-1], edges[1:])]
 
 
-def _piece(line: Column, n: int, start: Column, size: Column) -> Column:
-    return F.xxhash64(F.lit(n), line.substr(start + 1, size))
+def _piece(line: Column, n: int, length: Column, start: Column, size: Column) -> Column:
+    """Hash of a piece as segment ``n`` of a line of that length."""
+    return F.xxhash64(F.lit(n), length, line.substr(start + 1, size))
 
 
 def index_keys(line: Column, edits: int) -> list[Column]:
     """Hashes of a line's own segments."""
-    return [_piece(line, n, start, size) for n, (start, size) in enumerate(_segments(F.length(line), edits))]
+    length = F.length(line)
+    return [_piece(line, n, length, start, size) for n, (start, size) in enumerate(_segments(length, edits))]
 
 
 def probe_keys(line: Column, edits: int) -> list[Column]:
     """Hashes of all pieces that can be a whole segment of a line up to ``edits`` characters shorter."""
-    return [_piece(line, n, start + move, size)
+    return [_piece(line, n, F.length(line) - shorter, start + move, size)
             for shorter in range(edits + 1)
             for n, (start, size) in enumerate(_segments(F.length(line) - shorter, edits))
             for move in range(max(-n, shorter - (edits - n)), min(n, shorter + (edits - n)) + 1)]
@@ -113,30 +118,34 @@ def _alike(a: Column, b: Column, edits: int) -> Column:
     return (longer <= edits) & (apart <= 2 * edits - longer)
 
 
-def _lines(docs: DataFrame, ident: str, text: str, min_chars: int) -> DataFrame:
-    """(doc, n, line, line_id) of every line long enough to be compared."""
+def _lines(docs: DataFrame, ident: str, text: str) -> DataFrame:
+    """(doc, n, line, line_id) of every line that isn't blank."""
     return (docs.select(F.xxhash64(ident, text).alias("doc"), F.posexplode(F.split(text, "\n")).alias("n", "line"))
-            .where(F.length("line") >= min_chars).withColumn("line_id", F.xxhash64("line")))
+            .where(F.ltrim("line", F.lit(BLANKS)) != "").withColumn("line_id", F.xxhash64("line")))
+
 
+def distinct_lines(docs: DataFrame, ident: str = "doc_id", text: str = "text", edits: int = MAX_EDITS) -> DataFrame:
+    """One row per distinct line: line_id, the document that keeps it, its count, form and keys.
 
-def distinct_lines(docs: DataFrame, ident: str = "doc_id", text: str = "text", edits: int = MAX_EDITS,
-                   min_chars: int = MIN_CHARS) -> DataFrame:
-    """One row per distinct line: line_id, the document that keeps it, its count, form and keys."""
+    Lines of ``edits`` characters or fewer aren't ``comparable``: only their exact copies are found.
+    """
     line = F.col("line")
     keys = {f"i{i}": k for i, k in enumerate(index_keys(line, edits))}
     keys |= {f"p{i}": k for i, k in enumerate(probe_keys(line, edits))}
-    return (_lines(docs, ident, text, min_chars)
-            .select("line_id", "doc", _form(line).alias("form"), *(k.alias(n) for n, k in keys.items()))
+    return (_lines(docs, ident, text)
+            .select("line_id", "doc", _form(line).alias("form"), (F.length(line) > edits).alias("comparable"),
+                    *(k.alias(n) for n, k in keys.items()))
             .groupBy("line_id").agg(F.min("doc").alias("doc"), F.count("*").alias("copies"),
-                                    *(F.first(n).alias(n) for n in ("form", *keys))))
+                                    *(F.first(n).alias(n) for n in ("form", "comparable", *keys))))
 
 
-def near_lines(docs: DataFrame, lines: DataFrame, ident: str = "doc_id", text: str = "text", edits: int = MAX_EDITS,
-               min_chars: int = MIN_CHARS) -> DataFrame:
+def near_lines(docs: DataFrame, lines: DataFrame, ident: str = "doc_id", text: str = "text",
+               edits: int = MAX_EDITS) -> DataFrame:
     """(line_id, other_id, edits): pairs of different lines within ``edits`` edits, the one to keep first."""
     def exploded(kind: str, name: str) -> DataFrame:
         keys = F.array_distinct(F.array(*(c for c in lines.columns if c[0] == kind and c[1:].isdigit())))
-        return lines.select(F.explode(keys).alias("key"), F.col("line_id").alias(name), F.col("form").alias(f"{name}_form"))
+        return lines.where("comparable").select(
+            F.explode(keys).alias("key"), F.col("line_id").alias(name), F.col("form").alias(f"{name}_form"))
 
     # Lines of one length would meet both ways.
     size = lambda c: F.shiftright(c, 3 * len(LETTERS))
@@ -150,7 +159,7 @@ def near_lines(docs: DataFrame, lines: DataFrame, ident: str = "doc_id", text: s
     wanted = met.select(F.col("a").alias("line_id")).union(met.select("b")).distinct().join(lines.select("line_id", "doc"),
                                                                                        "line_id")
     marks = wanted.select(F.pmod("line_id", F.lit(MARKS)).cast("int").alias("mark")).distinct()
-    texts = (_lines(docs, ident, text, min_chars).withColumn("mark", F.pmod("line_id", F.lit(MARKS)).cast("int"))
+    texts = (_lines(docs, ident, text).withColumn("mark", F.pmod("line_id", F.lit(MARKS)).cast("int"))
              .join(F.broadcast(marks), "mark").join(wanted, ["line_id", "doc"])
              .select("line_id", "doc", "line").dropDuplicates(["line_id"]))
     one, two = (texts.select(*(F.col(c).alias(f"{c}_{side}") for c in texts.columns)) for side in "ab")
@@ -169,23 +178,23 @@ def near_lines(docs: DataFrame, lines: DataFrame, ident: str = "doc_id", text: s
                     F.when(first, F.col("b")).otherwise(F.col("a")).alias("other_id"), "edits"))
 
 
-def repeated_lines(docs: DataFrame, ident: str = "doc_id", text: str = "text", edits: int = MAX_EDITS,
-                   min_chars: int = MIN_CHARS) -> DataFrame:
+def repeated_lines(docs: DataFrame, ident: str = "doc_id", text: str = "text", edits: int = MAX_EDITS) -> DataFrame:
     """(doc, repeated, near): numbers of the lines that another place keeps, for documents with any.
 
     Of equal lines one stays, of lines within ``edits`` edits the one whose
     document comes first; ``near`` counts those that go only for the latter.
     ``doc`` is the hash of a row's id and text: it settles the order, so no
-    source is favoured, and rows alike in both count as one document. Lines
-    under ``min_chars`` characters are left alone. Null and empty texts have no
-    lines. Lines are told apart by a 64-bit hash.
+    source is favoured, and rows alike in both count as one document. Lines of
+    ``edits`` characters or fewer go only as exact copies. Blank lines are left
+    alone. Null and empty texts have no lines. Lines are told apart by a 64-bit
+    hash.
     """
-    lines = stored(distinct_lines(docs, ident, text, edits, min_chars), "lines")
-    near = near_lines(docs, lines, ident, text, edits, min_chars).select(
+    lines = stored(distinct_lines(docs, ident, text, edits), "lines")
+    near = near_lines(docs, lines, ident, text, edits).select(
         F.col("other_id").alias("line_id"), F.lit(True).alias("near")).distinct()
     repeats = stored(lines.select("line_id", F.col("doc").alias("keeper"), "copies").join(near, "line_id", "left")
                      .where("copies > 1 or near"), "repeated-lines")
-    places = (_lines(docs, ident, text, min_chars).select("doc", "n", "line_id").join(repeats, "line_id")
+    places = (_lines(docs, ident, text).select("doc", "n", "line_id").join(repeats, "line_id")
               .groupBy("doc", "line_id").agg(F.collect_set("n").alias("at"), F.first("near").alias("near"),
                                              F.first("keeper").alias("keeper")))
     gone = F.col("near").isNotNull() | (F.col("doc") != F.col("keeper"))
@@ -195,10 +204,10 @@ def repeated_lines(docs: DataFrame, ident: str = "doc_id", text: str = "text", e
                  F.sum(F.when(F.col("near").isNotNull(), F.size("at")).otherwise(0)).alias("near")))
 
 
-def drop_repeated_lines(docs: DataFrame, ident: str = "doc_id", text: str = "text", edits: int = MAX_EDITS,
-                        min_chars: int = MIN_CHARS) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, ident: str = "doc_id", text: str = "text",
+                        edits: int = MAX_EDITS) -> DataFrame:
     """The documents without the lines that ``repeated_lines`` finds; all rows and columns stay."""
-    found = repeated_lines(docs, ident, text, edits, min_chars)
+    found = repeated_lines(docs, ident, text, edits)
     left = F.array_join(F.filter(F.split(text, "\n"), lambda line, n: ~F.array_contains("_repeated", n)), "\n")
     joined = docs.withColumn("_doc", F.xxhash64(ident, text)).join(
         found.select(F.col("doc").alias("_doc"), F.col("repeated").alias("_repeated")), "_doc", "left")

@@ -52,7 +52,7 @@ def test_near_pairs_match_full_comparison(spark):
     _, rows = documents()
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     ids = {r["h"]: r["line"] for r in docs.select(F.explode(F.split("text", "\n")).alias("line")).select(
-        "line", F.xxhash64("line").alias("h")).collect() if len(r["line"]) >= 20}
+        "line", F.xxhash64("line").alias("h")).collect()}
     lines = sorted(ids.values())
     expected = {(a, b): d for n, b in enumerate(lines) for a in lines[:n]
                 if abs(len(a) - len(b)) <= 2 and 0 < (d := distance(a, b)) <= 2}
@@ -68,11 +68,31 @@ def test_every_line_stays_once(spark):
     left = drop_repeated_lines(docs)
     assert left.columns == docs.columns and left.count() == len(rows)
     texts = {r["doc_id"]: r["text"] for r in left.collect()}
-    assert (texts[90], texts[91], texts[92]) == (None, "", "short\nshort")
-    kept = [x for t in texts.values() if t for x in t.split("\n") if len(x) >= 20]
-    before = {x for _, t in rows if t for x in t.split("\n") if len(x) >= 20}
+    assert (texts[90], texts[91], texts[92]) == (None, "", "short")
+    kept = [x for t in texts.values() if t for x in t.split("\n")]
+    before = {x for _, t in rows if t for x in t.split("\n") if x}
     assert len(kept) == len(set(kept))
     # What went is within two edits of another line, and no two lines that stayed are.
     assert all(any(abs(len(x) - len(y)) <= 2 and distance(x, y) <= 2 for y in before - {x}) for x in before - set(kept))
     assert not any(abs(len(x) - len(y)) <= 2 and distance(x, y) <= 2 for i, x in enumerate(kept) for y in kept[:i])
     assert repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_short_lines_stay_once(spark):
+    texts = ["Share.\n\nOK\n7", "OK\n\nShare.\n ", "Share!\n8\n ", "OK\nno\nA line of its own."]
+    left = drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    lines = [x for r in left.collect() for x in r["text"].split("\n")]
+    # Lines of one or two characters go only as exact copies, and blank ones never.
+    assert sorted(x for x in lines if len(x.strip()) in (1, 2)) == ["7", "8", "OK", "no"]
+    assert sum(x.startswith("Share") for x in lines) == 1 and lines.count(" ") == 2
+    assert "A line of its own." in lines
+
+
+def test_near_pairs_of_short_lines_match_full_comparison(spark):
+    rng = random.Random(5)
+    lines = sorted({"".join(rng.choices("abcdefghij", k=rng.randrange(1, 9))) for _ in range(300)})
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    ids = {r["h"]: r["text"] for r in docs.select("text", F.xxhash64("text").alias("h")).collect()}
+    found = {tuple(sorted((ids[r["line_id"]], ids[r["other_id"]]))) for r in near_lines(docs, distinct_lines(docs)).collect()}
+    assert found == {(a, b) for n, b in enumerate(lines) for a in lines[:n]
+                     if min(len(a), len(b)) > 2 and distance(a, b) <= 2} and len(found) > 50
