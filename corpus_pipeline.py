@@ -5,8 +5,9 @@ before it kept. ``run`` writes each stage's result and reads it back before the
 next one starts, so a lost executor repeats one stage at most.
 
 Null texts count as empty. Documents without an id are judged like others but
-never dropped by a stage that names documents by id. Repeated ids share their
-fate. An empty table passes through every stage.
+never dropped by a stage that names documents by id, where repeated ids share
+their fate. Near-duplicates are told apart by row instead, so of rows loaded twice
+one stays. An empty table passes through every stage.
 """
 
 from __future__ import annotations
@@ -37,8 +38,16 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group whose fingerprints are linked, the one with the smallest id."""
-    return _without(docs, simhash.near_duplicates(docs).where("doc_id != component_id"))
+    """Keep one row of each group whose fingerprints are linked, the one with the smallest id.
+
+    Of rows that share this id the one with the smallest hash of its text stays; rows without an id come last.
+    """
+    # Stored, as row numbers may differ each time they are worked out.
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "document-rows")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), "_row")
+    kept = (simhash.near_duplicates(rows, "_row").join(rows.select("_row", order.alias("_order")), "_row")
+            .groupBy("component_id").agg(F.min("_order")["_row"].alias("_row")))
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -33,3 +33,13 @@ def test_odd_rows_pass(spark, sf, stage):
     found = stage(spark, docs, sf)
     assert found.columns[:4] == docs.columns and found.count() >= 1
     assert stage(spark, docs.limit(0), sf).count() == 0
+
+
+def test_one_row_of_each_near_duplicate_group_stays(spark, sf):
+    one = "A plain line about the weather of last week, with rain in the north and sun in the south."
+    two = "Quite another text: how to bake bread from flour, water, salt and a little yeast at home."
+    docs = spark.createDataFrame([(1, one), (1, one), (2, one), (2, two), (None, two), (3, two), (4, None), (4, None)],
+                                 "doc_id long, text string")
+    found = corpus_pipeline.keep_one_near_duplicate(spark, docs, sf)
+    assert found.columns == docs.columns
+    assert sorted(map(tuple, found.collect())) == [(1, one), (2, two), (4, None)]
