@@ -1,8 +1,10 @@
 """Main text of web pages by the distribution of text over line blocks.
 
-Markup is stripped into lines, one per block element. Sums of text length over
-a sliding window of lines rise sharply where the article starts and fall to
-nothing where it ends; everything between such a surge and its dive is kept.
+Markup is stripped into lines, one per block element. Where a page marks its
+article by an article or main element, all lines in it are kept, linked or not.
+On other pages, sums of text length outside links over a sliding window of lines
+rise sharply where the article starts and fall to nothing where it ends;
+everything between such a surge and its dive is kept.
 Containers that never hold article text (menus, footers, forms, adverts,
 comments, scripts) leave empty lines, so their text can't carry a window over
 from the article.
@@ -118,8 +120,9 @@ def main_text(html: str | None) -> str:
     reader.close()
     reader.end_line()
     lines = reader.lines
-    if any(inside for _, _, inside in lines):
-        lines = [x if x[2] else ("", 0, False) for x in lines]
+    marked = [text for text, _, inside in lines if inside]
+    if marked:
+        return "\n".join(marked)
     sizes = [n for _, n, _ in lines] + [0] * WINDOW
     sums = [sum(sizes[i:i + WINDOW]) for i in range(len(lines))]
     if not any(sums):

@@ -17,6 +17,14 @@ def test_article_without_its_surroundings():
     assert main_text(page) == f"Title & more\nFirst part, été.\n{LONG}\nOne\nTwo\nEnd."
 
 
+def test_linked_lines_of_an_article_stay():
+    links = "".join(f'<li><a href="/{i}">Source {i}</a></li>' for i in range(4))
+    for tag in ("article", "main"):
+        page = f"""<body><p>{LONG} outside</p><{tag}><h1><a href="/">Headline</a></h1><p>{LONG}</p><ul>{links}</ul>
+        <h2>Note</h2><p>Short end.</p></{tag}></body>"""
+        assert main_text(page) == f"Headline\n{LONG}\nSource 0\nSource 1\nSource 2\nSource 3\nNote\nShort end."
+
+
 def test_page_without_article_element():
     menu = "".join(f'<li><a href="/{i}">Entry {i}</a></li>' for i in range(9))
     page = f"<body><ul>{menu}</ul><div><h1>Title</h1><p>{LONG}</p><p>Short.</p><p>{LONG}</p></div><ul>{menu}</ul></body>"
