@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import (decontamination, embedding_dedup, language_model, line_dedup, mixing, page_text, personal_data, quality,
-               simhash, toxicity)
+from . import (decontamination, embedding_dedup, filter_audit, language_model, line_dedup, mixing, page_text,
+               personal_data, quality, simhash, token_counts, toxicity)
 
 
 def _remainder(n: int):
@@ -84,3 +86,37 @@ def document_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     return (sizes.join(found, "doc", "left")
             .select("doc_id", "n_lines", F.coalesce(F.size("repeated"), F.lit(0)).alias("n_repeated"),
                     F.coalesce("near", F.lit(0)).cast("int").alias("n_near"), "repeated"))
+
+
+def document_filter_audit(spark: SparkSession, root: str) -> DataFrame:
+    """What five document filters remove in every order they could be applied in, per source."""
+    return filter_audit.audit_filters(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def document_token_counts(spark: SparkSession, root: str, tokenizer: str | None = None, limit: int = 1024) -> DataFrame:
+    """Tokens of every document and whether they exceed a model's window.
+
+    ``tokenizer`` defaults to the byte-level pair encoding in the folder that TOKENIZER_DIR names.
+    """
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return (token_counts.count_tokens(read_table(spark, root, "documents"), path)
+            .withColumn("over_limit", F.col("n_tokens") > limit))
+
+
+def run_digests(found: DataFrame) -> DataFrame:
+    """Per document of ``periodic_runs`` the number of runs, the one that repeats most often, and digests of the results.
+
+    Ties go to the earlier run, then to the shorter period; without a run its columns are null.
+    """
+    def more(best, run):
+        # Lengths over periods are compared exactly, by their cross products.
+        ahead = best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"])
+        return F.when(ahead, run).otherwise(best)
+
+    line = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    best = F.aggregate("runs", F.lit(None).cast("struct<start:bigint,length:bigint,period:bigint>"), more)
+    return (found.withColumn("best", best)
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+                    F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+                    F.sha2(F.array_join(line, ""), 256).alias("runs_sha256"),
+                    F.sha2("collapsed", 256).alias("collapsed_sha256")))
