@@ -4,10 +4,14 @@ Long texts are encoded in overlapping chunks. Where both chunks of an overlap
 begin a word at the same place, the rest of the text splits alike from there on,
 whatever came before: the counts are spliced at that place. An overlap without
 such a place, as inside one endless word, is widened until it has one.
+
+Shorter texts are cut where white space follows anything else, which always begins a
+word too, and each distinct piece is encoded once.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +24,11 @@ from ..session import ship_package
 
 CHUNK = 1 << 16
 OVERLAP = 1 << 8
-BATCH_CHARS = 1 << 20
+REMEMBERED = 1 << 19
+
+# Unicode's white space.
+BLANK = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+PIECES = re.compile(f"[{BLANK}]*[^{BLANK}]+|[{BLANK}]+")
 
 
 def _word_starts(tokenizer: Tokenizer, text: str) -> tuple[np.ndarray, np.ndarray, int]:
@@ -59,16 +67,25 @@ def count_spliced(tokenizer: Tokenizer, text: str, chunk: int = CHUNK, overlap:
     return total + size - (int(before[at]) if len(before) else 0)
 
 
-def _batches(texts: list[str]) -> Iterator[list[str]]:
-    held, size = [], 0
-    for text in texts:
-        if held and size + len(text) > BATCH_CHARS:
-            yield held
-            held, size = [], 0
-        held.append(text)
-        size += len(text)
-    if held:
-        yield held
+class PieceCounts:
+    """Tokens of texts that are cut before white space, with a bounded memory of the pieces met."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+        self.known: dict[str, int] = {}
+        added = tokenizer.get_added_tokens_decoder().values()
+        self.cut = PIECES.findall if not any(t.lstrip or t.rstrip or re.search(f"[{BLANK}]", t.content) for t in added) \
+            else lambda text: [text]
+
+    def __call__(self, text: str) -> int:
+        pieces = self.cut(text)
+        new = [p for p in set(pieces) if p not in self.known]
+        if new:
+            if len(self.known) > REMEMBERED:
+                self.known, new = {}, list(set(pieces))
+            found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+            self.known.update(zip(new, map(len, found)))
+        return sum(map(self.known.__getitem__, pieces))
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, ident: str = "doc_id", text: str = "text", chunk: int = CHUNK,
@@ -91,17 +108,11 @@ def count_tokens(docs: DataFrame, tokenizer: str, ident: str = "doc_id", text: s
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
         encoder = Tokenizer.from_str(definition.value)
+        pieces = PieceCounts(encoder)
         for batch in batches:
-            texts = [t.as_py() or "" for t in batch.column(2)]
-            counts = np.zeros(len(texts), dtype=np.int64)
-            short = [i for i, t in enumerate(texts) if len(t) <= chunk]
-            found = (len(e) for part in _batches([texts[i] for i in short])
-                     for e in encoder.encode_batch_fast(part, add_special_tokens=False))
-            counts[short] = np.fromiter(found, dtype=np.int64, count=len(short))
-            for i, t in enumerate(texts):
-                if len(t) > chunk:
-                    counts[i] = count_spliced(encoder, t, chunk, overlap)
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(counts)],
+            texts = (t.as_py() or "" for t in batch.column(2))
+            counts = [count_spliced(encoder, t, chunk, overlap) if len(t) > chunk else pieces(t) for t in texts]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(counts, type=pa.int64())],
                                              [ident, "n_bytes", "n_tokens"])
 
     return docs.select(F.col(ident).cast("long").alias(ident),

@@ -6,10 +6,10 @@ import random
 import pytest
 from tokenizers import Tokenizer
 
-from orrery.llm.token_counts import count_spliced, count_tokens
+from orrery.llm.token_counts import PieceCounts, count_spliced, count_tokens
 
 PIECES = ["hello", " ", "  ", "\n", "\n\n", "don't", "'s", "1234", "é", "日本語", "<|endoftext|>", "<|endof", "text|>", "!!",
-          "a" * 90, " " * 70, "\t", " ", "😀"]
+          "a" * 90, " " * 70, "\t", "\u2003", "\x1c", "\x85", "😀"]
 
 
 @pytest.fixture(scope="module")
@@ -29,6 +29,13 @@ def test_chunks_give_the_count_of_the_whole(path, chunk, overlap):
         assert count_spliced(whole, text, chunk, overlap) == len(whole.encode(text, add_special_tokens=False)), text
 
 
+def test_pieces_give_the_count_of_the_whole(path):
+    whole = Tokenizer.from_file(path)
+    count = PieceCounts(whole)
+    for text in texts():
+        assert count(text) == len(whole.encode(text, add_special_tokens=False)), text
+
+
 def test_rows_keep_nulls_repeats_and_clashing_columns(spark, path):
     rows = [(i, t, "x") for i, t in enumerate(texts())] + [(None, "one two", "x"), (7, None, "x"), (7, None, "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_tokens string")
