@@ -120,3 +120,18 @@ def exact_quantiles(df: DataFrame, col: str, probs: list[float]) -> list[float |
     value = values_at(hist, {f(h) for h in places for f in (math.floor, math.ceil)})
     hist.unpersist()
     return [value[math.floor(h)] + (h - math.floor(h)) * (value[math.ceil(h)] - value[math.floor(h)]) for h in places]
+
+
+def consecutive_ids(df: DataFrame, mark: str, out: str) -> DataFrame:
+    """Numbers from 0 without gaps, and without bringing the rows in order.
+
+    ``mark`` must have been written with the rows from ``monotonically_increasing_id``: its upper
+    bits name the task, its lower 33 bits count the task's rows.
+    """
+    task = F.shiftright(F.col(mark), 33)
+    before = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = df.groupBy(task.alias("_task")).agg(F.count(F.lit(1)).alias("_n")).select(
+        "_task", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    inside = F.col(mark).bitwiseAND((1 << 33) - 1)
+    return (df.withColumn("_task", task).join(offsets, "_task")
+            .withColumn(out, (F.col("_offset") + inside).cast("long")).drop("_task", "_offset", mark))
