@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from ..functions.stats import chi2_pvalue
 from ..functions.strings import norm_lower
 from ..operators import forecast as FC
-from ..session import job_folder
+from ..session import job_folder, ship_package
 from ..sources.layers import input_version, layer
+from ..sources.sinks import side_table
 from ..sources.tables import read_table
 
 ORIGIN = "2021-01-01"
@@ -393,42 +394,86 @@ def stationarity_tests(spark: SparkSession, root: str) -> DataFrame:
                             "critical_5pct double, stationary_at_5pct boolean")
 
 
+def _batched(s: Series, fn, schema: str, most: int = 8) -> DataFrame:
+    """Run ``fn(names, y)`` on batches of about ``most`` series, which share the cost of NumPy's calls."""
+    ship_package(s.spark)
+    batches = s.monthly.select("series").distinct().count() // most + 1
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        wide = pdf.pivot(index="series", columns="t", values="y").sort_index(axis=1)
+        rows = [row for at in range(0, len(wide), most)
+                for row in fn(list(wide.index[at:at + most]), wide.to_numpy(dtype="float64")[at:at + most])]
+        return pd.DataFrame(rows, columns=[c.split()[0] for c in schema.split(", ")])
+
+    batch = F.pmod(F.xxhash64("series"), F.lit(batches))
+    return s.monthly.select("series", "t", "y", batch.alias("batch")).groupBy("batch").applyInPandas(run, schema)
+
+
 def arima_forecasts(spark: SparkSession, root: str) -> DataFrame:
     """ARIMA (p, q ≤ 3, d ≤ 2) and seasonal ARIMA (p, q ≤ 2; d, P, D, Q ≤ 1; period 12) per series.
 
     Every order is fitted on the inner train and scored on validation; orders
     are ranked per family by validation MAE, then AIC. The best order of each
     family is refitted on the outer train and its test-year MAE reported.
-    Failed fits are left out of the ranking.
     """
-    from ..operators.timeseries import arima_forecast, arima_orders, sarima_orders
-    s = Series(spark, root)
+    from ..operators.timeseries import arima_fit, arima_orders, sarima_orders
 
-    def fit(key, y):
-        inner, valid = y[:INNER_END + 1], y[INNER_END + 1:INNER_END + 1 + HORIZON]
-        outer, test = y[:OUTER_END + 1], y[OUTER_END + 1:OUTER_END + 1 + HORIZON]
+    def fit(names: list[str], y: np.ndarray) -> list[tuple]:
+        valid, test = (y[:, end + 1:end + 1 + HORIZON] for end in (INNER_END, OUTER_END))
         rows = []
         for family, orders in (("arima", arima_orders()), ("sarima", sarima_orders())):
-            scored = []
-            for o in orders:
-                try:
-                    r = arima_forecast(inner, o, len(valid))
-                except (np.linalg.LinAlgError, ValueError):
-                    r = None
-                if r is None or not np.all(np.isfinite(r[0])):
-                    continue
-                scored.append((float(np.mean(np.abs(r[0] - valid))), r[1], o))
-            scored.sort(key=lambda x: (x[0], x[1]))
-            for rank, (mae, aic, o) in enumerate(scored, start=1):
-                test_mae = None
-                if rank == 1:
-                    rt = arima_forecast(outer, o, len(test))
-                    test_mae = None if rt is None else float(np.mean(np.abs(rt[0] - test)))
-                rows.append((key, family, "({},{},{})({},{},{})".format(*o), rank, mae, float(aic), test_mae))
+            fits = [arima_fit(y[:, :INNER_END + 1], o, HORIZON)[:2] for o in orders]
+            mae = np.array([np.abs(f - valid).mean(axis=1) for f, _ in fits])
+            aic = np.array([a for _, a in fits])
+            for i, name in enumerate(names):
+                ranked = np.lexsort((aic[:, i], mae[:, i]))
+                refit = arima_fit(y[i:i + 1, :OUTER_END + 1], orders[ranked[0]], HORIZON)[0]
+                error = float(np.abs(refit - test[i]).mean())
+                rows += [(name, family, "({},{},{})({},{},{})".format(*orders[j]), rank, float(mae[j, i]), float(aic[j, i]),
+                          error if rank == 1 else None) for rank, j in enumerate(ranked, start=1)]
         return rows
 
-    return _grouped(s, fit, "series string, family string, order_label string, rank int, validation_mae double, "
-                            "aic double, test_mae double")
+    return _batched(Series(spark, root), fit, "series string, family string, order_label string, rank int, "
+                                              "validation_mae double, aic double, test_mae double")
+
+
+def smoothing_form_search(spark: SparkSession, root: str) -> DataFrame:
+    """Fifteen forms of exponential smoothing per series, ranked by their error over the validation year.
+
+    The best form's forecasts of both years are written beside it. Forms with multiplied
+    seasons are left out for series with a month without plays before the test year.
+    """
+    from ..operators.smoothing import FORMS, fit_form
+
+    def fit(names: list[str], y: np.ndarray) -> list[tuple]:
+        valid, test = (y[:, end + 1:end + 1 + HORIZON] for end in (INNER_END, OUTER_END))
+        rows = []
+        for form in FORMS:
+            own = np.flatnonzero((y[:, :OUTER_END + 1] > 0).all(axis=1) | (not form.multiplied))
+            if not len(own):
+                continue
+            sse, ahead = fit_form(form, y[own, :INNER_END + 1], HORIZON)
+            _, later = fit_form(form, y[own, :OUTER_END + 1], HORIZON)
+            for j, i in enumerate(own):
+                rows.append((names[i], form.name, float(sse[j]), float(np.abs(ahead[j] - valid[i]).mean()),
+                             float(np.abs(later[j] - test[i]).mean()), ahead[j].tolist(), later[j].tolist()))
+        return rows
+
+    s = Series(spark, root)
+    fits = s._layer("smoothing-forms", lambda: _batched(
+        s, fit, "series string, form string, sse double, validation_mae double, test_mae double, "
+                "validation array<double>, test array<double>"))
+    ranked = fits.withColumn("form_rank", F.row_number().over(
+        Window.partitionBy("series").orderBy("validation_mae", "form")).cast("int"))
+    stages = F.array(*[F.struct(F.lit(stage).alias("stage"), F.lit(end + 1).alias("first"), F.col(stage).alias("values"))
+                       for stage, end in (("validation", INNER_END), ("test", OUTER_END))])
+    best = (ranked.where("form_rank = 1").select("series", F.col("form").alias("method"), F.explode(stages).alias("f"))
+            .select("series", "method", "f.stage", "f.first", F.posexplode("f.values").alias("h", "forecast"))
+            .withColumn("t", F.col("first") + F.col("h")))
+    actual = s.monthly.select("series", "t", "month_start", F.col("y").cast("double").alias("actual"))
+    side_table(spark, "smoothing_form_search", root, "best_forecasts", best.join(actual, ["series", "t"]).select(
+        "series", "stage", "method", "month_start", "forecast", "actual"))
+    return ranked.select("series", "form", "sse", "validation_mae", "form_rank", "test_mae")
 
 
 def trend_seasonal_forecast(spark: SparkSession, root: str) -> DataFrame:
