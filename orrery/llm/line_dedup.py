@@ -6,8 +6,9 @@ the pieces where a segment of an equally long or slightly shorter line could lie
 Pairs that meet and agree in length and letter counts are verified by a banded
 edit distance whose band fits one machine word. All of it is column expressions.
 
-Exact copies are found for lines of any length. Only the edit join has a least
-length: a line needs a character for each of its segments.
+A line may differ from its copy by one edit for every ``CHARS_PER_EDIT`` characters,
+up to ``MAX_EDITS``: "2019" is no copy of "2020". Exact copies are found for lines of
+any length.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from .tables import stored
 
 MAX_EDITS = 2
+CHARS_PER_EDIT = 10
 # Letters whose counts are compared, the first before texts are at hand: an edit changes two
 # counts by one at most, and one that changes the length only one count.
 LETTERS = "enaitrhdoslucbgm"
@@ -69,6 +71,11 @@ def banded_distance(a: Column, b: Column, edits: int = MAX_EDITS) -> Column:
         lambda s: s["distance"]))
 
 
+def allowed_edits(length: Column, edits: int = MAX_EDITS) -> Column:
+    """Edits by which a line may differ from a copy of this length or longer."""
+    return F.least(F.lit(edits), F.floor(length / CHARS_PER_EDIT).cast("int"))
+
+
 def _segments(length: Column, edits: int) -> list[tuple[Column, Column]]:
     """Start and size of the ``edits`` + 1 segments of a line."""
     edges = [F.floor(length * i / (edits + 1)).cast("int") for i in range(edits + 2)]
@@ -81,17 +88,19 @@ def _piece(line: Column, n: int, length: Column, start: Column, size: Column) ->
 
 
 def index_keys(line: Column, edits: int) -> list[Column]:
-    """Hashes of a line's own segments."""
+    """Hashes of a line's own segments, as many as its length allows edits and one more; nulls in other places."""
     length = F.length(line)
-    return [_piece(line, n, length, start, size) for n, (start, size) in enumerate(_segments(length, edits))]
+    return [F.when(allowed_edits(length, edits) == k, _piece(line, n, length, start, size))
+            for k in range(1, edits + 1) for n, (start, size) in enumerate(_segments(length, k))]
 
 
 def probe_keys(line: Column, edits: int) -> list[Column]:
-    """Hashes of all pieces that can be a whole segment of a line up to ``edits`` characters shorter."""
-    return [_piece(line, n, F.length(line) - shorter, start + move, size)
-            for shorter in range(edits + 1)
-            for n, (start, size) in enumerate(_segments(F.length(line) - shorter, edits))
-            for move in range(max(-n, shorter - (edits - n)), min(n, shorter + (edits - n)) + 1)]
+    """Hashes of all pieces that can be a whole segment of an equally long or slightly shorter line, or null."""
+    return [F.when(allowed_edits(F.length(line) - shorter, edits) == k,
+                   _piece(line, n, F.length(line) - shorter, start + move, size))
+            for k in range(1, edits + 1) for shorter in range(k + 1)
+            for n, (start, size) in enumerate(_segments(F.length(line) - shorter, k))
+            for move in range(max(-n, shorter - (k - n)), min(n, shorter + (k - n)) + 1)]
 
 
 def _count(line: Column, letter: str) -> Column:
@@ -127,25 +136,24 @@ def _lines(docs: DataFrame, ident: str, text: str) -> DataFrame:
 def distinct_lines(docs: DataFrame, ident: str = "doc_id", text: str = "text", edits: int = MAX_EDITS) -> DataFrame:
     """One row per distinct line: line_id, the document that keeps it, its count, form and keys.
 
-    Lines of ``edits`` characters or fewer aren't ``comparable``: only their exact copies are found.
+    Lines too short for an edit have no keys: only their exact copies are found.
     """
     line = F.col("line")
     keys = {f"i{i}": k for i, k in enumerate(index_keys(line, edits))}
     keys |= {f"p{i}": k for i, k in enumerate(probe_keys(line, edits))}
     return (_lines(docs, ident, text)
-            .select("line_id", "doc", _form(line).alias("form"), (F.length(line) > edits).alias("comparable"),
-                    *(k.alias(n) for n, k in keys.items()))
+            .select("line_id", "doc", _form(line).alias("form"), *(k.alias(n) for n, k in keys.items()))
             .groupBy("line_id").agg(F.min("doc").alias("doc"), F.count("*").alias("copies"),
-                                    *(F.first(n).alias(n) for n in ("form", "comparable", *keys))))
+                                    *(F.first(n).alias(n) for n in ("form", *keys))))
 
 
 def near_lines(docs: DataFrame, lines: DataFrame, ident: str = "doc_id", text: str = "text",
                edits: int = MAX_EDITS) -> DataFrame:
-    """(line_id, other_id, edits): pairs of different lines within ``edits`` edits, the one to keep first."""
+    """(line_id, other_id, edits): pairs of different lines within the edits they allow, the one to keep first."""
     def exploded(kind: str, name: str) -> DataFrame:
-        keys = F.array_distinct(F.array(*(c for c in lines.columns if c[0] == kind and c[1:].isdigit())))
-        return lines.where("comparable").select(
-            F.explode(keys).alias("key"), F.col("line_id").alias(name), F.col("form").alias(f"{name}_form"))
+        keys = F.array(*(c for c in lines.columns if c[0] == kind and c[1:].isdigit()))
+        return lines.select(F.explode(F.array_distinct(F.array_compact(keys))).alias("key"),
+                            F.col("line_id").alias(name), F.col("form").alias(f"{name}_form"))
 
     # Lines of one length would meet both ways.
     size = lambda c: F.shiftright(c, 3 * len(LETTERS))
@@ -166,49 +174,74 @@ def near_lines(docs: DataFrame, lines: DataFrame, ident: str = "doc_id", text: s
     apart = sum((F.abs(_count(F.col("line_a"), x) - _count(F.col("line_b"), x)) for x in MORE_LETTERS), F.lit(0))
     pairs = (met.join(one, F.col("a") == F.col("line_id_a")).join(two, F.col("b") == F.col("line_id_b"))
              .withColumn("longer", F.abs(F.length("line_a") - F.length("line_b")))
-             .where((F.col("longer") <= edits) & (apart <= 2 * edits - F.col("longer"))))
+             .withColumn("most", allowed_edits(F.least(F.length("line_a"), F.length("line_b")), edits))
+             .where((F.col("longer") <= F.col("most")) & (apart <= 2 * F.col("most") - F.col("longer"))))
     # Few bytes that mean much work, so they go to a fixed number of tasks.
     pairs = pairs.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     # Stored before it is filtered, or else the distance would be worked out twice.
-    pairs = stored(pairs.select("a", "b", "doc_a", "doc_b", banded_distance(F.col("line_a"), F.col("line_b"), edits)
+    pairs = stored(pairs.select("a", "b", "doc_a", "doc_b", "most", banded_distance(F.col("line_a"), F.col("line_b"), edits)
                                 .alias("edits")), "line-distances")
     first = F.struct("doc_a", "a") < F.struct("doc_b", "b")
-    return (pairs.where(F.col("edits") <= edits)
+    return (pairs.where("edits <= most")
             .select(F.when(first, F.col("a")).otherwise(F.col("b")).alias("line_id"),
                     F.when(first, F.col("b")).otherwise(F.col("a")).alias("other_id"), "edits"))
 
 
+def lines_near_a_kept_one(near: DataFrame) -> DataFrame:
+    """(line_id) of the lines to drop, so that each has a near line that stays and no two that stay are near.
+
+    ``near`` holds pairs (line_id, other_id), the line that comes first in front. A line that
+    no open pair has as its second stays, which settles its partners; that is repeated
+    until no pair is open. The order is a hash, so few rounds are needed.
+    """
+    open_pairs = stored(near.select("line_id", "other_id"), "open-line-pairs")
+    dropped = open_pairs.select("line_id").limit(0)
+    while not open_pairs.isEmpty():
+        seconds = open_pairs.select(F.col("other_id").alias("line_id")).distinct()
+        gone = stored(open_pairs.join(seconds, "line_id", "left_anti")
+                      .select(F.col("other_id").alias("line_id")).distinct(), "near-lines")
+        dropped = dropped.union(gone)
+        open_pairs = stored(open_pairs.join(gone, "line_id", "left_anti")
+                            .join(gone.select(F.col("line_id").alias("other_id")), "other_id", "left_anti")
+                            .select("line_id", "other_id"), "open-line-pairs")
+    return dropped
+
+
 def repeated_lines(docs: DataFrame, ident: str = "doc_id", text: str = "text", edits: int = MAX_EDITS) -> DataFrame:
     """(doc, repeated, near): numbers of the lines that another place keeps, for documents with any.
 
-    Of equal lines one stays, of lines within ``edits`` edits the one whose
-    document comes first; ``near`` counts those that go only for the latter.
-    ``doc`` is the hash of a row's id and text: it settles the order, so no
-    source is favoured, and rows alike in both count as one document. Lines of
-    ``edits`` characters or fewer go only as exact copies. Blank lines are left
-    alone. Null and empty texts have no lines. Lines are told apart by a 64-bit
-    hash.
+    Of equal lines one stays, in the document that comes first. A line that is near
+    another by ``allowed_edits`` goes only if that one stays; ``near`` counts
+    the lines that go for this reason. ``doc`` is the hash of a row's id and text: it settles
+    the order, so no source is favoured, and rows alike in both count as one
+    document. Blank lines are left alone. Null and empty texts have no lines. Lines
+    are told apart by a 64-bit hash.
     """
     lines = stored(distinct_lines(docs, ident, text, edits), "lines")
-    near = near_lines(docs, lines, ident, text, edits).select(
-        F.col("other_id").alias("line_id"), F.lit(True).alias("near")).distinct()
+    near = lines_near_a_kept_one(near_lines(docs, lines, ident, text, edits)).withColumn("near", F.lit(True))
     repeats = stored(lines.select("line_id", F.col("doc").alias("keeper"), "copies").join(near, "line_id", "left")
                      .where("copies > 1 or near"), "repeated-lines")
-    places = (_lines(docs, ident, text).select("doc", "n", "line_id").join(repeats, "line_id")
-              .groupBy("doc", "line_id").agg(F.collect_set("n").alias("at"), F.first("near").alias("near"),
-                                             F.first("keeper").alias("keeper")))
-    gone = F.col("near").isNotNull() | (F.col("doc") != F.col("keeper"))
-    return (places.withColumn("at", F.when(gone, F.col("at")).otherwise(F.array_remove("at", F.array_min("at"))))
-            .where(F.size("at") > 0).groupBy("doc")
-            .agg(F.array_sort(F.flatten(F.collect_list("at"))).alias("repeated"),
-                 F.sum(F.when(F.col("near").isNotNull(), F.size("at")).otherwise(0)).alias("near")))
+    kept_here = F.col("near").isNull() & (F.col("doc") == F.col("keeper"))
+    # Grouped by document only: a very common line is then free to spread over several tasks of the join.
+    found = (_lines(docs, ident, text).select("doc", "n", "line_id").join(repeats, "line_id").groupBy("doc")
+             .agg(F.collect_set(F.when(~kept_here, F.col("n"))).alias("gone"),
+                  F.array_sort(F.collect_set(F.when(kept_here, F.struct("line_id", "n")))).alias("own"),
+                  F.count_distinct(F.when(F.col("near"), F.col("n"))).alias("near")))
+    # Of a line that this document keeps, all places but the first go.
+    again = F.filter("own", lambda x, i: (i > 0) & (F.get("own", i - 1)["line_id"] == x["line_id"]))
+    repeated = F.array_sort(F.concat("gone", F.transform(again, lambda x: x["n"])))
+    return found.select("doc", repeated.alias("repeated"), "near").where(F.size("repeated") > 0)
 
 
 def drop_repeated_lines(docs: DataFrame, ident: str = "doc_id", text: str = "text",
                         edits: int = MAX_EDITS) -> DataFrame:
     """The documents without the lines that ``repeated_lines`` finds; all rows and columns stay."""
     found = repeated_lines(docs, ident, text, edits)
-    left = F.array_join(F.filter(F.split(text, "\n"), lambda line, n: ~F.array_contains("_repeated", n)), "\n")
-    joined = docs.withColumn("_doc", F.xxhash64(ident, text)).join(
-        found.select(F.col("doc").alias("_doc"), F.col("repeated").alias("_repeated")), "_doc", "left")
-    return joined.withColumn(text, F.when(F.col("_repeated").isNull(), F.col(text)).otherwise(left)).select(docs.columns)
+    # Rows travel as one column, so that no name of theirs can clash.
+    rows = docs.select(F.xxhash64(ident, text).alias("doc"),
+                       F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    value = F.col("row")[text]
+    left = F.array_join(F.filter(F.split(value, "\n"), lambda line, n: ~F.array_contains("repeated", n)), "\n")
+    joined = rows.join(found.select("doc", "repeated"), "doc", "left")
+    changed = F.when(F.col("repeated").isNull(), value).otherwise(left)
+    return joined.select(*(changed.alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns))

@@ -41,6 +41,12 @@ def test_banded_distance_is_exact_within_the_limit(spark):
         assert found.where(f"full <= {edits}").count() > 100
 
 
+def near(a, b):
+    """Whether two lines are copies of each other: one edit for every ten characters of the shorter, two at most."""
+    most = min(2, min(len(a), len(b)) // 10)
+    return abs(len(a) - len(b)) <= most and 0 < distance(a, b) <= most
+
+
 def documents():
     rng = random.Random(2)
     lines = ["".join(rng.choices("abcdefé ", k=rng.randrange(21, 60))) for _ in range(60)]
@@ -55,7 +61,7 @@ def test_near_pairs_match_full_comparison(spark):
         "line", F.xxhash64("line").alias("h")).collect()}
     lines = sorted(ids.values())
     expected = {(a, b): d for n, b in enumerate(lines) for a in lines[:n]
-                if abs(len(a) - len(b)) <= 2 and 0 < (d := distance(a, b)) <= 2}
+                if near(a, b) and (d := distance(a, b))}
     found = {tuple(sorted((ids[r["line_id"]], ids[r["other_id"]]))): r["edits"]
              for r in near_lines(docs, distinct_lines(docs)).collect()}
     assert found == expected and len(found) > 50
@@ -72,27 +78,38 @@ def test_every_line_stays_once(spark):
     kept = [x for t in texts.values() if t for x in t.split("\n")]
     before = {x for _, t in rows if t for x in t.split("\n") if x}
     assert len(kept) == len(set(kept))
-    # What went is within two edits of another line, and no two lines that stayed are.
-    assert all(any(abs(len(x) - len(y)) <= 2 and distance(x, y) <= 2 for y in before - {x}) for x in before - set(kept))
-    assert not any(abs(len(x) - len(y)) <= 2 and distance(x, y) <= 2 for i, x in enumerate(kept) for y in kept[:i])
+    # Each line that went is a copy of one that stayed, and no two lines that stayed are copies.
+    assert all(any(near(x, y) for y in kept) for x in before - set(kept))
+    assert not any(near(x, y) for i, x in enumerate(kept) for y in kept[:i])
     assert repeated_lines(docs.limit(0)).count() == 0
 
 
-def test_short_lines_stay_once(spark):
-    texts = ["Share.\n\nOK\n7", "OK\n\nShare.\n ", "Share!\n8\n ", "OK\nno\nA line of its own."]
-    left = drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+def test_short_lines_go_only_as_exact_copies(spark):
+    own = ["2019", "2020", "The.", "To.", "Mon", "Sun", "cat", "car", "card", "cargo", "yes", "no"]
+    texts = [*own, "Share.\n\nOK\n7", "OK\n\nShare.\n ", "cat\n8\n ", "A line of its own."]
+    left = drop_repeated_lines(spark.createDataFrame([(i, t, "x", "y") for i, t in enumerate(texts)],
+                                                     "doc_id long, text string, _repeated string, repeated string"))
     lines = [x for r in left.collect() for x in r["text"].split("\n")]
-    # Lines of one or two characters go only as exact copies, and blank ones never.
-    assert sorted(x for x in lines if len(x.strip()) in (1, 2)) == ["7", "8", "OK", "no"]
-    assert sum(x.startswith("Share") for x in lines) == 1 and lines.count(" ") == 2
-    assert "A line of its own." in lines
+    assert sorted(x for x in lines if x.strip()) == sorted([*own, "Share.", "OK", "7", "8", "A line of its own."])
+    assert lines.count(" ") == 2
+
+
+def test_a_line_goes_only_for_one_that_stays(spark):
+    # Each line is a copy of its neighbours, but not of those further on.
+    base = "abcdefghijklmnopqrstuvwxyz"
+    chain = [base[:i].upper() + base[i:] for i in range(0, 26, 2)]
+    left = drop_repeated_lines(spark.createDataFrame(list(enumerate(chain)), "doc_id long, text string"))
+    kept = [r["text"] for r in left.collect() if r["text"]]
+    assert all(x in kept or any(near(x, y) for y in kept) for x in chain)
+    assert not any(near(x, y) for x in kept for y in kept)
 
 
 def test_near_pairs_of_short_lines_match_full_comparison(spark):
     rng = random.Random(5)
-    lines = sorted({"".join(rng.choices("abcdefghij", k=rng.randrange(1, 9))) for _ in range(300)})
+    lines = {"".join(rng.choices("ab", k=rng.randrange(7, 24))) for _ in range(400)}
+    lines = sorted(lines | {edited(rng, x, 1) for x in lines})
     docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
     ids = {r["h"]: r["text"] for r in docs.select("text", F.xxhash64("text").alias("h")).collect()}
-    found = {tuple(sorted((ids[r["line_id"]], ids[r["other_id"]]))) for r in near_lines(docs, distinct_lines(docs)).collect()}
-    assert found == {(a, b) for n, b in enumerate(lines) for a in lines[:n]
-                     if min(len(a), len(b)) > 2 and distance(a, b) <= 2} and len(found) > 50
+    found = {tuple(sorted((ids[r["line_id"]], ids[r["other_id"]])))
+             for r in near_lines(docs, distinct_lines(docs)).collect()}
+    assert found == {(a, b) for n, b in enumerate(lines) for a in lines[:n] if near(a, b)} and len(found) > 50
