@@ -76,31 +76,25 @@ def allowed_edits(length: Column, edits: int = MAX_EDITS) -> Column:
     return F.least(F.lit(edits), F.floor(length / CHARS_PER_EDIT).cast("int"))
 
 
-def _segments(length: Column, edits: int) -> list[tuple[Column, Column]]:
-    """Start and size of the ``edits`` + 1 segments of a line."""
-    edges = [F.floor(length * i / (edits + 1)).cast("int") for i in range(edits + 2)]
-    return [(a, b - a) for a, b in zip(edges[:-1], edges[1:])]
+def _piece(line: Column, n: int, length: Column, parts: Column, move: int = 0) -> Column:
+    """Hash of the piece where segment ``n`` of ``parts`` of a line of that length may lie; null for ``n`` too high."""
+    start = F.floor(length * n / parts).cast("int")
+    size = F.floor(length * (n + 1) / parts).cast("int") - start
+    piece = F.xxhash64(F.lit(n), length, line.substr(start + (1 + move), size))
+    return piece if n < 2 else F.when(parts > n, piece)
 
 
-def _piece(line: Column, n: int, length: Column, start: Column, size: Column) -> Column:
-    """Hash of a piece as segment ``n`` of a line of that length."""
-    return F.xxhash64(F.lit(n), length, line.substr(start + 1, size))
+def index_keys(line: Column, length: Column, parts: list[Column]) -> list[Column]:
+    """Hashes of a line's own segments; ``parts[s]`` is how many a line has that is ``s`` characters shorter."""
+    return [_piece(line, n, length, parts[0]) for n in range(len(parts))]
 
 
-def index_keys(line: Column, edits: int) -> list[Column]:
-    """Hashes of a line's own segments, as many as its length allows edits and one more; nulls in other places."""
-    length = F.length(line)
-    return [F.when(allowed_edits(length, edits) == k, _piece(line, n, length, start, size))
-            for k in range(1, edits + 1) for n, (start, size) in enumerate(_segments(length, k))]
-
-
-def probe_keys(line: Column, edits: int) -> list[Column]:
-    """Hashes of all pieces that can be a whole segment of an equally long or slightly shorter line, or null."""
-    return [F.when(allowed_edits(F.length(line) - shorter, edits) == k,
-                   _piece(line, n, F.length(line) - shorter, start + move, size))
-            for k in range(1, edits + 1) for shorter in range(k + 1)
-            for n, (start, size) in enumerate(_segments(F.length(line) - shorter, k))
-            for move in range(max(-n, shorter - (k - n)), min(n, shorter + (k - n)) + 1)]
+def probe_keys(line: Column, length: Column, parts: list[Column]) -> list[Column]:
+    """Hashes of all pieces that can be a whole segment of an equally long or slightly shorter line."""
+    edits = len(parts) - 1
+    return [_piece(line, n, length - shorter, parts[shorter], move)
+            for shorter in range(edits + 1) for n in range(edits + 1)
+            for move in range(max(-n, shorter - (edits - n)), min(n, shorter + (edits - n)) + 1)]
 
 
 def _count(line: Column, letter: str) -> Column:
@@ -136,15 +130,19 @@ def _lines(docs: DataFrame, ident: str, text: str) -> DataFrame:
 def distinct_lines(docs: DataFrame, ident: str = "doc_id", text: str = "text", edits: int = MAX_EDITS) -> DataFrame:
     """One row per distinct line: line_id, the document that keeps it, its count, form and keys.
 
-    Lines too short for an edit have no keys: only their exact copies are found.
+    Lines too short for an edit aren't ``comparable``: only their exact copies are found.
     """
-    line = F.col("line")
-    keys = {f"i{i}": k for i, k in enumerate(index_keys(line, edits))}
-    keys |= {f"p{i}": k for i, k in enumerate(probe_keys(line, edits))}
-    return (_lines(docs, ident, text)
-            .select("line_id", "doc", _form(line).alias("form"), *(k.alias(n) for n, k in keys.items()))
+    line, length, parts = F.col("line"), F.col("size"), [F.col(f"parts{i}") for i in range(edits + 1)]
+    keys = {f"i{i}": k for i, k in enumerate(index_keys(line, length, parts))}
+    keys |= {f"p{i}": k for i, k in enumerate(probe_keys(line, length, parts))}
+    # Lengths and parts are columns of their own, or else each key would work them out anew.
+    sized = _lines(docs, ident, text).withColumn("size", F.length("line"))
+    sized = sized.select("*", *(F.greatest(allowed_edits(length - i, edits) + 1, F.lit(1)).alias(f"parts{i}")
+                                for i in range(edits + 1)))
+    return (sized.select("line_id", "doc", _form(line).alias("form"), (allowed_edits(length, edits) > 0).alias("comparable"),
+                         *(k.alias(n) for n, k in keys.items()))
             .groupBy("line_id").agg(F.min("doc").alias("doc"), F.count("*").alias("copies"),
-                                    *(F.first(n).alias(n) for n in ("form", *keys))))
+                                    *(F.first(n).alias(n) for n in ("form", "comparable", *keys))))
 
 
 def near_lines(docs: DataFrame, lines: DataFrame, ident: str = "doc_id", text: str = "text",
@@ -152,8 +150,8 @@ def near_lines(docs: DataFrame, lines: DataFrame, ident: str = "doc_id", text: s
     """(line_id, other_id, edits): pairs of different lines within the edits they allow, the one to keep first."""
     def exploded(kind: str, name: str) -> DataFrame:
         keys = F.array(*(c for c in lines.columns if c[0] == kind and c[1:].isdigit()))
-        return lines.select(F.explode(F.array_distinct(F.array_compact(keys))).alias("key"),
-                            F.col("line_id").alias(name), F.col("form").alias(f"{name}_form"))
+        return lines.where("comparable").select(F.explode(F.array_distinct(F.array_compact(keys))).alias("key"),
+                                                F.col("line_id").alias(name), F.col("form").alias(f"{name}_form"))
 
     # Lines of one length would meet both ways.
     size = lambda c: F.shiftright(c, 3 * len(LETTERS))
