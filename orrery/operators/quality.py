@@ -149,6 +149,30 @@ def reconcile(a: DataFrame, b: DataFrame, key: list[str], table: str, tol: float
     return diffs.unionByName(missing).select(F.lit(table).alias("table_name"), "*")
 
 
+def row_difference(a: DataFrame, b: DataFrame, buckets: int = 4096) -> DataFrame:
+    """Distinct rows whose number of copies differs between two tables, with both numbers.
+
+    Rows are equal if all columns are; null equals only null. Each table is first summed up
+    by buckets of row fingerprints, and only rows of buckets that differ are grouped and compared.
+    """
+    columns = a.columns
+    cells = [F.col(f"`{c}`") for c in columns]
+    # A hash passes over nulls, so where they are is hashed too.
+    mark = F.xxhash64(*cells, *[c.isNull() for c in cells])
+
+    def summed(df: DataFrame, name: str) -> DataFrame:
+        return (df.select(mark.alias("m")).groupBy(F.pmod("m", F.lit(buckets)).alias("bucket"))
+                .agg(F.struct(F.count(F.lit(1)), F.sum(F.col("m").cast("decimal(38,0)")),
+                              F.bit_xor("m")).alias(name)))
+
+    differ = (summed(a, "x").join(summed(b, "y"), "bucket", "full").where(~F.col("x").eqNullSafe(F.col("y")))
+              .select(F.col("bucket").alias("_bucket")))
+    sides = (a.select(*cells, F.lit(1).alias("_1"), F.lit(0).alias("_2"))
+             .unionByName(b.select(*cells, F.lit(0).alias("_1"), F.lit(1).alias("_2"))))
+    return (sides.join(F.broadcast(differ), F.pmod(mark, F.lit(buckets)) == F.col("_bucket"), "left_semi").groupBy(*cells)
+            .agg(F.sum("_1").alias("copies_1"), F.sum("_2").alias("copies_2")).where("copies_1 != copies_2"))
+
+
 def risk_stack(df: DataFrame, rules: dict, amount: str | None = None, period: str | None = None) -> DataFrame:
     """Count how many risk conditions each row meets, and per period and count the rows and amount at stake.
 

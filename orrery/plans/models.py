@@ -128,17 +128,30 @@ def classifier_margin_review(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- yearly-plan propensity
 
-def subscribe_propensity(spark: SparkSession, root: str) -> DataFrame:
-    """Class-weighted logistic model of choosing the yearly plan, with a cut-off tuned for positive F1."""
+def propensity_rows(spark: SparkSession, root: str) -> DataFrame:
+    """One row per user of the experiment: whether they took the yearly plan, and what may tell."""
     u = _once(spark, root, "experiment_users", lambda: Experiment(spark, root).users)
     age = F.when(F.col("birth_year") >= 1920, F.lit(2026) - F.col("birth_year"))
     g = F.lower(F.trim("gender"))
-    d = u.select("user_id", "ab_group", F.when(g.isin("f", "female"), "F").when(g.isin("m", "male"), "M")
-                 .otherwise("unknown").alias("gender_code"), F.coalesce(age, F.lit(-1)).cast("double").alias("age"),
-                 age.isNull().cast("double").alias("age_missing"),
-                 F.col("visits").cast("double"), F.col("monthly_clicks").cast("double"),
-                 F.col("yearly_clicks").cast("double"),
-                 (F.col("converted") & (F.col("plan") == "yearly")).alias("label"))
+    return u.select("user_id", "ab_group", F.when(g.isin("f", "female"), "F").when(g.isin("m", "male"), "M")
+                    .otherwise("unknown").alias("gender_code"), F.coalesce(age, F.lit(-1)).cast("double").alias("age"),
+                    age.isNull().cast("double").alias("age_missing"),
+                    F.col("visits").cast("double"), F.col("monthly_clicks").cast("double"),
+                    F.col("yearly_clicks").cast("double"),
+                    (F.col("converted") & (F.col("plan") == "yearly")).alias("label"))
+
+
+def propensity_features() -> list:
+    """Steps that turn ``propensity_rows`` into a feature vector."""
+    return [StringIndexer(inputCols=["ab_group", "gender_code"], outputCols=["arm_i", "gender_i"], handleInvalid="keep"),
+            OneHotEncoder(inputCols=["arm_i", "gender_i"], outputCols=["arm_v", "gender_v"]),
+            VectorAssembler(inputCols=["arm_v", "gender_v", "age", "age_missing", "visits", "monthly_clicks",
+                                       "yearly_clicks"], outputCol="features")]
+
+
+def subscribe_propensity(spark: SparkSession, root: str) -> DataFrame:
+    """Class-weighted logistic model of choosing the yearly plan, with a cut-off tuned for positive F1."""
+    d = propensity_rows(spark, root)
     from pyspark.sql import Window
     w = Window.partitionBy("label").orderBy(F.md5(F.col("user_id").cast("string")), "user_id")
     d = d.withColumn("in_test", F.row_number().over(w) % 5 == 0)
@@ -148,10 +161,7 @@ def subscribe_propensity(spark: SparkSession, root: str) -> DataFrame:
     weight = F.when(F.col("label"), F.lit(n / (2.0 * max(counts.get(True, 0), 1)))) \
         .otherwise(F.lit(n / (2.0 * max(counts.get(False, 0), 1))))
     pipe = Pipeline(stages=[
-        StringIndexer(inputCols=["ab_group", "gender_code"], outputCols=["arm_i", "gender_i"], handleInvalid="keep"),
-        OneHotEncoder(inputCols=["arm_i", "gender_i"], outputCols=["arm_v", "gender_v"]),
-        VectorAssembler(inputCols=["arm_v", "gender_v", "age", "age_missing", "visits", "monthly_clicks", "yearly_clicks"],
-                        outputCol="features"),
+        *propensity_features(),
         LogisticRegression(featuresCol="features", labelCol="y", weightCol="w", maxIter=100, regParam=0.01)])
     prep = lambda x: x.withColumn("y", F.col("label").cast("double")).withColumn("w", weight)
     model = pipe.fit(prep(train))

@@ -5,11 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
-# Encodings tried in order for exported Korean CSV files.
-DEFAULT_ENCODINGS = ("utf-8-sig", "cp949", "euc-kr")
+from ..session import ship_package
+
+# Encodings tried in order for exported CSV files.
+ENCODINGS = ("utf-8", "cp949")
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -21,34 +24,74 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
     return df.withColumnRenamed(first, first.lstrip("﻿")) if first.startswith("﻿") else df
 
 
-def read_csv_any_encoding(spark: SparkSession, path: str, encodings: Sequence[str] = DEFAULT_ENCODINGS) -> DataFrame:
-    """CSV files decoded with the first encoding that decodes each file, one row per data line.
+def file_encodings(spark: SparkSession, path: str, encodings: Sequence[str] = ENCODINGS) -> DataFrame:
+    """(file, encoding, header): for each file the first encoding that decodes all of it, null if none does.
+
+    Lines are checked where they are read, so no file has to fit into a task. That is
+    right for encodings in which a line feed is never part of another character, as it is in UTF-8
+    and the East Asian code pages. ``header`` is the first line as bytes.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("value").cast("binary").alias("line"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"))
+
+    @F.pandas_udf(ArrayType(BooleanType()))
+    def decodes(lines: pd.Series) -> pd.Series:
+        def one(line: bytes, encoding: str) -> bool:
+            try:
+                bytes(line).decode(encoding)
+            except UnicodeDecodeError:
+                return False
+            return True
+
+        return lines.map(lambda line: [one(line, e) for e in encodings])
+
+    found = lines.select("file", "line", "place", decodes("line").alias("ok")).groupBy("file").agg(
+        *[F.bool_and(F.col("ok")[i]).alias(f"ok{i}") for i in range(len(encodings))],
+        F.min_by("line", "place").alias("header"))
+    first = F.coalesce(*[F.when(F.col(f"ok{i}"), F.lit(e)) for i, e in enumerate(encodings)])
+    return found.select("file", first.alias("encoding"), "header")
 
-    Files are read whole as binary by Spark, decoded inside the tasks, and
-    returned as (file_name, line_no, encoding, line); ``from_csv`` or a split
-    turns lines into columns. Decoding a file needs the whole file, so each
-    file is one task.
+
+@F.pandas_udf(StringType())
+def _decoded(text: pd.Series, encoding: pd.Series) -> pd.Series:
+    """Texts whose bytes were read as Latin-1, in their own encoding."""
+    return pd.Series([None if t is None else t.encode("latin-1").decode(e) for t, e in zip(text, encoding)], dtype=object)
+
+
+def read_csv_any_encoding(spark: SparkSession, path: str, schema: str,
+                          encodings: Sequence[str] = ENCODINGS) -> tuple[DataFrame, DataFrame]:
+    """Rows of CSV files whose encodings and column orders differ, and the files that no encoding decodes.
+
+    Each file is read in the first of ``encodings`` that decodes all of it, named in ``source_encoding``.
+    Columns are found by their name in the header, with or without a byte-order mark, and cast to ``schema``; columns
+    that a file lacks are null. Quotes, commas, line breaks and outer spaces inside quoted texts stay; empty text is null.
     """
-    files = spark.read.format("binaryFile").load(path).select(F.col("path").alias("file_name"), "content")
-    encs = list(encodings)
-
-    def decode(batches):
-        for pdf in batches:
-            rows = []
-            for name, blob in zip(pdf["file_name"], pdf["content"]):
-                for enc in encs:
-                    try:
-                        text = bytes(blob).decode(enc)
-                        break
-                    except UnicodeDecodeError:
-                        continue
-                else:
-                    text, enc = bytes(blob).decode("utf-8", errors="replace"), "utf-8-replace"
-                for i, line in enumerate(text.splitlines(), start=1):
-                    rows.append((name, i, enc, line))
-            yield pd.DataFrame(rows, columns=["file_name", "line_no", "encoding", "line"])
-
-    return files.mapInPandas(decode, "file_name string, line_no long, encoding string, line string")
+    ship_package(spark)
+    known = file_encodings(spark, path, encodings)
+    kind = StructType.fromDDL(schema)
+    groups: dict[tuple[str, bytes], list[str]] = {}
+    for r in known.where("encoding is not null").collect():
+        groups.setdefault((r["encoding"], bytes(r["header"])), []).append(r["file"])
+    rows = spark.createDataFrame([], StructType([*kind.fields, StructField("source_encoding", StringType())]))
+    for (encoding, header), files in groups.items():
+        # Other encodings are parsed byte by byte, which Latin-1 stands for, and each text is decoded afterwards.
+        plain = encoding in ("utf-8", "us-ascii")
+        part = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+                .option("encoding", "UTF-8" if plain else "ISO-8859-1")
+                .option("lineSep", "\r\n" if header.endswith(b"\r") else "\n").csv(files))
+        names = {c if plain else c.encode("latin-1").decode(encoding): c for c in part.columns}
+        names = {name.lstrip("\ufeff"): c for name, c in names.items()}
+
+        def cell(field: StructField) -> Column:
+            if field.name not in names:
+                return F.lit(None)
+            text = F.nullif(F.col(f"`{names[field.name]}`"), F.lit(""))
+            return text if plain else _decoded(text, F.lit(encoding))
+
+        rows = rows.unionByName(part.select(*[cell(f).cast(f.dataType).alias(f.name) for f in kind.fields],
+                                            F.lit(encoding).alias("source_encoding")))
+    return rows, known.where("encoding is null").select("file")
 
 
 def read_sheet_export(spark: SparkSession, path: str, names: Sequence[str], sheet: str | None = None,

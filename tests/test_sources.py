@@ -9,22 +9,33 @@ from orrery.sources.sinks import replace_table
 
 def test_csv_readers(spark):
     folder = tempfile.mkdtemp(prefix="csv-")
-    # made-up export with a byte-order mark, a quoted comma and a legacy-encoded twin
+    # made-up export with a byte-order mark and a quoted comma
     with open(os.path.join(folder, "a.csv"), "w", encoding="utf-8-sig") as f:
         f.write('name,amount\n"Kim, J",1\n')
-    with open(os.path.join(folder, "b.csv"), "wb") as f:
-        f.write("이름,금액\n김,2\n".encode("cp949"))
     df = read_csv(spark, os.path.join(folder, "a.csv"))
     assert df.columns == ["name", "amount"] and df.first().name == "Kim, J"
-    lines = {(os.path.basename(r.file_name), r.line_no): r for r in read_csv_any_encoding(spark, folder).collect()}
-    assert lines[("b.csv", 2)].line == "김,2" and lines[("b.csv", 2)].encoding == "cp949"
-    assert lines[("a.csv", 1)].encoding == "utf-8-sig"
     s = read_sheet_export(spark, os.path.join(folder, "a.csv"), ["who", "n"], sheet="usage", snapshot_date="2026-06-30")
     assert s.columns[:2] == ["who", "n"] and s.first().sheet == "usage"
     cat = describe_catalog(spark, {"a": df})
     assert [r.column_name for r in cat.collect()] == ["name", "amount"]
 
 
+def test_csv_files_of_differing_encodings_and_columns(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    # made-up exports; the last one is valid in neither encoding
+    files = {"a.csv": ("\ufeffname,amount\n\" Kim, \"\"J\"\"\r\nJr \",1\n\"\",\n".encode()),
+             "b.csv": "amount,name\n2,김\n3,\"첫줄\n둘째\"\n".encode("cp949"),
+             "c.csv": b"name,amount,more\r\nplain,4,x\r\nlast,5,y\r\n", "d.csv": b"name,amount\n\xff\xff,6\n"}
+    for name, content in files.items():
+        with open(os.path.join(folder, name), "wb") as f:
+            f.write(content)
+    rows, unread = read_csv_any_encoding(spark, folder, "name string, amount long")
+    assert sorted(map(tuple, rows.collect()), key=str) == sorted([
+        (' Kim, "J"\r\nJr ', 1, "utf-8"), (None, None, "utf-8"), ("김", 2, "cp949"), ("첫줄\n둘째", 3, "cp949"),
+        ("plain", 4, "utf-8"), ("last", 5, "utf-8")], key=str)
+    assert [os.path.basename(r["file"]) for r in unread.collect()] == ["d.csv"]
+
+
 def test_cell_parsing(spark):
     df = spark.createDataFrame([(" 2,425 ", "19.0", "2017 (moved 2019)", " - "), ("45.3%", "19.5", "2017.0", ""),
                                 ("x", "-", None, "  a  b ")], "v string, c string, y string, t string")
