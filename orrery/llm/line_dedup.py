@@ -76,23 +76,27 @@ def allowed_edits(length: Column, edits: int = MAX_EDITS) -> Column:
     return F.least(F.lit(edits), F.floor(length / CHARS_PER_EDIT).cast("int"))
 
 
-def _piece(line: Column, n: int, length: Column, parts: Column, move: int = 0) -> Column:
-    """Hash of the piece where segment ``n`` of ``parts`` of a line of that length may lie; null for ``n`` too high."""
-    start = F.floor(length * n / parts).cast("int")
-    size = F.floor(length * (n + 1) / parts).cast("int") - start
-    piece = F.xxhash64(F.lit(n), length, line.substr(start + (1 + move), size))
-    return piece if n < 2 else F.when(parts > n, piece)
+def _cuts(length: Column, edits: int) -> list[Column]:
+    """Starts of segments 0, 1, ... of a line of that length, and its end; segments it has no edits for are empty."""
+    parts = F.greatest(allowed_edits(length, edits) + 1, F.lit(1))
+    return [F.lit(0), *(F.least(F.floor(length * n / parts).cast("int"), length) for n in range(1, edits + 1)), length]
 
 
-def index_keys(line: Column, length: Column, parts: list[Column]) -> list[Column]:
-    """Hashes of a line's own segments; ``parts[s]`` is how many a line has that is ``s`` characters shorter."""
-    return [_piece(line, n, length, parts[0]) for n in range(len(parts))]
+def _piece(line: Column, n: int, cuts: list[Column], move: int = 0) -> Column:
+    """Hash of the piece where segment ``n`` of a line with these cuts may lie; null for an empty one after the second."""
+    piece = F.xxhash64(F.lit(n), cuts[-1], line.substr(cuts[n] + (1 + move), cuts[n + 1] - cuts[n]))
+    return piece if n < 2 else F.when(cuts[n] < cuts[-1], piece)
 
 
-def probe_keys(line: Column, length: Column, parts: list[Column]) -> list[Column]:
+def index_keys(line: Column, cuts: list[list[Column]]) -> list[Column]:
+    """Hashes of a line's own segments; ``cuts[s]`` are those of a line that is ``s`` characters shorter."""
+    return [_piece(line, n, cuts[0]) for n in range(len(cuts))]
+
+
+def probe_keys(line: Column, cuts: list[list[Column]]) -> list[Column]:
     """Hashes of all pieces that can be a whole segment of an equally long or slightly shorter line."""
-    edits = len(parts) - 1
-    return [_piece(line, n, length - shorter, parts[shorter], move)
+    edits = len(cuts) - 1
+    return [_piece(line, n, cuts[shorter], move)
             for shorter in range(edits + 1) for n in range(edits + 1)
             for move in range(max(-n, shorter - (edits - n)), min(n, shorter + (edits - n)) + 1)]
 
@@ -132,14 +136,15 @@ def distinct_lines(docs: DataFrame, ident: str = "doc_id", text: str = "text", e
 
     Lines too short for an edit aren't ``comparable``: only their exact copies are found.
     """
-    line, length, parts = F.col("line"), F.col("size"), [F.col(f"parts{i}") for i in range(edits + 1)]
-    keys = {f"i{i}": k for i, k in enumerate(index_keys(line, length, parts))}
-    keys |= {f"p{i}": k for i, k in enumerate(probe_keys(line, length, parts))}
-    # Lengths and parts are columns of their own, or else each key would work them out anew.
+    # Lengths and cuts are columns of their own, or else each key would work them out anew.
     sized = _lines(docs, ident, text).withColumn("size", F.length("line"))
-    sized = sized.select("*", *(F.greatest(allowed_edits(length - i, edits) + 1, F.lit(1)).alias(f"parts{i}")
-                                for i in range(edits + 1)))
-    return (sized.select("line_id", "doc", _form(line).alias("form"), (allowed_edits(length, edits) > 0).alias("comparable"),
+    cuts = {f"cut{s}_{n}": c for s in range(edits + 1) for n, c in enumerate(_cuts(F.col("size") - s, edits))}
+    sized = sized.select("*", *(c.alias(name) for name, c in cuts.items()))
+    line, cuts = F.col("line"), [[F.col(f"cut{s}_{n}") for n in range(edits + 2)] for s in range(edits + 1)]
+    keys = {f"i{i}": k for i, k in enumerate(index_keys(line, cuts))}
+    keys |= {f"p{i}": k for i, k in enumerate(probe_keys(line, cuts))}
+    comparable = allowed_edits(F.col("size"), edits) > 0
+    return (sized.select("line_id", "doc", _form(line).alias("form"), comparable.alias("comparable"),
                          *(k.alias(n) for n, k in keys.items()))
             .groupBy("line_id").agg(F.min("doc").alias("doc"), F.count("*").alias("copies"),
                                     *(F.first(n).alias(n) for n in ("form", "comparable", *keys))))
