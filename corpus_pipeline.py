@@ -4,15 +4,13 @@ Each stage takes (spark, docs, root) and works on all documents that the one
 before it kept. ``run`` writes each stage's result and reads it back before the
 next one starts, so a lost executor repeats one stage at most.
 
-Null texts count as empty. Documents without an id are judged like others but
-never dropped by a stage that names documents by id, where repeated ids share
-their fate. Near-duplicates are told apart by row instead, so of rows loaded twice
-one stays. An empty table passes through every stage.
+Null texts count as empty. Each row is judged by its own text, whether its id is missing or
+repeated. Of rows loaded twice one stays. An empty table passes through every stage.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orrery.llm import decontamination, line_dedup, mixing, quality, simhash
@@ -20,14 +18,23 @@ from orrery.llm.tables import stored
 from orrery.sources.tables import read_table
 
 
+def _key() -> Column:
+    """Names a row by its id and text: rows alike in both share their fate."""
+    return F.xxhash64("doc_id", "text")
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The rows whose key isn't among the ``doc_id``s of ``dropped``."""
+    rows = docs.select(_key().alias("key"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    return rows.join(dropped.select(F.col("doc_id").alias("key")).distinct(), "key", "left_anti").select("row.*")
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop the documents whose quality score lies under the cut-off learnt from ``labels``."""
-    return _without(docs, quality.score_quality(docs, read_table(spark, root, "labels"))
-                    .where(F.col("score") < quality.CUTOFF))
+    labels = (read_table(spark, root, "labels").select("doc_id", "quality")
+              .join(docs.select("doc_id", _key().alias("key")), "doc_id").select(F.col("key").alias("doc_id"), "quality"))
+    scored = quality.score_quality(docs.select(_key().alias("doc_id"), "text"), labels.distinct())
+    return _without(docs, scored.where(F.col("score") < quality.CUTOFF))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -52,7 +59,8 @@ def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, root: str) ->
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop the documents that hold a passage of ``benchmark``."""
-    return _without(docs, decontamination.find_benchmark_passages(docs, read_table(spark, root, "benchmark")))
+    rows = docs.select(_key().alias("doc_id"), "text")
+    return _without(docs, decontamination.find_benchmark_passages(rows, read_table(spark, root, "benchmark")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
