@@ -43,3 +43,12 @@ def test_one_row_of_each_near_duplicate_group_stays(spark, sf):
     found = corpus_pipeline.keep_one_near_duplicate(spark, docs, sf)
     assert found.columns == docs.columns
     assert sorted(map(tuple, found.collect())) == [(1, one), (2, two), (4, None)]
+
+
+def test_each_row_is_judged_by_its_own_text(spark, sf):
+    item = max((r["text"] for r in read_table(spark, sf, "benchmark").collect()), key=len)
+    clean = "A plain note about the harvest, written by hand and kept in a drawer since then."
+    docs = spark.createDataFrame([(None, item, 1), (None, clean, 2), (7, f"Before it. {item}", 3), (7, clean, 4)],
+                                 "doc_id long, text string, key long")
+    found = corpus_pipeline.drop_benchmark_documents(spark, docs, sf)
+    assert found.columns == docs.columns and sorted(r["key"] for r in found.collect()) == [2, 4]
