@@ -113,8 +113,8 @@ def chart_fields(html: str) -> dict:
     for item in page.all("li", "item"):
         link, info = item.first("a"), item.first(cls="info")
         lines = dict(x.text().split(" : ", 1) for x in (info.children("li") if info else []) if " : " in x.text())
-        items.append({"href": link.attrs.get("href") if link else None, "plays": lines.get("Plays"),
-                      "total": lines.get("Total")})
+        items.append({"href": link.attrs.get("href") if link else None, "rank": _text(item.first(cls="rank")),
+                      "plays": lines.get("Plays"), "total": lines.get("Total")})
     return {"count": _text(page.first(cls="count")), "items": items}
 
 
@@ -202,6 +202,45 @@ def chart_faults(pages: DataFrame, page_size: int = 20) -> DataFrame:
     return parts[0].union(parts[1]).union(parts[2]).union(parts[3])
 
 
+def song_runs(pages: DataFrame) -> DataFrame:
+    """Entry, peak, weeks listed, biggest climb and returns of every song of every weekly chart.
+
+    A song listed twice in a week keeps its better rank. It returns when a week is known to have
+    passed without it: one whose pages hold as many distinct songs as they announce.
+    """
+    schema = "count string, items array<struct<href string, rank string>>"
+    keys = {"chart_id": _parameter("chart", "bigint"), "week": _parameter("week", "date"), "page": _parameter("page", "int")}
+    landed = latest_pages(pages, "/weekly", keys).where("chart_id is not null and week is not null").select(
+        "chart_id", "week", F.from_json(chart_json("html"), schema).alias("f"))
+    listed = (landed.select("chart_id", "week", F.explode("f.items").alias("i"))
+              .select("chart_id", "week", F.regexp_extract("i.href", r"[?&]song_id=(\d+)", 1).try_cast("long").alias("song_id"),
+                      _number(F.col("i.rank"), "int").alias("rank")).where("song_id is not null and rank is not null")
+              .groupBy("chart_id", "week", "song_id").agg(F.min("rank").alias("rank")))
+    announced = landed.groupBy("chart_id", "week").agg(
+        F.max(F.regexp_extract("f.count", r"of\s+(\d+)", 1).try_cast("long")).alias("n"))
+    whole = announced.join(listed.groupBy("chart_id", "week").agg(F.count("*").alias("songs")), ["chart_id", "week"]).select(
+        "chart_id", "week", F.coalesce(F.col("songs") == F.col("n"), F.lit(False)).cast("int").alias("whole"))
+    # Whole weeks of the chart up to and including each week; a chart has few weeks.
+    weeks = whole.withColumn("so_far", F.sum("whole").over(Window.partitionBy("chart_id").orderBy("week")))
+
+    run = Window.partitionBy("chart_id", "song_id").orderBy("week")
+    steps = listed.join(weeks, ["chart_id", "week"]).select(
+        "*", F.lag("week").over(run).alias("last_week"), F.lag("rank").over(run).alias("last_rank"),
+        F.lag("so_far").over(run).alias("last_so_far"))
+    climb = F.when((F.date_diff("week", "last_week") == 7) & (F.col("last_rank") > F.col("rank")),
+                   F.col("last_rank") - F.col("rank"))
+    return steps.groupBy("chart_id", "song_id").agg(
+        F.min("week").alias("entry_week"), F.max("week").alias("last_week"), F.count("*").alias("weeks"),
+        F.min("rank").alias("peak_rank"), F.min_by("week", F.struct("rank", "week")).alias("peak_week"),
+        F.max(climb).alias("biggest_climb"),
+        F.count_if(F.col("so_far") - F.col("whole") > F.col("last_so_far")).alias("returns"))
+
+
+def chart_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Each song's history in the landed weekly charts."""
+    return song_runs(read_table(spark, root, "music_pages"))
+
+
 def chart_page_audit(spark: SparkSession, root: str) -> DataFrame:
     """Audit of the landed chart pages; urls that never came through are listed beside it."""
     pages = read_table(spark, root, "music_pages")

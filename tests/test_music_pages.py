@@ -59,3 +59,24 @@ def test_jobs_on_landed_pages(spark, sf):
     assert words.where("high_count + low_count < 2 or abs(high_rate - low_rate - difference) > 1e-9").count() == 0
     assert M.album_dossier(spark, sf).where("score_matches").count() > 0
     assert M.chart_page_audit(spark, sf).count() > 0
+
+
+def test_chart_runs_of_made_up_weeks(spark):
+    """Songs 1 to 4 over six weeks; the third week lacks a card, the fifth never landed."""
+    weeks = {"2025-01-06": (3, [1, 2, 3]), "2025-01-13": (2, [2, 3]), "2025-01-20": (3, [3, 2]),
+             "2025-01-27": (3, [3, 1, 2]), "2025-02-10": (3, [2, 1, 4])}
+    rows = []
+    for n, (week, (count, songs)) in enumerate(weeks.items()):
+        cards = "".join(f'<li class="item"><a href="/song?song_id={s}">x</a><b class="rank">{r}</b></li>'
+                        for r, s in enumerate(songs, 1))
+        html = f'<p class="count">Songs 1-{count} of {count}</p><ul>{cards}<li class="item"><b class="rank">9</b></li></ul>'
+        rows.append((n, f"https://charts.example/weekly?chart=7&week={week}&page=1", dt.datetime(2025, 3, 1), html))
+    rows.append((99, rows[0][1], dt.datetime(2025, 2, 1), "<p>older fetch</p>"))
+    pages = spark.createDataFrame(rows, "page_id long, url string, fetched_at timestamp_ntz, html string")
+    day = dt.date.fromisoformat
+    found = {r["song_id"]: tuple(r)[2:] for r in M.song_runs(pages).collect()}
+    assert found == {
+        1: (day("2025-01-06"), day("2025-02-10"), 3, 1, day("2025-01-06"), None, 1),
+        2: (day("2025-01-06"), day("2025-02-10"), 5, 1, day("2025-01-13"), 1, 0),
+        3: (day("2025-01-06"), day("2025-01-27"), 4, 1, day("2025-01-20"), 1, 0),
+        4: (day("2025-02-10"), day("2025-02-10"), 1, 3, day("2025-02-10"), None, 0)}
