@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from orrery.llm.personal_data import find_personal_data, fixed_spans, luhn, reliabilities, span_text
+from orrery.llm.queries import document_personal_data
 
 PATTERNS = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
             r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"]
@@ -49,3 +50,12 @@ def test_table_form(spark):
     assert spans[4][0] == "card:5:24" and spans[None][0] == "ip:0:8"
     assert all(re.fullmatch(r"secret:13:\d+", spans[10 + i][1]) for i in range(60))
     assert find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_counts_by_kind(spark, tmp_path):
+    texts = ["10.0.0.1 and 10.0.0.2, card 4111 1111 1111 1111", "+1 (555) 010-0199", "ann@mail.example.org, 10.0.0.1", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = document_personal_data(spark, str(tmp_path)).orderBy("doc_id")
+    counts = [tuple(r) for r in found.select("n_email", "n_ip", "n_card", "n_phone").collect()]
+    assert counts == [(0, 2, 1, 0), (0, 0, 0, 1), (1, 1, 0, 0), (0, 0, 0, 0)]
