@@ -1,7 +1,9 @@
 """Streaming jobs over landed play and event files.
 
-Each job reads its table as a file stream (one micro-batch per arriving
-file, declared schema) and processes micro-batches with ``foreachBatch``.
+Each job reads its table as a file stream (declared schema) and processes
+micro-batches with ``foreachBatch``. A batch takes at least a quarter of all
+files there are, so looking up the keys of earlier batches stays in proportion
+to the input, however many files wait.
 Every batch writes only under ``batch_id=<n>`` with overwrite, and
 deduplicates keys against batches before it, so a batch replayed after a
 restart rewrites exactly the same rows: the checkpoint gives exactly-once
@@ -11,7 +13,9 @@ tables back, so they do not depend on how the stream was cut into batches.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,13 +35,19 @@ TEXT_FIELDS = ["page", "banner_id", "source", "badge", "query", "plan", "variant
 INT_FIELDS = ["banner_index", "card_index", "depth_pct", "dwell_ms", "song_id"]
 
 
-def file_stream(spark: SparkSession, folder: str, name: str, schema: str, files_per_batch: int = 1) -> DataFrame:
+def file_stream(spark: SparkSession, folder: str, name: str, schema: str, max_batches: int = 4) -> DataFrame:
     """Tables ``<name>*.parquet`` in ``folder`` as a stream of files, oldest first, with a declared schema.
 
-    A table may be one file or a folder of part files.
+    A table may be one file or a folder of part files. All files together make
+    at most ``max_batches`` micro-batches.
     """
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(f"{folder.rstrip('/')}/{name}*.parquet"))
+    path = f"{folder.rstrip('/')}/{name}*.parquet"
+    try:
+        files = len(spark.read.schema(schema).parquet(path).inputFiles())
+    except AnalysisException:  # nothing has landed yet
+        files = 0
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max(1, -(-files // max_batches)))
+            .parquet(path))
 
 
 def run_to_end(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> None:
@@ -56,6 +66,9 @@ def earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
+    """Write one batch's rows; each partition's rows are gathered first, so it gets few files, more only if it is large."""
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -69,6 +82,23 @@ def read_landed(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+@contextmanager
+def new_rows(spark: SparkSession, batch: DataFrame, key: str, paths: list[str], batch_id: int) -> Iterator[DataFrame]:
+    """One row per key of the batch, without keys that earlier batches already landed.
+
+    The rows are kept while the batch is handled, as several tables are written from them.
+    """
+    b = batch.dropDuplicates([key])
+    landed = [prev.select(key) for p in paths if (prev := earlier(spark, p, batch_id)) is not None]
+    if landed:
+        b = b.join(reduce(DataFrame.unionAll, landed), key, "left_anti")
+    b = b.persist()
+    try:
+        yield b
+    finally:
+        b.unpersist()
+
+
 def new_keys(spark: SparkSession, batch: DataFrame, key: str, paths: list[str], batch_id: int) -> DataFrame:
     """One row per key of the batch, without keys that earlier batches already landed."""
     b = batch.dropDuplicates([key])
@@ -130,7 +160,10 @@ def event_log_ingest(spark: SparkSession, root: str, source: str | None = None)
     clean_p, bad_p = f"{base}/clean", f"{base}/quarantine"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        b = new_keys(spark, batch, "event_id", [clean_p, bad_p], batch_id)
+        with new_rows(spark, batch, "event_id", [clean_p, bad_p], batch_id) as b:
+            land(b, batch_id)
+
+    def land(b: DataFrame, batch_id: int) -> None:
         reason = (F.when(~is_object(payload(F.col("props"))), "unparseable_props")
                   .when(~F.trim("event_name").isin(*TRACKING_PLAN.keys()), "unknown_event"))
         b = b.withColumn("reason", reason)
