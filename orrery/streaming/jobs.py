@@ -203,9 +203,10 @@ def stream_hourly_song_plays(spark: SparkSession, root: str, source: str | None
                              allowed_hours: int = 24) -> DataFrame:
     """Plays and distinct listeners per song and clock hour of play time, counting arrivals up to a day after the hour.
 
-    Counted rows are landed per batch; a window is appended to the output
-    once arrivals have passed its deadline (end of hour + allowance), and the
-    windows still open when the stream ends are appended at the end.
+    Counted rows are landed per batch; a window is appended to the table of
+    windows once arrivals have passed its deadline (end of hour + allowance).
+    The result counts all landed rows, so it also holds windows still open, and
+    plays from files that came out of order after their window had closed.
     """
     base = job_folder(spark, "stream_hourly_song_plays", source or root)
     counted_p, late_p, prog_p, out_p = f"{base}/counted", f"{base}/late", f"{base}/progress", f"{base}/windows"
@@ -216,11 +217,11 @@ def stream_hourly_song_plays(spark: SparkSession, root: str, source: str | None
                                                            F.count_distinct("user_id").cast("long").alias("listeners"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        b = new_keys(spark, batch, "play_id", [counted_p, late_p], batch_id)
-        b = b.withColumn("window_start", F.date_trunc("hour", "played_at")).withColumn("deadline", deadline)
-        write_batch(b.filter(F.col("received_at") >= F.col("deadline")), late_p, batch_id)
-        write_batch(b.filter(F.col("received_at") < F.col("deadline"))
-                    .select("play_id", "window_start", "deadline", "song_id", "user_id"), counted_p, batch_id)
+        with new_rows(spark, batch, "play_id", [counted_p, late_p], batch_id) as b:
+            b = b.withColumn("window_start", F.date_trunc("hour", "played_at")).withColumn("deadline", deadline)
+            write_batch(b.filter(F.col("received_at") >= F.col("deadline")), late_p, batch_id)
+            write_batch(b.filter(F.col("received_at") < F.col("deadline"))
+                        .select("play_id", "window_start", "deadline", "song_id", "user_id"), counted_p, batch_id)
         before, cur = _progress(spark, prog_p, batch_id, batch)
         if cur is None:
             return
@@ -229,12 +230,10 @@ def stream_hourly_song_plays(spark: SparkSession, root: str, source: str | None
         write_batch(windows(rows), out_p, batch_id)
 
     run_to_end(file_stream(spark, source or root, "plays", PLAYS_SCHEMA), f"{base}/_checkpoint", handle)
-    done = read_landed(spark, out_p, "window_start timestamp_ntz, song_id long, plays long, listeners long")
     counted = read_landed(spark, counted_p, "play_id long, window_start timestamp_ntz, deadline timestamp_ntz, song_id long, user_id long")
-    still_open = windows(counted.join(done.select("window_start", "song_id"), ["window_start", "song_id"], "left_anti"))
     late = read_landed(spark, late_p, PLAYS_SCHEMA)
     spark.createDataFrame([(late.count(),)], "dropped_late long").write.mode("overwrite").parquet(f"{base}/dropped_late")
-    return done.select("window_start", "song_id", "plays", "listeners").unionByName(still_open)
+    return windows(counted)
 
 
 def closing_between(limit: Column, before, now) -> Column:
