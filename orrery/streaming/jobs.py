@@ -119,8 +119,10 @@ def play_log_ingest(spark: SparkSession, root: str, source: str | None = None) -
     songs = read_table(spark, root, "songs").select("song_id", F.lit(True).alias("_known"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        b = new_keys(spark, batch, "play_id", [clean_p, bad_p], batch_id)
-        b = b.join(members.withColumn("_member", F.lit(True)), "user_id", "left")
+        with new_rows(spark, batch, "play_id", [clean_p, bad_p], batch_id) as b:
+            land(b.join(members.withColumn("_member", F.lit(True)), "user_id", "left"), batch_id)
+
+    def land(b: DataFrame, batch_id: int) -> None:
         reason = (F.when(F.col("_member").isNull(), "unknown_user")
                   .when(F.col("played_at") > F.col("received_at") + F.expr("INTERVAL 1 DAY"), "device_clock_ahead"))
         b = b.withColumn("reason", reason)
