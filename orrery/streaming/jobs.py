@@ -249,7 +249,8 @@ def stream_active_users_daily(spark: SparkSession, root: str, source: str | None
     """Distinct active users and events per day of event time, counting events up to two days after the day ends.
 
     A day is appended to the daily table once arrivals have passed its
-    deadline; days still open when the stream ends are counted for the result only.
+    deadline. The result counts all landed events, so it also holds days still
+    open, and events from files that came out of order after their day had closed.
     """
     base = job_folder(spark, "stream_active_users_daily", source or root)
     counted_p, days_p = f"{base}/counted", f"{base}/days"
@@ -260,20 +261,18 @@ def stream_active_users_daily(spark: SparkSession, root: str, source: str | None
                                        F.count(F.lit(1)).cast("long").alias("events"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        b = new_keys(spark, batch, "event_id", [counted_p, f"{base}/late"], batch_id).filter(F.col("user_id").isNotNull())
-        b = b.withColumn("day", F.to_date("event_ts"))
-        write_batch(b.filter(F.col("received_at") >= limit).select("event_id", "day"), f"{base}/late", batch_id)
-        write_batch(b.filter(F.col("received_at") < limit).select("event_id", "day", "user_id"), counted_p, batch_id)
+        with new_rows(spark, batch, "event_id", [counted_p, f"{base}/late"], batch_id) as b:
+            b = b.filter(F.col("user_id").isNotNull()).withColumn("day", F.to_date("event_ts"))
+            write_batch(b.filter(F.col("received_at") >= limit).select("event_id", "day"), f"{base}/late", batch_id)
+            write_batch(b.filter(F.col("received_at") < limit).select("event_id", "day", "user_id"), counted_p, batch_id)
         before, now = _progress(spark, f"{base}/progress", batch_id, batch)
         if now is not None:
             landed = spark.read.parquet(counted_p).filter(F.col("batch_id") <= batch_id)
             write_batch(per_day(landed.filter(closing_between(limit, before, now))), days_p, batch_id)
 
     run_to_end(file_stream(spark, source or root, "app_events", EVENTS_SCHEMA), f"{base}/_checkpoint", handle)
-    closed = read_landed(spark, days_p, "day date, active_users long, events long")
     counted = read_landed(spark, counted_p, "event_id long, day date, user_id long")
-    return closed.select("day", "active_users", "events").unionByName(
-        per_day(counted.join(closed.select("day"), "day", "left_anti")))
+    return per_day(counted)
 
 
 def stream_session_engagement(spark: SparkSession, root: str, source: str | None = None,

@@ -70,3 +70,21 @@ def test_ingests_and_daily(spark, sf):
     assert d.filter("active_users > events").count() == 0
     s = J.stream_session_engagement(spark, sf)
     assert s.filter("duration_seconds < 0").count() == 0
+
+
+def test_many_files_of_the_same_days(spark, tmp_path):
+    """Twelve waiting files, each with an early row and one that closes its window; made up for the test."""
+    for i in range(12):
+        spark.sql(f"""SELECT 2L * {i} + id play_id, 2L * {i} + id event_id, {i}L user_id, 7L song_id, 'web' platform,
+                             '' source, 1L ms_played, '' session_id, 'page_view' event_name, '{{}}' props,
+                             TIMESTAMP_NTZ'2025-03-01 10:20:00' + make_dt_interval(9 * int(id)) played_at,
+                             TIMESTAMP_NTZ'2025-03-01 10:20:00' + make_dt_interval(9 * int(id)) event_ts,
+                             TIMESTAMP_NTZ'2025-03-01 10:30:00' + make_dt_interval(9 * int(id)) received_at
+                      FROM range(2)""").createOrReplaceTempView("arrived")
+        for name in ("plays", "app_events"):
+            spark.table("arrived").coalesce(1).write.mode("append").parquet(f"{tmp_path}/{name}.parquet")
+    hours = J.stream_hourly_song_plays(spark, str(tmp_path)).select("plays", "listeners")
+    days = J.stream_active_users_daily(spark, str(tmp_path)).select("events", "active_users")
+    assert rows(hours) == rows(days) == [(12, 12), (12, 12)]
+    landed = spark.read.parquet(f"{J.job_folder(spark, 'stream_hourly_song_plays', str(tmp_path))}/counted")
+    assert landed.select("batch_id").distinct().count() == 4
