@@ -184,7 +184,8 @@ def stream_play_dedupe_upsert(spark: SparkSession, root: str, source: str | None
     target = f"{base}/plays"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(new_keys(spark, batch, "play_id", [target], batch_id), target, batch_id)
+        with new_rows(spark, batch, "play_id", [target], batch_id) as b:
+            write_batch(b, target, batch_id)
 
     run_to_end(file_stream(spark, source or root, "plays", PLAYS_SCHEMA), f"{base}/_checkpoint", handle)
     return read_landed(spark, target, PLAYS_SCHEMA).select(
