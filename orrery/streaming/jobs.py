@@ -99,16 +99,6 @@ def new_rows(spark: SparkSession, batch: DataFrame, key: str, paths: list[str],
         b.unpersist()
 
 
-def new_keys(spark: SparkSession, batch: DataFrame, key: str, paths: list[str], batch_id: int) -> DataFrame:
-    """One row per key of the batch, without keys that earlier batches already landed."""
-    b = batch.dropDuplicates([key])
-    for p in paths:
-        prev = earlier(spark, p, batch_id)
-        if prev is not None:
-            b = b.join(prev.select(key).distinct(), key, "left_anti")
-    return b
-
-
 # ---------------------------------------------------------------- ingestion
 
 def play_log_ingest(spark: SparkSession, root: str, source: str | None = None) -> DataFrame:
@@ -283,11 +273,12 @@ def stream_session_engagement(spark: SparkSession, root: str, source: str | None
     counted_p = f"{base}/counted"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        b = new_keys(spark, batch, "event_id", [counted_p, f"{base}/late"], batch_id).filter(F.col("user_id").isNotNull())
         late = F.col("received_at") > F.col("event_ts") + F.expr(f"INTERVAL {max_delay_hours} HOURS")
-        write_batch(b.filter(late).select("event_id"), f"{base}/late", batch_id)
-        write_batch(b.filter(~late).withColumn("event_name", F.trim("event_name"))
-                    .select("event_id", "user_id", "event_ts", "event_name", "props"), counted_p, batch_id)
+        with new_rows(spark, batch, "event_id", [counted_p, f"{base}/late"], batch_id) as b:
+            b = b.filter(F.col("user_id").isNotNull())
+            write_batch(b.filter(late).select("event_id"), f"{base}/late", batch_id)
+            write_batch(b.filter(~late).withColumn("event_name", F.trim("event_name"))
+                        .select("event_id", "user_id", "event_ts", "event_name", "props"), counted_p, batch_id)
 
     run_to_end(file_stream(spark, source or root, "app_events", EVENTS_SCHEMA), f"{base}/_checkpoint", handle)
     events = read_landed(spark, counted_p, "event_id long, user_id long, event_ts timestamp_ntz, event_name string, props string")
