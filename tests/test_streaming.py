@@ -88,3 +88,13 @@ def test_many_files_of_the_same_days(spark, tmp_path):
     assert rows(hours) == rows(days) == [(12, 12), (12, 12)]
     landed = spark.read.parquet(f"{J.job_folder(spark, 'stream_hourly_song_plays', str(tmp_path))}/counted")
     assert landed.select("batch_id").distinct().count() == 4
+
+
+def test_plays_without_a_song_are_counted_once(spark, tmp_path):
+    """Two plays of one hour without a song, and one that closes the hour's window; made up for the test."""
+    spark.sql("""SELECT id play_id, id user_id, IF(id < 2, NULL, 7L) song_id, 'web' platform, '' source, 1L ms_played,
+                        TIMESTAMP_NTZ'2025-03-01 10:20:00' + make_dt_interval(9 * int(id div 2)) played_at,
+                        TIMESTAMP_NTZ'2025-03-01 10:30:00' + make_dt_interval(9 * int(id div 2)) received_at
+                 FROM range(3)""").write.parquet(f"{tmp_path}/plays.parquet")
+    found = J.stream_hourly_song_plays(spark, str(tmp_path)).select("song_id", "plays", "listeners")
+    assert rows(found) == [(7, 1, 1), (None, 2, 2)]
