@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from orrery.operators import forecast as FC
 from orrery.plans import series as S
@@ -69,3 +70,13 @@ def test_model_fits_per_series(spark, sf):
     assert ar.filter("rank = 1").groupBy("series").count().filter("count > 2").count() == 0
     ts = S.trend_seasonal_forecast(spark, sf)
     assert ts.count() == 12 * n
+
+
+def test_holt_winters_search_is_dealt_to_tasks_and_exact(spark, sf):
+    rows = FC.dealt(S.Series(spark, sf).monthly)
+    assert rows.select(F.spark_partition_id()).distinct().count() > 4
+    rng = np.random.default_rng(2)
+    y = 50 + 10 * np.sin(np.arange(49) * np.pi / 6) + rng.normal(size=49) * 5
+    mae = {(a, b, g): np.abs(FC.hw_forecast(y[:37], a, b, g, 12) - y[37:]).mean()
+           for a in FC.HW_GRID for b in FC.HW_GRID for g in FC.HW_GRID}
+    assert FC.hw_select(y[:37], y[37:]) == min(mae, key=mae.get)
