@@ -2,9 +2,10 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from orrery.operators import smoothing
-from orrery.operators.least_squares import best_of
+from orrery.operators.least_squares import best_of, minimise
 from orrery.operators.timeseries import arima_fit, sarima_orders
 from orrery.plans import series
 from orrery.session import job_folder
@@ -93,3 +94,22 @@ def test_form_search_table(spark, sf):
     best = spark.read.parquet(f"{job_folder(spark, 'smoothing_form_search', sf)}/best_forecasts")
     errors = best.groupBy("series").pivot("stage").agg({"forecast": "count"}).collect()
     assert len(errors) == len(y) and all(r["test"] == r["validation"] == 12 for r in errors)
+
+
+def test_settled_problems_leave_the_search():
+    seen = []
+
+    def errors(x, which):
+        seen.append(set(which.tolist()))
+        return np.where(which[:, None] == 0, x - 1, (x - 3) ** 2)
+
+    x, _ = minimise(errors, np.zeros((2, 1)), np.arange(2), np.array([-9.0]), np.array([9.0]), 60)
+    assert np.allclose(x[:, 0], [1, 3], atol=0.01) and seen[0] == {0, 1} and (seen[-1] != {0, 1})
+
+
+def test_batches_of_series_are_tasks_of_their_own(spark, sf):
+    s = series.Series(spark, sf)
+    names = s.monthly.select("series").distinct().count()
+    fits = series._batched(s, lambda names, y: [(n,) for n in names], "series string", most=4)
+    tasks = fits.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == names and len(tasks) > 4
