@@ -113,3 +113,11 @@ def test_batches_of_series_are_tasks_of_their_own(spark, sf):
     fits = series._batched(s, lambda names, y: [(n,) for n in names], "series string", most=4)
     tasks = fits.groupBy(F.spark_partition_id()).count().collect()
     assert sum(r["count"] for r in tasks) == names and len(tasks) > 4
+
+
+def test_added_seasons_need_few_steps(wavy, monkeypatch):
+    """Start values of additive forms are solved for, so the search has little left to do."""
+    rows, run = [], smoothing._run
+    monkeypatch.setattr(smoothing, "_run", lambda form, x, y, ahead=0: rows.append(len(x)) or run(form, x, y, ahead))
+    smoothing.fit_form(smoothing.FORMS[11], np.tile(wavy, (8, 1)), 12)
+    assert sum(rows) < 12_000 * 40
