@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from orrery.llm.quality import CUTOFF, MEASURES, measures, rank_weights, score_quality
+from orrery.llm.quality import CUTOFF, MEASURES, fit, measured, measures, rank_weights, score_quality
 
 
 def rows():
@@ -41,3 +41,20 @@ def test_one_label_or_none(spark):
 def test_measures_of_odd_texts():
     assert measures(None) == measures("  \n ") == [0.0] * len(MEASURES)
     assert all(np.isfinite(measures(t)).all() for t in ("a", "é", "***", "a " * 100_000, "\ud800"))
+
+
+def test_every_labelled_document_is_learnt_from(spark):
+    x = np.zeros((2001, len(MEASURES)))
+    x[:2000, 0] = np.arange(2000) % 2
+    x[2000, 1] = 1.0
+    good = np.arange(2001) % 2 == 1
+    good[2000] = True
+    assert rank_weights(x, good, pairs=10)[0][1] > 0
+
+    data = list(rows())
+    table = measured(spark.createDataFrame([(i, t) for i, t, _ in data], "doc_id long, text string")).cache()
+    labels = spark.createDataFrame([(i, q) for i, _, q in data], "doc_id long, quality int")
+    weights, threshold = fit(table, labels, group=60)
+    scores = {r["id"]: sum(w * r[m] for w, m in zip(weights, MEASURES)) for r in table.collect()}
+    assert sum(s < threshold for s in scores.values()) == sum(not q for _, _, q in data)
+    assert np.mean([(scores[i] > threshold) == bool(q) for i, _, q in data]) >= 0.95
