@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -90,8 +91,10 @@ def describe(df: DataFrame, percentiles: Sequence[float] = (0.25, 0.5, 0.75, 0.9
     wide = df.agg(*aggs)
     names = [f"p{int(round(p * 100))}" for p in percentiles]
     rows = []
-    for i, c in enumerate(num):
-        qs = exact_quantiles(df, c, list(percentiles))
+    # Columns are independent of each other, so their jobs share the cluster.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        found = list(pool.map(lambda c: exact_quantiles(df.select(f"`{c}`"), c, list(percentiles)), num))
+    for i, (c, qs) in enumerate(zip(num, found)):
         n = F.col(f"c{i}").cast("double")
         g1 = F.col(f"g{i}")
         adj = F.when((n >= 3) & (F.col(f"s{i}") > 0), g1 * F.sqrt(n * (n - 1)) / (n - 2))

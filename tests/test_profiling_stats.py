@@ -2,6 +2,7 @@ import math
 
 import pytest
 
+from orrery.operators import ranking
 from orrery.plans import profiling as Q
 from orrery.plans import statistics as S
 from tests.oracle import assert_same, duck
@@ -80,3 +81,13 @@ def test_sensitivity_and_exposure(spark):
                               "k string, out long, shows long, days long")
     r = {x.k: x for x in S.exposure_efficiency(e, "k", "out", ["shows", "days"]).collect()}
     assert set(r) == {"a", "b"} and r["a"].out_per_shows == 2.0 and r["b"].out_per_days == 1.0
+
+
+def test_quantiles_set_the_wanted_ranges_aside(spark, monkeypatch):
+    frame = type(spark.range(1))
+    kept, persist = [], frame.persist
+    monkeypatch.setattr(frame, "persist", lambda df, *level: kept.append(df) or persist(df, *level))
+    df = spark.range(30_001).selectExpr("CAST(id AS DOUBLE) AS v")
+    assert ranking.exact_quantiles(df, "v", [0.0, 0.25, 0.5, 1.0]) == [0.0, 7500.0, 15000.0, 30000.0]
+    # All values once, then only the few ranges that hold a quantile.
+    assert len(kept) == 2
