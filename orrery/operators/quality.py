@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,7 +46,8 @@ def out_of_range(df: DataFrame, key: str, col: str, lo: float, hi: float, table:
 def profile(df: DataFrame) -> DataFrame:
     """Per column: position, type, rows, nulls, blanks, zeros, exact distinct and null share.
 
-    One wide aggregate computes every measure in a single pass.
+    One wide aggregate computes the counts in a single pass. Distinct values are found column by
+    column: together, each task would hold the values of all columns.
     """
     aggs = [F.count(F.lit(1)).alias("__rows")]
     fields = df.schema.fields
@@ -60,14 +62,15 @@ def profile(df: DataFrame) -> DataFrame:
             aggs.append(F.count_if(c == 0).alias(f"z{i}"))
         else:
             aggs.append(F.lit(0).cast("long").alias(f"z{i}"))
-        aggs.append(F.count_distinct(c).alias(f"d{i}"))
     wide = df.agg(*aggs)
     rows = [F.struct(F.lit(f.name).alias("column_name"), F.lit(i + 1).alias("position"),
                      F.lit(f.dataType.simpleString()).alias("data_type"),
                      F.col(f"n{i}").alias("nulls"), F.col(f"b{i}").alias("blanks"),
-                     F.col(f"z{i}").alias("zeros"), F.col(f"d{i}").alias("distinct"))
+                     F.col(f"z{i}").alias("zeros"))
             for i, f in enumerate(fields)]
-    long = wide.select("__rows", F.inline(F.array(*rows)))
+    distinct = [df.select(F.col(f"`{f.name}`").alias("v")).distinct()
+                .agg(F.lit(i + 1).alias("position"), F.count("v").alias("distinct")) for i, f in enumerate(fields)]
+    long = wide.select("__rows", F.inline(F.array(*rows))).join(reduce(DataFrame.unionByName, distinct), "position")
     return long.select("column_name", F.col("position").cast("int"), "data_type",
                        F.col("__rows").cast("long").alias("rows"), F.col("nulls").cast("long"),
                        F.col("blanks").cast("long"), F.col("zeros").cast("long"),

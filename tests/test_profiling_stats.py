@@ -3,6 +3,7 @@ import math
 import pytest
 
 from orrery.operators import ranking
+from orrery.operators.quality import profile
 from orrery.plans import profiling as Q
 from orrery.plans import statistics as S
 from tests.oracle import assert_same, duck
@@ -83,6 +84,13 @@ def test_sensitivity_and_exposure(spark):
     assert set(r) == {"a", "b"} and r["a"].out_per_shows == 2.0 and r["b"].out_per_days == 1.0
 
 
+def test_distinct_values_are_found_column_by_column(spark):
+    df = spark.createDataFrame([(1, "a"), (1, None), (2, "a"), (3, " ")], "n int, s string")
+    found = profile(df)
+    assert {r.column_name: (r.distinct, r.nulls, r.blanks) for r in found.collect()} == {"n": (3, 0, 0), "s": (2, 1, 1)}
+    assert "Expand" not in found._jdf.queryExecution().toString()
+
+
 def test_quantiles_set_the_wanted_ranges_aside(spark, monkeypatch):
     frame = type(spark.range(1))
     kept, persist = [], frame.persist
