@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..operators.clean import one_per_key
 from ..operators.ranking import position_desc, rank_desc_by_histogram
 from ..sources.sinks import publish
 from ..sources.tables import read_table
@@ -27,7 +28,7 @@ def year_bounds(year: int):
 
 def unique_plays(plays: DataFrame) -> DataFrame:
     """One row per play_id (repeated loads are identical rows)."""
-    return plays.dropDuplicates(["play_id"])
+    return one_per_key(plays, "play_id")
 
 
 def plays_in_year(plays: DataFrame, year: int) -> DataFrame:
