@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.events import int_field, payload
 from ..functions.stats import pvalues_on_driver, t_two_sided, z_row
+from ..operators.clean import one_per_key
 from ..operators.ranking import average_ranks, exact_quantiles, position_desc
 from ..sources.sinks import side_table
 from ..sources.tables import read_table
@@ -99,7 +100,7 @@ MEASURES = ["plays", "distinct_songs", "skip_rate", "active_days", "age"]
 
 
 def listener_measures(plays: DataFrame, members: DataFrame, age_year: int = 2025) -> DataFrame:
-    p = plays.dropDuplicates(["play_id"])
+    p = one_per_key(plays, "play_id")
     timed = F.col("ms_played").isNotNull()
     per = p.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("plays"), F.count_distinct("song_id").alias("distinct_songs"),
@@ -113,27 +114,32 @@ def listener_measures(plays: DataFrame, members: DataFrame, age_year: int = 2025
 def spearman_pairs(df: DataFrame, measures: list[str], key: str | None = None) -> DataFrame:
     """Spearman ρ for every pair of measures over rows where both are present, with n and t-based p.
 
-    One pass: each row contributes its two values to every pair it has both
-    of; average ranks come from a histogram of distinct values per pair and
-    side (one windowed job), and all correlations from one aggregate.
+    Rows are first counted per pair of measures and their two values, so popular values
+    are single rows from there on. Average ranks come from a histogram of distinct
+    values per pair and side (one windowed job), and all correlations from one aggregate.
+    With a ``key``, rows that share it count once.
     """
     pairs = list(combinations(measures, 2))
-    rid = F.col(key) if key else F.monotonically_increasing_id()
-    base = df.select(rid.alias("_rid"), *[F.col(m).cast("double").alias(m) for m in measures])
-    stacked = base.select("_rid", F.explode(F.array(*[
+    base = df.select(*([key] if key else []), *[F.col(m).cast("double").alias(m) for m in measures])
+    base = base.dropDuplicates([key]) if key else base
+    joint = (base.select(F.explode(F.array(*[
         F.when(F.col(a).isNotNull() & F.col(b).isNotNull(),
                F.struct(F.lit(i).alias("pair"), F.col(a).alias("x"), F.col(b).alias("y")))
-        for i, (a, b) in enumerate(pairs)])).alias("s")).filter(F.col("s").isNotNull()).select("_rid", "s.*")
-    long = stacked.select("_rid", "pair", F.explode(F.array(
-        F.struct(F.lit("x").alias("side"), F.col("x").alias("v")),
-        F.struct(F.lit("y").alias("side"), F.col("y").alias("v")))).alias("e")).select("_rid", "pair", "e.*")
-    hist = long.groupBy("pair", "side", "v").agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy("pair", "side").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
-    hist = hist.select("pair", "side", "v", (F.coalesce(F.sum("c").over(w), F.lit(0)) + (F.col("c") + 1) / 2.0).alias("r"))
-    ranked = long.join(hist, ["pair", "side", "v"])
-    per_row = ranked.groupBy("pair", "_rid").agg(F.max(F.when(F.col("side") == "x", F.col("r"))).alias("rx"),
-                                                 F.max(F.when(F.col("side") == "y", F.col("r"))).alias("ry"))
-    stats = per_row.groupBy("pair").agg(F.count(F.lit(1)).alias("n"), F.corr("rx", "ry").alias("rho"))
+        for i, (a, b) in enumerate(pairs)])).alias("s")).filter(F.col("s").isNotNull())
+        .groupBy("s.pair", "s.x", "s.y").agg(F.count(F.lit(1)).alias("c")))
+    w = Window.partitionBy("pair").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
+
+    def ranks(side: str) -> DataFrame:
+        hist = joint.groupBy("pair", F.col(side).alias("v")).agg(F.sum("c").alias("n"))
+        return hist.select("pair", F.col("v").alias(side),
+                           (F.coalesce(F.sum("n").over(w), F.lit(0)) + (F.col("n") + 1) / 2.0).alias(f"r{side}"))
+
+    # Ranks have the mean (n + 1) / 2 whatever the ties, so the sums below are those around the mean.
+    sizes = joint.groupBy("pair").agg(F.sum("c").alias("n"))
+    ranked = joint.join(ranks("x"), ["pair", "x"]).join(ranks("y"), ["pair", "y"]).join(F.broadcast(sizes), "pair")
+    dx, dy = F.col("rx") - (F.col("n") + 1) / 2.0, F.col("ry") - (F.col("n") + 1) / 2.0
+    spread = F.sqrt(F.sum(F.col("c") * dx * dx)) * F.sqrt(F.sum(F.col("c") * dy * dy))
+    stats = ranked.groupBy("pair").agg(F.sum("c").alias("n"), F.try_divide(F.sum(F.col("c") * dx * dy), spread).alias("rho"))
     names = F.array(*[F.struct(F.lit(i).alias("pair"), F.lit(a).alias("a"), F.lit(b).alias("b"))
                       for i, (a, b) in enumerate(pairs)])
     all_pairs = df.sparkSession.range(1).select(F.inline(names))

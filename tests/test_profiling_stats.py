@@ -1,8 +1,10 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from orrery.operators import ranking
+from orrery.operators.clean import one_per_key
 from orrery.operators.quality import profile
 from orrery.plans import profiling as Q
 from orrery.plans import statistics as S
@@ -84,6 +86,13 @@ def test_sensitivity_and_exposure(spark):
     assert set(r) == {"a", "b"} and r["a"].out_per_shows == 2.0 and r["b"].out_per_days == 1.0
 
 
+def test_any_row_of_each_key_with_few_rows_to_a_task(spark):
+    df = spark.range(2000).selectExpr("id % 1000 AS k", "'x' AS v")
+    found = one_per_key(df, "k", most=100)
+    tasks = found.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 1000 and len(tasks) > 10
+
+
 def test_distinct_values_are_found_column_by_column(spark):
     df = spark.createDataFrame([(1, "a"), (1, None), (2, "a"), (3, " ")], "n int, s string")
     found = profile(df)
@@ -99,3 +108,10 @@ def test_quantiles_set_the_wanted_ranges_aside(spark, monkeypatch):
     assert ranking.exact_quantiles(df, "v", [0.0, 0.25, 0.5, 1.0]) == [0.0, 7500.0, 15000.0, 30000.0]
     # All values once, then only the few ranges that hold a quantile.
     assert len(kept) == 2
+
+
+def test_spearman_counts_rows_with_one_key_once(spark):
+    rows = [(i, float(i), float(i * 7 % 11)) for i in range(11)]
+    found = [S.spearman_pairs(spark.createDataFrame(r, "k long, a double, b double"), ["a", "b"], key="k").first()
+             for r in (rows, rows + [rows[3]] * 9)]
+    assert found[0].n == found[1].n == 11 and math.isclose(found[0].rho, found[1].rho)
