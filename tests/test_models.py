@@ -2,6 +2,7 @@ import math
 
 from orrery.operators.evaluation import classification_report, roc_curve, tune_cutoff
 from orrery.plans import models as MD
+from orrery.session import job_folder
 from pyspark.sql import functions as F
 
 
@@ -45,3 +46,10 @@ def test_propensity_and_demand(spark, sf):
     assert p.filter("score < 0 or score > 1").count() == 0
     h = MD.hourly_demand_regression(spark, sf)
     assert h.count() == 8760 and h.filter("prediction < 0").count() == 0
+
+
+def test_inquiry_model_is_saved_as_a_table_of_term_weights(spark, tiny):
+    rows = MD.inquiry_type_classifier(spark, tiny)
+    weights = spark.read.parquet(f"{job_folder(spark, 'inquiry_type_classifier', tiny)}/model")
+    assert {"id", "w0", "w1"} <= set(weights.columns) and weights.count() == weights.select("id").distinct().count()
+    assert rows.filter("prob_refund < 0 or prob_refund > 1").count() == 0
