@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.strings import norm_lower
+from ..operators.clean import one_per_key
 from ..operators.quality import describe, duplicate_keys, profile
+from ..sources.layers import input_version, layer
 from ..sources.tables import read_table
 
 
@@ -94,16 +96,19 @@ select play_id, class, user_id, song_id, played_at, ms_played from c where r <=
 
 def play_length_histogram(spark: SparkSession, root: str, bin_ms: int = 30000, top_bin: int = 20) -> DataFrame:
     """Listening-time histogram per platform with quartiles and Tukey whiskers on every row."""
-    p = (read_table(spark, root, "plays").dropDuplicates(["play_id"]).filter(F.col("ms_played").isNotNull())
-         .select(play_class().alias("platform"), "ms_played"))
-    q = p.groupBy("platform").agg(F.percentile("ms_played", [0.25, 0.5, 0.75]).alias("q"))
-    q = q.select("platform", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
+    # Equal lengths are counted first: there are far fewer of them than plays, and a platform's plays never meet in one task.
+    lengths = layer(spark, root, input_version(spark, root), "profiling/play-lengths", lambda: one_per_key(
+        read_table(spark, root, "plays").select("play_id", "platform", "ms_played"), "play_id")
+        .filter(F.col("ms_played").isNotNull()).groupBy(play_class().alias("platform"), "ms_played")
+        .agg(F.count(F.lit(1)).alias("n")))
+    q = lengths.groupBy("platform").agg(F.percentile("ms_played", [0.25, 0.5, 0.75], F.col("n")).alias("q"))
+    q = F.broadcast(q.select("platform", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3")))
     iqr = F.col("q3") - F.col("q1")
-    wh = p.join(q, "platform").groupBy("platform").agg(
+    wh = F.broadcast(lengths.join(q, "platform").groupBy("platform").agg(
         F.min(F.when(F.col("ms_played") >= F.col("q1") - 1.5 * iqr, F.col("ms_played"))).alias("whisker_low"),
-        F.max(F.when(F.col("ms_played") <= F.col("q3") + 1.5 * iqr, F.col("ms_played"))).alias("whisker_high"))
-    bins = p.groupBy("platform", F.least(F.floor(F.col("ms_played") / bin_ms), F.lit(top_bin)).alias("bin")) \
-        .agg(F.count(F.lit(1)).alias("plays"))
+        F.max(F.when(F.col("ms_played") <= F.col("q3") + 1.5 * iqr, F.col("ms_played"))).alias("whisker_high")))
+    bins = lengths.groupBy("platform", F.least(F.floor(F.col("ms_played") / bin_ms), F.lit(top_bin)).alias("bin")) \
+        .agg(F.sum("n").alias("plays"))
     tot = Window.partitionBy("platform")
     return (bins.join(q, "platform").join(wh, "platform")
             .select("platform", F.col("bin").cast("int"), F.col("plays").cast("long"),

@@ -115,3 +115,13 @@ def test_spearman_counts_rows_with_one_key_once(spark):
     found = [S.spearman_pairs(spark.createDataFrame(r, "k long, a double, b double"), ["a", "b"], key="k").first()
              for r in (rows, rows + [rows[3]] * 9)]
     assert found[0].n == found[1].n == 11 and math.isclose(found[0].rho, found[1].rho)
+
+
+def test_play_lengths_are_counted_before_their_statistics(spark, tmp_path):
+    # Plays made up for the test, one of them landed twice.
+    rows = [(i, " IOS" if i % 2 else "ios", 1000 * i) for i in range(1, 41)] + [(40, "ios", 40000), (41, None, None)]
+    spark.createDataFrame(rows, "play_id long, platform string, ms_played long").write.parquet(f"{tmp_path}/plays.parquet")
+    found = Q.play_length_histogram(spark, str(tmp_path))
+    assert not any("plays.parquet" in path for path in found.inputFiles())
+    assert sorted((r["platform"], r["bin"], r["plays"], r["q1"], r["median"], r["whisker_high"]) for r in found.collect()) == [
+        ("ios", 0, 29, 10750.0, 20500.0, 40000), ("ios", 1, 11, 10750.0, 20500.0, 40000)]
