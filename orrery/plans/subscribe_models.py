@@ -37,6 +37,11 @@ def split_rows(rows: DataFrame) -> DataFrame:
                              .otherwise("train")).drop("_draw", "_place")
 
 
+def dealt(rows: DataFrame, n: int, most: int = 20_000) -> DataFrame:
+    """``n`` rows in files of about ``most``: a fit takes long on few bytes, by which Spark would make larger tasks."""
+    return rows.repartition(n // most + 1) if n > most else rows
+
+
 def importances(model, names: list[str]) -> list[tuple]:
     """(rank, feature, importance) of a fitted classifier: shares of trees' gains, or sizes of scaled features' weights."""
     trees = hasattr(model, "featureImportances")
@@ -63,7 +68,8 @@ def subscribe_model_comparison(spark: SparkSession, root: str) -> DataFrame:
     """
     version = input_version(spark, root)
     once = lambda name, build: layer(spark, root, version, f"subscribe-models/{name}", build)
-    rows = once("rows", lambda: split_rows(propensity_rows(spark, root)).withColumn("y", F.col("label").cast("double")))
+    users = propensity_rows(spark, root)
+    rows = once("rows", lambda: dealt(split_rows(users).withColumn("y", F.col("label").cast("double")), users.count()))
     train = rows.where("part = 'train'")
     steps = Pipeline(stages=[*propensity_features(), StandardScaler(inputCol="features", outputCol="scaled")]).fit(train)
 
@@ -74,8 +80,8 @@ def subscribe_model_comparison(spark: SparkSession, root: str) -> DataFrame:
     ready = steps.transform(train).withColumn("w", weight)
     minority = once("minority", lambda: ready.where(F.col("label") == few).select(
         vector_to_array("scaled").alias("x"), F.monotonically_increasing_id().alias("mark")))
-    added = once("synthetic", lambda: synthetic_rows(consecutive_ids(minority, "mark", "id"),
-                                                     abs(sizes.get(True, 0) - sizes.get(False, 0))))
+    wanted = abs(sizes.get(True, 0) - sizes.get(False, 0))
+    added = once("synthetic", lambda: dealt(synthetic_rows(consecutive_ids(minority, "mark", "id"), wanted), wanted))
     balanced = ready.select("scaled", "y").unionByName(
         added.select(array_to_vector("x").alias("scaled"), F.lit(float(few)).alias("y")))
 

@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.ml import PipelineModel
 
-from orrery.operators.resampling import nearest_neighbours, synthetic_rows
+from orrery.operators.resampling import near_blocks, nearest_neighbours, synthetic_rows
 from orrery.plans import subscribe_models
 from orrery.session import job_folder
 
@@ -51,3 +51,19 @@ def test_comparison_chooses_on_validation(spark, sf):
     base = job_folder(spark, "subscribe_model_comparison", sf)
     assert PipelineModel.load(f"{base}/model").stages[-1].numFeatures > 5
     assert spark.read.parquet(f"{base}/feature_importances").count() > 0
+
+
+def test_neighbours_are_found_across_cells_and_among_copies(spark):
+    x = np.random.default_rng(5).integers(0, 9, size=(1500, 3)).astype(float)
+    x[:400] = x[0]
+    found = {r["id"]: [n["other"] for n in r["near"]] for r in nearest_neighbours(rows_of(spark, x), 4, 30).collect()}
+    for i in range(0, len(x), 7):
+        far = ((x - x[i]) ** 2).sum(axis=1)
+        far[i] = np.inf
+        assert found[i] == np.argsort(far, kind="stable")[:4].tolist()
+
+
+def test_distant_rows_are_not_compared(spark):
+    x = np.random.default_rng(6).uniform(size=(6000, 2))
+    compared = near_blocks(rows_of(spark, x), 5, 100).selectExpr("sum(size(seekers) * size(rows))").first()[0]
+    assert compared < len(x) ** 2 / 10
