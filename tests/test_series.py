@@ -80,3 +80,11 @@ def test_holt_winters_search_is_dealt_to_tasks_and_exact(spark, sf):
     mae = {(a, b, g): np.abs(FC.hw_forecast(y[:37], a, b, g, 12) - y[37:]).mean()
            for a in FC.HW_GRID for b in FC.HW_GRID for g in FC.HW_GRID}
     assert FC.hw_select(y[:37], y[37:]) == min(mae, key=mae.get)
+
+
+def test_plays_are_counted_in_tasks_of_bounded_size(spark):
+    plays = spark.range(2000).selectExpr("id AS play_id", "id % 500 AS song_id", "timestamp_ntz'2024-03-05 10:00:00' AS played_at",
+                                         "'ios' AS platform", "'radio' AS source")
+    counted = S.song_counts(plays.union(plays), 200)
+    assert counted.agg(F.sum("n"), F.count("*")).first() == (2000, 500)
+    assert counted.groupBy(F.spark_partition_id()).agg(F.sum("n").alias("n")).agg(F.max("n")).first()[0] < 400
